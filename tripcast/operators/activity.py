@@ -161,11 +161,13 @@ def exact_median(
     out: str = "median",
     max_distinct: int = MEDIAN_MAX_DISTINCT,
     buckets: int = MEDIAN_BUCKETS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact median of ``value`` per ``key``, skipping nulls.
 
     An even count averages the two middle values. Returns one row per key
-    with at least one non-null value.
+    with at least one non-null value. With ``weight``, each row stands for
+    that many repeats of its value (a pre-counted table).
 
     The work never holds more than ``max_distinct`` values of one key in one
     task, however many rows the key has:
@@ -185,7 +187,7 @@ def exact_median(
     vals = (
         df.where(F.col(key).isNotNull() & F.col(value).isNotNull() & ~F.isnan(v))
         .groupBy(key, v.alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg((F.count(F.lit(1)) if weight is None else F.sum(F.col(weight)).cast("long")).alias("_c"))
     )
     stats = (
         vals.groupBy(key)

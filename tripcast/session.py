@@ -36,6 +36,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tripc
         builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.files.maxPartitionBytes", str(8 * 1024 * 1024))
+        .config("spark.ui.showConsoleProgress", "false")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
