@@ -38,6 +38,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MISSING_BIN = -1
+# Features per histogram reduce group: a group holds one partial histogram
+# of this many features per training partition.
+FEATURE_BLOCK = 64
 _HESS_FLOOR = 1e-16
 _SPLIT_EPS = 1e-6
 
@@ -472,11 +475,13 @@ class BoostedTreesTrainer:
             [
                 T.StructField("cls", T.IntegerType()),
                 T.StructField("node", T.IntegerType()),
+                T.StructField("block", T.IntegerType()),
                 T.StructField("g", T.ArrayType(T.DoubleType(), False)),
                 T.StructField("h", T.ArrayType(T.DoubleType(), False)),
             ]
         )
         seed, rate, nodes_by_class = p.seed, p.subsample, positions
+        blocks = [(f0, min(f0 + FEATURE_BLOCK, width)) for f0 in range(0, width, FEATURE_BLOCK)]
 
         def histograms(batches):
             acc = {c: (np.zeros(len(nodes_by_class[c]) * width * nb), np.zeros(len(nodes_by_class[c]) * width * nb))
@@ -504,26 +509,31 @@ class BoostedTreesTrainer:
                     key = (pos[rows, None] * (width * nb) + feat_offsets[None, :] + bidx[rows]).ravel()
                     gacc += np.bincount(key, weights=np.repeat(grad[rows, c], width), minlength=gacc.size)
                     hacc += np.bincount(key, weights=np.repeat(hess[rows, c], width), minlength=hacc.size)
-            out_cls, out_node, out_g, out_h = [], [], [], []
+            out_cls, out_node, out_block, g_parts, h_parts, offsets = [], [], [], [], [], [0]
             size = width * nb
             for c, (gacc, hacc) in acc.items():
                 for i, n in enumerate(nodes_by_class[c]):
                     hs = hacc[i * size:(i + 1) * size]
                     if not hs.any():
                         continue
-                    out_cls.append(c)
-                    out_node.append(n)
-                    out_g.append(gacc[i * size:(i + 1) * size])
-                    out_h.append(hs)
+                    for b, (f0, f1) in enumerate(blocks):
+                        out_cls.append(c)
+                        out_node.append(n)
+                        out_block.append(b)
+                        g_parts.append(gacc[i * size + f0 * nb:i * size + f1 * nb])
+                        h_parts.append(hs[f0 * nb:f1 * nb])
+                        offsets.append(offsets[-1] + (f1 - f0) * nb)
             if out_cls:
+                offs = pa.array(offsets, pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(out_cls, pa.int32()),
                         pa.array(out_node, pa.int32()),
-                        pa.array([a.tolist() for a in out_g], pa.list_(pa.float64())),
-                        pa.array([a.tolist() for a in out_h], pa.list_(pa.float64())),
+                        pa.array(out_block, pa.int32()),
+                        pa.ListArray.from_arrays(offs, pa.array(np.concatenate(g_parts))),
+                        pa.ListArray.from_arrays(offs, pa.array(np.concatenate(h_parts))),
                     ],
-                    names=["cls", "node", "g", "h"],
+                    names=["cls", "node", "block", "g", "h"],
                 )
 
         lam, mcw, gamma = p.reg_lambda, p.min_child_weight, p.gamma
@@ -531,52 +541,82 @@ class BoostedTreesTrainer:
         for j, n in enumerate(n_bins):
             valid_bins[j, : max(n - 1, 0)] = True
 
-        def best_split(pdf: pd.DataFrame) -> pd.DataFrame:
-            g = np.sum(np.stack(pdf["g"].to_numpy()), axis=0).reshape(width, nb)
-            h = np.sum(np.stack(pdf["h"].to_numpy()), axis=0).reshape(width, nb)
+        def score_block(cls, node, block, g, h):
+            f0, f1 = blocks[block]
+            bw = f1 - f0
+            g, h = g.reshape(bw, nb), h.reshape(bw, nb)
             G, H = float(g[0].sum()), float(h[0].sum())
-            found, feat, sbin, mleft, gain = False, -1, -1, False, 0.0
-            gl = gr = hl = hr = 0.0
-            if width > 0:
-                cg, ch = np.cumsum(g[:, :-1], axis=1), np.cumsum(h[:, :-1], axis=1)
-                mg, mh = g[:, -1:], h[:, -1:]
-                parent = G * G / (H + lam)
-                gains, stats = [], []
-                for left_missing in (False, True):
-                    GL = cg + (mg if left_missing else 0.0)
-                    HL = ch + (mh if left_missing else 0.0)
-                    GR, HR = G - GL, H - HL
-                    gn = GL * GL / (HL + lam) + GR * GR / (HR + lam) - parent
-                    ok = valid_bins & (HL >= mcw) & (HR >= mcw)
-                    gains.append(np.where(ok, gn, -np.inf))
-                    stats.append((GL, HL, GR, HR))
-                allg = np.stack(gains, axis=-1)  # (feature, bin, missing side)
-                best = int(np.argmax(allg))
-                fi, bi, side = np.unravel_index(best, allg.shape)
-                bg = float(allg[fi, bi, side])
-                if np.isfinite(bg) and bg > max(gamma, _SPLIT_EPS):
-                    found, feat, sbin, mleft, gain = True, int(fi), int(bi), bool(side), bg
-                    GL, HL, GR, HR = stats[side]
-                    gl, hl, gr, hr = float(GL[fi, bi]), float(HL[fi, bi]), float(GR[fi, bi]), float(HR[fi, bi])
-            return pd.DataFrame(
-                [{
-                    "cls": int(pdf["cls"].iloc[0]), "node": int(pdf["node"].iloc[0]), "found": found,
-                    "feature": feat, "bin": sbin, "missing_left": mleft, "gain": gain,
-                    "G": G, "H": H, "GL": gl, "HL": hl, "GR": gr, "HR": hr,
-                }]
-            )
+            out = [cls, node, False, -1, -1, False, 0.0, G, H, 0.0, 0.0, 0.0, 0.0]
+            cg, ch = np.cumsum(g[:, :-1], axis=1), np.cumsum(h[:, :-1], axis=1)
+            mg, mh = g[:, -1:], h[:, -1:]
+            parent = G * G / (H + lam)
+            gains, stats = [], []
+            for left_missing in (False, True):
+                GL = cg + (mg if left_missing else 0.0)
+                HL = ch + (mh if left_missing else 0.0)
+                GR, HR = G - GL, H - HL
+                gn = GL * GL / (HL + lam) + GR * GR / (HR + lam) - parent
+                ok = valid_bins[f0:f1] & (HL >= mcw) & (HR >= mcw)
+                gains.append(np.where(ok, gn, -np.inf))
+                stats.append((GL, HL, GR, HR))
+            allg = np.stack(gains, axis=-1)  # (feature, bin, missing side)
+            fi, bi, side = np.unravel_index(int(np.argmax(allg)), allg.shape)
+            bg = float(allg[fi, bi, side])
+            if np.isfinite(bg) and bg > max(gamma, _SPLIT_EPS):
+                GL, HL, GR, HR = stats[side]
+                out[2:7] = [True, int(fi) + f0, int(bi), bool(side), bg]
+                out[9:13] = [float(GL[fi, bi]), float(HL[fi, bi]), float(GR[fi, bi]), float(HR[fi, bi])]
+            return out
+
+        def best_splits(batches):
+            # Sum the partial histograms of every (class, node, block) held by
+            # this partition, then score each group once.
+            sums: dict = {}
+            for batch in batches:
+                if batch.num_rows == 0:
+                    continue
+                keys = zip(*(batch.column(i).to_numpy(zero_copy_only=False).tolist() for i in range(3)))
+                g_col, h_col = batch.column(3), batch.column(4)
+                offs = g_col.offsets.to_numpy()
+                gv = g_col.values.to_numpy(zero_copy_only=False)
+                hv = h_col.values.to_numpy(zero_copy_only=False)
+                for j, key in enumerate(keys):
+                    a, b = offs[j], offs[j + 1]
+                    cur = sums.get(key)
+                    if cur is None:
+                        sums[key] = [gv[a:b].copy(), hv[a:b].copy()]
+                    else:
+                        cur[0] += gv[a:b]
+                        cur[1] += hv[a:b]
+            rows = [score_block(c, n, b, g, h) for (c, n, b), (g, h) in sums.items()]
+            if rows:
+                cols = list(zip(*rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cols[i], t) for i, t in enumerate(split_types)], names=split_names
+                )
 
+        split_names = ["cls", "node", "found", "feature", "bin", "missing_left", "gain", "G", "H", "GL", "HL", "GR", "HR"]
+        split_types = [pa.int32(), pa.int32(), pa.bool_(), pa.int32(), pa.int32(), pa.bool_()] + [pa.float64()] * 7
         split_schema = (
             "cls int, node int, found boolean, feature int, bin int, missing_left boolean, gain double, "
             "G double, H double, GL double, HL double, GR double, HR double"
         )
+        parts = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows = (
             state.mapInArrow(histograms, hist_schema)
-            .groupBy("cls", "node")
-            .applyInPandas(best_split, split_schema)
+            .repartition(parts, "cls", "node", "block")
+            .mapInArrow(best_splits, split_schema)
             .collect()
         )
-        return {(r_["cls"], r_["node"]): r_.asDict() for r_ in rows}
+        # One candidate per (class, node, feature block); keep the best, ties
+        # to the lower feature index (blocks are in feature order).
+        best: dict = {}
+        for row in sorted(rows, key=lambda x: (x["cls"], x["node"], x["feature"] if x["found"] else 1 << 30)):
+            key = (row["cls"], row["node"])
+            cur = best.get(key)
+            if cur is None or (row["found"] and (not cur["found"] or row["gain"] > cur["gain"])):
+                best[key] = row.asDict()
+        return best
 
 
 def training_curve(model: BoostedTreesModel, binned: DataFrame) -> DataFrame:
