@@ -48,7 +48,8 @@ def test_planted_signal_beats_prior_and_loss_falls(spark, scratch):
     params = BoostParams(eta=0.3, max_depth=3, min_child_weight=1.0, subsample=0.9, num_rounds=8, seed=5)
     trainer = BoostedTreesTrainer(params, f"{scratch}/planted")
     model = trainer.fit(fit, ["a", "b", "noise"], "y", "id", ["hi", "lo", "mid"])
-    curve = [r["train_mlogloss"] for r in training_curve(model, spark.read.parquet(f"{scratch}/planted/binned")).orderBy("round").collect()]
+    binned = spark.read.parquet(trainer.binned_path(spark))
+    curve = [r["train_mlogloss"] for r in training_curve(model, binned).orderBy("round").collect()]
     assert all(b < a for a, b in zip(curve, curve[1:]))
     scored = model.predict(assemble(test, ["a", "b", "noise"]).select("id", "y", "features")).collect()
     acc = np.mean([["hi", "lo", "mid"][int(np.argmax(r["probability"]))] == r["y"] for r in scored])

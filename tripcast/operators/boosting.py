@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -37,10 +38,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripcast.sources.storage import read_text, write_text_once
+
 MISSING_BIN = -1
 # Features per histogram reduce group: a group holds one partial histogram
 # of this many features per training partition.
 FEATURE_BLOCK = 64
+# Fewest training rows worth one histogram task.
+MIN_ROWS_PER_TASK = 1_000
 _HESS_FLOOR = 1e-16
 _SPLIT_EPS = 1e-6
 
@@ -176,7 +181,7 @@ def _list_matrix(col: pa.Array, width: int, dtype) -> np.ndarray:
     return values.astype(dtype, copy=False).reshape(-1, width)
 
 
-def _margins(trees: list[list[dict]], bins: np.ndarray, k: int, eta_scaled: bool = True) -> np.ndarray:
+def _margins(trees: list[list[dict]], bins: np.ndarray, k: int) -> np.ndarray:
     m = np.zeros((bins.shape[0], k), dtype=np.float64)
     for round_trees in trees:
         for c, t in enumerate(round_trees):
@@ -257,8 +262,8 @@ class BoostedTreesModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         meta = {"labels": self.labels, "features": self.features, "params": asdict(self.params), "cuts": self.cuts}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
-        self.node_table(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").json(f"{path}/meta")
+        self.node_table(spark).coalesce(1).write.mode("errorifexists").parquet(f"{path}/nodes")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedTreesModel":
@@ -299,29 +304,30 @@ def quantile_cuts(df: DataFrame, features: list[str], max_bins: int, error: floa
 class BoostedTreesTrainer:
     """Fits a ``BoostedTreesModel`` with resumable, per-round saved state."""
 
-    def __init__(self, params: BoostParams, state_dir: str):
+    def __init__(self, params: BoostParams, state_dir: str, partitions: int | None = None):
+        """``partitions`` sets how many tasks build histograms; each task sends one
+        partial histogram per level, so on a cluster about one per executor is
+        right. By default it follows the session's parallelism."""
         if params.colsample_bytree != 1.0:
             raise ValueError("column subsampling is not supported; use colsample_bytree=1")
         self.params = params
         self.state_dir = state_dir.rstrip("/")
+        self.partitions = partitions
 
     # state ------------------------------------------------------------------
     def _read_json(self, spark: SparkSession, name: str):
-        path = f"{self.state_dir}/{name}"
-        try:
-            rows = spark.read.json(path).collect()
-        except Exception:
-            return None
-        return json.loads(rows[0]["v"]) if rows else None
+        text = read_text(spark, f"{self.state_dir}/{name}.json")
+        return None if text is None else json.loads(text)
 
     def _write_json(self, spark: SparkSession, name: str, value) -> None:
-        spark.createDataFrame([(json.dumps(value),)], "v string").coalesce(1).write.mode("overwrite").json(
-            f"{self.state_dir}/{name}"
-        )
+        write_text_once(spark, f"{self.state_dir}/{name}.json", json.dumps(value))
 
     def completed_rounds(self, spark: SparkSession) -> int:
-        done = self._read_json(spark, "progress")
-        return int(done["rounds"]) if done else 0
+        """Rounds whose trees are saved (round files are written once, in order)."""
+        done = 0
+        while read_text(spark, f"{self.state_dir}/round_{done + 1:04d}.json") is not None:
+            done += 1
+        return done
 
     # fitting ----------------------------------------------------------------
     def fit(
@@ -340,8 +346,9 @@ class BoostedTreesTrainer:
         spec = self._read_json(spark, "spec")
         if spec is None:
             cuts = quantile_cuts(table.where(F.col(label_col).isNotNull()), features, p.max_bins, p.sketch_error)
-            self._write_binned(table, features, label_col, id_col, labels, cuts)
-            spec = {"features": features, "labels": labels, "cuts": cuts, "params": p.key()}
+            binned_path = f"{self.state_dir}/binned-{uuid.uuid4().hex[:12]}"
+            self._write_binned(table, features, label_col, id_col, labels, cuts, binned_path)
+            spec = {"features": features, "labels": labels, "cuts": cuts, "params": p.key(), "binned": binned_path}
             self._write_json(spark, "spec", spec)
         elif spec["features"] != features or spec["labels"] != labels or spec["params"] != p.key():
             raise ValueError(f"state folder {self.state_dir} holds a different model")
@@ -350,17 +357,20 @@ class BoostedTreesTrainer:
         trees: list[list[Tree]] = []
         for r in range(self.completed_rounds(spark)):
             trees.append([Tree.from_dict(d) for d in self._read_json(spark, f"round_{r + 1:04d}")])
-        binned = spark.read.parquet(f"{self.state_dir}/binned")
+        binned = spark.read.parquet(spec["binned"])
         for r in range(len(trees), p.num_rounds):
             round_trees = self._grow_round(binned, trees, r, k, width, n_bins, cuts)
             trees.append(round_trees)
             self._write_json(spark, f"round_{r + 1:04d}", [t.to_dict() for t in round_trees])
-            self._write_json(spark, "progress", {"rounds": r + 1})
             if on_round is not None:
                 on_round(r + 1)
         return BoostedTreesModel(labels, features, p, trees, cuts)
 
-    def _write_binned(self, table, features, label_col, id_col, labels, cuts) -> None:
+    def binned_path(self, spark: SparkSession) -> str:
+        """Folder of the binned training rows of this state."""
+        return self._read_json(spark, "spec")["binned"]
+
+    def _write_binned(self, table, features, label_col, id_col, labels, cuts, path) -> None:
         width = len(features)
         index = {lab: i for i, lab in enumerate(labels)}
         src = assemble(table.where(F.col(label_col).isNotNull()), features, "_x").select(
@@ -394,10 +404,8 @@ class BoostedTreesTrainer:
 
         spark = table.sparkSession
         rows = src.count()
-        parts = max(1, min(spark.sparkContext.defaultParallelism, -(-rows // 200_000)))
-        src.repartition(parts).mapInArrow(to_bins, out_schema).write.mode("overwrite").parquet(
-            f"{self.state_dir}/binned"
-        )
+        parts = self.partitions or max(1, min(spark.sparkContext.defaultParallelism, -(-rows // MIN_ROWS_PER_TASK)))
+        src.repartition(parts).mapInArrow(to_bins, out_schema).write.mode("errorifexists").parquet(path)
 
     def _grow_round(self, binned, trees, r, k, width, n_bins, cuts) -> list[Tree]:
         p = self.params

@@ -156,7 +156,7 @@ class EncodingModel:
         return cls(cols, d["rows"], d["threshold"], d["rare_token"], d["null_token"])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1).write.mode("overwrite").json(path)
+        spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1).write.mode("errorifexists").json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "EncodingModel":

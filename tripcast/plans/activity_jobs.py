@@ -153,5 +153,5 @@ def session_key_check(spark: SparkSession, folder: str, quarantine_path: str | N
     if quarantine_path:
         known = users.select("user_id")
         bad = sessions.join(known, "user_id", "left_anti")
-        bad.write.mode("overwrite").parquet(quarantine_path)
+        bad.write.mode("errorifexists").parquet(quarantine_path)
     return result

@@ -248,11 +248,11 @@ def write_feature_tables(
     prepared = prepared_users(train, test, holidays)
     encoding = fit_encoding(prepared)
     table = feature_table(prepared, sessions, encoding)
-    table.write.mode("overwrite").parquet(f"{out_dir}/all")
+    table.write.mode("errorifexists").parquet(f"{out_dir}/all")
     written = spark.read.parquet(f"{out_dir}/all")
     names = feature_names(encoding)
-    written.where(F.col(LABEL).isNotNull()).select(LABEL, *names).write.mode("overwrite").parquet(f"{out_dir}/train")
-    written.where(F.col(LABEL).isNull()).select(ID, *names).write.mode("overwrite").parquet(f"{out_dir}/test")
+    written.where(F.col(LABEL).isNotNull()).select(LABEL, *names).write.mode("errorifexists").parquet(f"{out_dir}/train")
+    written.where(F.col(LABEL).isNull()).select(ID, *names).write.mode("errorifexists").parquet(f"{out_dir}/test")
     encoding.save(spark, f"{out_dir}/encoding")
     return {"all": f"{out_dir}/all", "train": f"{out_dir}/train", "test": f"{out_dir}/test",
             "encoding": f"{out_dir}/encoding", "features": names}

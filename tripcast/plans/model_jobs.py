@@ -110,7 +110,7 @@ def save_outputs(spark: SparkSession, trained: TrainedDestinationModel, ranked:
     model_dir = f"{out_root}/models/{version}_model"
     trained.model.save(spark, model_dir)
     trained.encoding.save(spark, f"{model_dir}/encoding")
-    trained.model.importance(spark).write.mode("overwrite").parquet(f"{out_root}/models/{version}_importance")
+    trained.model.importance(spark).write.mode("errorifexists").parquet(f"{out_root}/models/{version}_importance")
     csv_dir = f"{out_root}/submissions/res_{version}"
     write_ranked_csv(ranked, csv_dir)
     return {"model": model_dir, "csv": csv_dir}
@@ -121,7 +121,7 @@ def destination_ranking(spark: SparkSession, folder: str, out_root: str | None =
     trained = _trained(spark, folder)
     out_root = out_root or run_folder(spark, "destination")
     ranked_path = f"{out_root}/ranked"
-    rank(trained.model, _unlabelled(trained.table)).write.mode("overwrite").parquet(ranked_path)
+    rank(trained.model, _unlabelled(trained.table)).write.mode("errorifexists").parquet(ranked_path)
     ranked = spark.read.parquet(ranked_path)
     save_outputs(spark, trained, ranked, out_root)
     return ranked
@@ -141,14 +141,14 @@ def feature_importance(spark: SparkSession, folder: str, out_root: str | None =
     """Normalised gain, cover and split frequency per used feature, saved with the model."""
     trained = _trained(spark, folder)
     path = f"{out_root or run_folder(spark, 'destination')}/models/{vocab.MODEL_VERSION}_importance"
-    trained.model.importance(spark).write.mode("overwrite").parquet(path)
+    trained.model.importance(spark).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def boosted_trees_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Training log loss and error after each round of the destination model."""
     trained = _trained(spark, folder)
-    binned = spark.read.parquet(f"{trained.state_dir}/binned")
+    binned = spark.read.parquet(BoostedTreesTrainer(trained.model.params, trained.state_dir).binned_path(spark))
     return training_curve(trained.model, binned).select("round", "train_mlogloss", "train_merror")
 
 

@@ -157,7 +157,7 @@ def quarantine_bad_users(spark: SparkSession, folder: str, quarantine_path: str
     stacked = stack_users(train, test, LABEL, "source")
     _, rejected = validate_users(stacked)
     if quarantine_path:
-        rejected.write.mode("overwrite").parquet(quarantine_path)
+        rejected.write.mode("errorifexists").parquet(quarantine_path)
         return spark.read.parquet(quarantine_path)
     return rejected
 

@@ -116,7 +116,7 @@ def write_ranked_csv(ranked: DataFrame, path: str, partitions: int | None = None
         ranked.repartition(int(n), "id")
         .sortWithinPartitions("id", "rank")
         .select("id", "country")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

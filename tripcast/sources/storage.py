@@ -1,20 +1,22 @@
 """Stored tables: save/reload, and versioned tables updated by key.
 
-A versioned table is a folder of immutable Parquet versions ``v<number>``.
-An update writes the next version from the latest one; readers take the
-highest complete version (one holding ``_SUCCESS``). Writing a version
-again with the same input gives the same rows, so a retried update is
-harmless.
+A versioned table is a folder of immutable Parquet versions, each written
+to a fresh attempt folder ``v<number>-<tag>``. An update writes the next
+version from the latest one; readers take the highest complete version (an
+attempt holding ``_SUCCESS``, the first one when a retry wrote two). A
+retried update writes the same rows again, so it is harmless, and nothing
+is ever deleted.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})-[0-9a-f]{12}$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -23,32 +25,38 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions under ``root``, ascending."""
+def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version number -> folder of its first complete attempt under ``root``."""
     fs, hpath, jvm = _fs(spark, root)
     if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
+        return {}
+    found: dict[int, str] = {}
+    for status in sorted(fs.listStatus(hpath), key=lambda st: st.getPath().getName()):
         name = status.getPath().getName()
         m = _VERSION.match(name)
         if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+            found.setdefault(int(m.group(1)), f"{root.rstrip('/')}/{name}")
+    return found
+
 
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete versions under ``root``, ascending."""
+    return sorted(complete_versions(spark, root))
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v{version:08d}"
+
+def version_path(spark: SparkSession, root: str, version: int) -> str:
+    return complete_versions(spark, root)[version]
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    vs = versions(spark, root)
-    return spark.read.parquet(version_path(root, vs[-1])) if vs else None
+    found = complete_versions(spark, root)
+    return spark.read.parquet(found[max(found)]) if found else None
 
 
 def write_version(df: DataFrame, root: str, version: int) -> str:
-    path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
+    """Write ``version`` as a new attempt folder; earlier attempts are left as they are."""
+    path = f"{root.rstrip('/')}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -69,7 +77,38 @@ def upsert(current: DataFrame | None, changes: DataFrame, keys: list[str]) -> Da
     return kept.unionByName(changes.select(*current.columns))
 
 
+def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Write one small text file on the shared file system unless it exists.
+
+    The text goes to a uniquely named temporary file first and is renamed
+    into place, so a reader sees the whole file or none. Returns False when
+    the file was already there (it is left untouched).
+    """
+    fs, hpath, jvm = _fs(spark, path)
+    if fs.exists(hpath):
+        return False
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return bool(fs.rename(tmp, hpath))
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file, or None when it does not exist."""
+    fs, hpath, jvm = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def save_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back in a separate session."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.newSession().read.parquet(path)
