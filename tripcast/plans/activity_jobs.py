@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcast.functions import vocab
 from tripcast.operators import activity as act
 from tripcast.operators.users import ID
-from tripcast.plans.features import kept_users, user_activity
+from tripcast.plans.features import kept_users, parsed_users, user_activity
+from tripcast.session import run_folder
 from tripcast.sources.tables import read_sessions, read_users
 
 
@@ -118,14 +120,11 @@ def session_key_check(spark: SparkSession, folder: str, quarantine_path: str | N
     """Count log rows by key status: null, unknown user, dropped user, kept user.
 
     Rows are counted per key first, so classifying keys joins one row per
-    key. With ``quarantine_path`` the rows with a null or unknown key are
-    written there.
+    key. Rows with a null or unknown key are written to ``quarantine_path``
+    (default: a fresh folder under the checkpoint folder) for inspection.
     """
     sessions = read_sessions(spark, folder)
     train, test = read_users(spark, folder)
-    from tripcast.plans.features import parsed_users
-    from tripcast.functions import vocab
-
     users = parsed_users(train, test).select(
         F.col(ID).alias("user_id"),
         (F.col("first_active_date") >= F.lit(vocab.RECENCY_CUTOFF).cast("date")).alias("_kept"),
@@ -150,8 +149,7 @@ def session_key_check(spark: SparkSession, folder: str, quarantine_path: str | N
     result = all_categories.join(counts, "category", "left").select(
         "category", F.coalesce("rows", F.lit(0).cast("long")).alias("rows"), F.coalesce("users", F.lit(0).cast("long")).alias("users")
     )
-    if quarantine_path:
-        known = users.select("user_id")
-        bad = sessions.join(known, "user_id", "left_anti")
-        bad.write.mode("errorifexists").parquet(quarantine_path)
+    known = users.select("user_id")
+    bad = sessions.join(known, "user_id", "left_anti")
+    bad.write.mode("errorifexists").parquet(quarantine_path or run_folder(spark, "quarantine-sessions"))
     return result

@@ -21,6 +21,7 @@ from tripcast.plans.features import (
     profile_columns,
     stacked_users,
 )
+from tripcast.session import run_folder
 from tripcast.sources.tables import read_users
 
 
@@ -151,15 +152,15 @@ def quarantine_bad_users(spark: SparkSession, folder: str, quarantine_path: str
     """Rows whose account date or first-activity stamp cannot be read.
 
     Rejected rows (one per failed check) are written to ``quarantine_path``
-    when given; accepted rows are what the feature jobs go on to use.
+    (default: a fresh folder under the checkpoint folder); accepted rows
+    are what the feature jobs go on to use.
     """
     train, test = read_users(spark, folder)
     stacked = stack_users(train, test, LABEL, "source")
     _, rejected = validate_users(stacked)
-    if quarantine_path:
-        rejected.write.mode("errorifexists").parquet(quarantine_path)
-        return spark.read.parquet(quarantine_path)
-    return rejected
+    path = quarantine_path or run_folder(spark, "quarantine-users")
+    rejected.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def parse_account_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,37 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-USERS_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("date_account_created", T.StringType()),
-        T.StructField("timestamp_first_active", T.LongType()),
-        T.StructField("date_first_booking", T.StringType()),
-        T.StructField("gender", T.StringType()),
-        T.StructField("age", T.DoubleType()),
-        T.StructField("signup_method", T.StringType()),
-        T.StructField("signup_flow", T.IntegerType()),
-        T.StructField("language", T.StringType()),
-        T.StructField("affiliate_channel", T.StringType()),
-        T.StructField("affiliate_provider", T.StringType()),
-        T.StructField("first_affiliate_tracked", T.StringType()),
-        T.StructField("signup_app", T.StringType()),
-        T.StructField("first_device_type", T.StringType()),
-        T.StructField("first_browser", T.StringType()),
-        T.StructField("country_destination", T.StringType()),
-    ]
-)
-
-SESSIONS_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("action_type", T.StringType()),
-        T.StructField("action_detail", T.StringType()),
-        T.StructField("device_type", T.StringType()),
-        T.StructField("secs_elapsed", T.DoubleType()),
-    ]
-)
+from tripcast.sources.tables import LABELLED_USERS_SCHEMA, SESSIONS_SCHEMA
+
+USERS_SCHEMA = LABELLED_USERS_SCHEMA
 
 NA_TEXT = "NA"
 
