@@ -404,6 +404,19 @@ ORACLE_SQL: dict[str, str] = {
         SELECT k.id, CASE WHEN k.country_destination IS NOT NULL THEN 'train' ELSE 'test' END AS split,
             k.country_destination, s.n AS sessions_nb
         FROM kept k LEFT JOIN (SELECT user_id, COUNT(*) AS n FROM sessions GROUP BY user_id) s ON s.user_id = k.id""",
+    "signup_pair_booking_rates": f"""WITH {KEPT},
+        lab AS (SELECT signup_app, first_device_type, country_destination AS label FROM kept WHERE country_destination IS NOT NULL),
+        per AS (SELECT signup_app, first_device_type, label, COUNT(*) AS n FROM lab GROUP BY ALL),
+        top AS (
+            SELECT signup_app, first_device_type, label AS top_destination,
+                row_number() OVER (PARTITION BY signup_app, first_device_type ORDER BY n DESC, label) AS r
+            FROM per WHERE label <> 'NDF')
+        SELECT p.signup_app, p.first_device_type, CAST(SUM(p.n) AS BIGINT) AS users,
+            SUM(CASE WHEN p.label <> 'NDF' THEN p.n ELSE 0 END) / SUM(p.n) AS booked_share,
+            MAX(t.top_destination) AS top_destination
+        FROM per p LEFT JOIN top t ON t.signup_app IS NOT DISTINCT FROM p.signup_app
+            AND t.first_device_type IS NOT DISTINCT FROM p.first_device_type AND t.r = 1
+        GROUP BY p.signup_app, p.first_device_type""",
     "upsert_revealed_labels": f"""WITH {STACKED},
         truth AS (SELECT DISTINCT ON (id) id, country_destination FROM holdout_labels)
         SELECT s.id,
