@@ -9,6 +9,8 @@ completed round, and a second job over the same rows reuses the model.
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,7 +32,8 @@ from tripcast.plans import features as fx
 from tripcast.plans.ranking_jobs import ndcg_report
 from tripcast.session import durable_folder, run_folder
 from tripcast.sources.csv_io import write_ranked_csv
-from tripcast.sources.tables import read_holdout, read_holidays, read_sessions, read_users
+from tripcast.sources.storage import read_text, snapshot_key, write_text_once
+from tripcast.sources.tables import read_holdout, read_holidays, read_sessions, read_users, table_path
 
 
 def preset_params(**overrides) -> BoostParams:
@@ -55,14 +58,35 @@ class TrainedDestinationModel:
         return self.model.features
 
 
+INPUT_TABLES = ("train_users", "test_users", "sessions", "holidays")
+
+
 def feature_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> tuple[DataFrame, EncodingModel, list[str]]:
-    """Write the feature tables once and return (every kept user, encoding, feature order)."""
-    train, test = read_users(spark, folder)
-    out_dir = out_dir or run_folder(spark, "features")
-    paths = fx.write_feature_tables(spark, train, test, read_sessions(spark, folder), read_holidays(spark, folder), out_dir)
+    """The feature tables of ``folder``: (every kept user, encoding, feature order).
+
+    Without ``out_dir`` the tables are built once per snapshot of the input
+    files (their paths, sizes and modification times) under the shared
+    checkpoint folder, and later model jobs over the same inputs reuse them.
+    """
+    if out_dir is None:
+        key = snapshot_key(spark, [table_path(folder, t) for t in INPUT_TABLES])
+        marker = f"{durable_folder(spark, 'features')}/{key}.json"
+        known = read_text(spark, marker)
+        if known is not None:
+            paths = json.loads(known)
+        else:
+            paths = _write_features(spark, folder, f"{durable_folder(spark, 'features')}/{key}-{uuid.uuid4().hex[:8]}")
+            write_text_once(spark, marker, json.dumps(paths))
+    else:
+        paths = _write_features(spark, folder, out_dir)
     return spark.read.parquet(paths["all"]), EncodingModel.load(spark, paths["encoding"]), paths["features"]
 
 
+def _write_features(spark: SparkSession, folder: str, out_dir: str) -> dict:
+    train, test = read_users(spark, folder)
+    return fx.write_feature_tables(spark, train, test, read_sessions(spark, folder), read_holidays(spark, folder), out_dir)
+
+
 def train(
     spark: SparkSession,
     table: DataFrame,

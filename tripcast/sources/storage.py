@@ -10,6 +10,7 @@ is ever deleted.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -108,6 +109,25 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def snapshot_key(spark: SparkSession, paths: list[str]) -> str:
+    """A short key naming the current state of the files under ``paths``.
+
+    Built from every file's path, length and modification time, so any
+    rewrite of an input gives a new key without reading the data.
+    """
+    parts = []
+    for path in paths:
+        fs, hpath, jvm = _fs(spark, path)
+        if not fs.exists(hpath):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
 def save_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back in a separate session."""
     df.write.mode("errorifexists").parquet(path)
