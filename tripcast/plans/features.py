@@ -27,7 +27,7 @@ from tripcast.functions import profile as pf
 from tripcast.functions import vocab
 from tripcast.operators import activity as act
 from tripcast.operators.encoding import EncodingModel, fit_rare_pooling
-from tripcast.operators.joins import join_lookup
+from tripcast.operators.joins import DEFAULT_BROADCAST_ROWS
 from tripcast.operators.users import ID, LABEL, recency_filter, stack_users, with_parsed_times
 
 BOOKING_DATE = "date_first_booking"
@@ -127,14 +127,16 @@ def profile_columns(age: str = "age") -> list:
 def with_holiday_flags(df: DataFrame, holidays: DataFrame, flags: dict[str, str]) -> DataFrame:
     """Add ``flags[name]`` = 1 when the date is a Sunday or a listed closure day.
 
-    The calendar is joined, broadcast only when its size is checked small;
-    null dates give null.
+    The calendar's distinct days are counted once and broadcast only when
+    that count is small; otherwise the joins shuffle. Null dates give null.
     """
     days = holidays.select(F.col("holiday_date").cast("date").alias("_hd")).where(F.col("_hd").isNotNull()).distinct()
+    if days.count() <= DEFAULT_BROADCAST_ROWS:
+        days = F.broadcast(days)
     out = df
     for name, date_col in flags.items():
         marked = days.select(F.col("_hd").alias(f"_hd_{name}"), F.lit(True).alias(f"_hit_{name}"))
-        out = join_lookup(out, marked, F.col(date_col) == F.col(f"_hd_{name}"), "left")
+        out = out.join(marked, F.col(date_col) == F.col(f"_hd_{name}"), "left")
         flag = (F.dayofweek(date_col) == 1) | F.coalesce(F.col(f"_hit_{name}"), F.lit(False))
         out = out.withColumn(name, F.when(F.col(date_col).isNull(), None).otherwise(flag.cast("int"))).drop(
             f"_hd_{name}", f"_hit_{name}"
