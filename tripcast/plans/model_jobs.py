@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -207,11 +208,14 @@ def score_with_saved_model(spark: SparkSession, folder: str, model_dir: str) ->
     return rank(model, rows)
 
 
-def grid_search(spark: SparkSession, folder: str, grid: list[tuple[float, float]] | None = None) -> DataFrame:
+def grid_search(spark: SparkSession, folder: str, grid: list[tuple[float, float]] | None = None,
+                parallelism: int = 4) -> DataFrame:
     """Held-out NDCG@5 for min_child_weight x subsample around the chosen model.
 
     The held-out fifth is picked by a hash of the user id, so it is the same
-    for every setting and independent of labels and partitioning.
+    for every setting and independent of labels and partitioning. Settings
+    are fitted concurrently (``parallelism`` at a time), each as its own
+    chain of Spark jobs.
     """
     grid = grid or [(1.0, 0.95), (1.0, 1.0), (20.0, 0.95), (20.0, 1.0)]
     table, enc, names = feature_table(spark, folder)
@@ -219,13 +223,16 @@ def grid_search(spark: SparkSession, folder: str, grid: list[tuple[float, float]
     held = F.pmod(F.xxhash64(F.col(ID), F.lit("held-out")), F.lit(5)) == 0
     fit_rows, eval_rows = labelled.where(~held), labelled.where(held)
     truth = eval_rows.select(ID, LABEL)
-    results = []
-    for mcw, sub in grid:
+
+    def score(setting):
+        mcw, sub = setting
         trained = train(spark, fit_rows, enc, names, preset_params(min_child_weight=mcw, subsample=sub),
                         version=f"grid-{mcw:g}-{sub:g}")
-        ranked = rank(trained.model, eval_rows)
-        score = ndcg_gains(ranked, truth).agg(F.avg("gain")).first()[0]
-        results.append((float(mcw), float(sub), float(score if score is not None else 0.0)))
+        value = ndcg_gains(rank(trained.model, eval_rows), truth).agg(F.avg("gain")).first()[0]
+        return float(mcw), float(sub), float(value if value is not None else 0.0)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(grid)))) as pool:
+        results = list(pool.map(score, grid))
     best = sorted(results, key=lambda r: (-r[2], r[0], r[1]))[0]
     rows = [(m, s, v, (m, s) == (best[0], best[1])) for m, s, v in results]
     return spark.createDataFrame(rows, "min_child_weight double, subsample double, ndcg_at_5 double, best boolean")
