@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""SQL stating the expected result of each job (DuckDB dialect).
 
 Each entry runs over the input tables registered as views under their
 names and returns the same rows as the Spark job of the same name. Tests
