@@ -69,6 +69,10 @@ DETAIL_SHARES = (
 DEVICE_SHARES = _equals(vocab.DEVICE_EQUALS, "device_type")
 ALL_SHARES = ACTION_TYPE_SHARES + ACTION_VALUE_SHARES + ACTION_GROUP_SHARES + DETAIL_SHARES + DEVICE_SHARES
 
+EQUALITY_SHARES = [s for s in ALL_SHARES if s.kind == "equals"]
+SET_SHARES = [s for s in ALL_SHARES if s.kind == "in"]
+PATTERN_SHARES = [s for s in ALL_SHARES if s.kind == "contains"]
+
 # Column order of the 58 activity features.
 ACTIVITY_COLUMNS = (
     ["sessions_nb"]

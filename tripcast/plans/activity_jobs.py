@@ -86,6 +86,21 @@ def device_shares(spark: SparkSession, folder: str) -> DataFrame:
     return _kept_shares(spark, folder, act.DEVICE_SHARES)
 
 
+def value_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """All 43 equality shares per kept user with rows (null-propagating)."""
+    return _kept_shares(spark, folder, act.EQUALITY_SHARES)
+
+
+def set_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """The 6 set-membership shares per kept user with rows."""
+    return _kept_shares(spark, folder, act.SET_SHARES)
+
+
+def pattern_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """The 3 substring shares per kept user with rows."""
+    return _kept_shares(spark, folder, act.PATTERN_SHARES)
+
+
 def session_statistics(spark: SparkSession, folder: str, max_distinct: int = act.MEDIAN_MAX_DISTINCT) -> DataFrame:
     """Per kept user: count, devices and seconds statistics; nulls without events."""
     sessions = read_sessions(spark, folder)

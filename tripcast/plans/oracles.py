@@ -296,6 +296,9 @@ ORACLE_SQL: dict[str, str] = {
         names AS (SELECT * FROM (VALUES ('null_key'), ('unknown_user'), ('dropped_user'), ('kept_user')) v(category))
         SELECT n.category, CAST(COUNT(c.category) AS BIGINT) AS rows, CAST(COUNT(DISTINCT c.user_id) AS BIGINT) AS users
         FROM names n LEFT JOIN cats c USING (category) GROUP BY n.category""",
+    "value_shares": _kept_shares(act.EQUALITY_SHARES),
+    "set_shares": _kept_shares(act.SET_SHARES),
+    "pattern_shares": _kept_shares(act.PATTERN_SHARES),
     "action_type_shares": _kept_shares(act.ACTION_TYPE_SHARES),
     "action_value_shares": _kept_shares(act.ACTION_VALUE_SHARES),
     "action_group_shares": _kept_shares(act.ACTION_GROUP_SHARES),
