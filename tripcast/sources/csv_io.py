@@ -116,3 +116,34 @@ def read_back_ranked_csv(spark: SparkSession, path: str) -> DataFrame:
     lines = read_csv_lines(spark, path).where(F.col("line_no") > 0)
     parsed = F.from_csv(F.col("line"), "id string, country string", {"quote": '"', "escape": '"'})
     return lines.select("file", "line_no", parsed.alias("r")).select("file", "line_no", "r.id", "r.country")
+
+
+def import_raw_csv(
+    spark: SparkSession,
+    train_csv: str,
+    test_csv: str,
+    sessions_csv: str,
+    out_folder: str,
+    holidays: DataFrame | None = None,
+    holdout: DataFrame | None = None,
+) -> str:
+    """Read the raw user and click-log CSV files and write the Parquet tables the jobs read.
+
+    Writes ``train_users``, ``test_users`` and ``sessions`` (and the optional
+    ``holidays`` and ``holdout_labels`` tables) as ``<name>.parquet`` folders
+    in ``out_folder``, which must not exist yet. Returns ``out_folder``.
+    """
+    test_schema = T.StructType([f for f in USERS_SCHEMA.fields if f.name != "country_destination"])
+    out = out_folder.rstrip("/")
+    tables = {
+        "train_users": read_raw_csv(spark, train_csv, USERS_SCHEMA),
+        "test_users": read_raw_csv(spark, test_csv, test_schema),
+        "sessions": read_raw_csv(spark, sessions_csv, SESSIONS_SCHEMA),
+    }
+    if holidays is not None:
+        tables["holidays"] = holidays
+    if holdout is not None:
+        tables["holdout_labels"] = holdout
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+    return out
