@@ -66,8 +66,10 @@ def test_exact_median_matches_brute_force_with_a_hot_key(spark, max_distinct):
     got = {r["k"]: r["median"] for r in exact_median(df, "k", "v", max_distinct=max_distinct, buckets=4).collect()}
     expected = {}
     for k, v in rows:
-        if k is not None and v is not None:
-            expected.setdefault(k, []).append(v)
+        if k is not None:
+            expected.setdefault(k, [])
+            if v is not None:
+                expected[k].append(v)
     assert set(got) == set(expected)
     for k, vs in expected.items():
         assert got[k] == _brute_median(vs), k

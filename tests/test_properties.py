@@ -57,6 +57,7 @@ def test_exact_median_matches_numpy(spark, rows, max_distinct, buckets):
     got = {r["k"]: r["m"] for r in exact_median(df, "k", "v", "m", max_distinct=max_distinct, buckets=buckets).collect()}
     expected = {}
     for k, v in rows:
+        expected.setdefault(k, [])
         if v is not None:
-            expected.setdefault(k, []).append(v)
-    assert got == {k: float(np.median(v)) for k, v in expected.items()}
+            expected[k].append(v)
+    assert got == {k: (float(np.median(v)) if v else None) for k, v in expected.items()}

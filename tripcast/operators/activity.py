@@ -169,9 +169,10 @@ def exact_median(
 ) -> DataFrame:
     """Exact median of ``value`` per ``key``, skipping nulls.
 
-    An even count averages the two middle values. Returns one row per key
-    with at least one non-null value. With ``weight``, each row stands for
-    that many repeats of its value (a pre-counted table).
+    An even count averages the two middle values. Returns one row per
+    non-null key; the median is null when all of the key's values are null.
+    With ``weight``, each row stands for that many repeats of its value (a
+    pre-counted table).
 
     The work never holds more than ``max_distinct`` values of one key in one
     task, however many rows the key has:
@@ -187,17 +188,21 @@ def exact_median(
        at most ``max_distinct`` the rank is read off a sorted array.
     """
     checkpoint_dir(df.sparkSession)
-    v = F.col(value).cast("double")
+    raw = F.col(value).cast("double")
+    v = F.when(F.isnan(raw), F.lit(None).cast("double")).otherwise(raw)
+    # Null (and NaN) values stay as one group per key, so a key whose values
+    # are all missing still gets a row, with a null median.
     vals = (
-        df.where(F.col(key).isNotNull() & F.col(value).isNotNull() & ~F.isnan(v))
+        df.where(F.col(key).isNotNull())
         .groupBy(key, v.alias("_v"))
         .agg((F.count(F.lit(1)) if weight is None else F.sum(F.col(weight)).cast("long")).alias("_c"))
     )
+    present = F.col("_v").isNotNull()
     stats = (
         vals.groupBy(key)
         .agg(
-            F.sum("_c").alias("_n"),
-            F.count(F.lit(1)).alias("_d"),
+            F.coalesce(F.sum(F.when(present, F.col("_c"))), F.lit(0)).cast("long").alias("_n"),
+            F.count("_v").alias("_d"),
             F.min("_v").alias("_lo"),
             F.max("_v").alias("_hi"),
         )
@@ -212,7 +217,7 @@ def exact_median(
     heavy_stats = stats.where(F.col("_d") > max_distinct)
     if heavy_stats.isEmpty():
         return light
-    heavy_vals = vals.join(heavy_stats.select(key), key, "left_semi")
+    heavy_vals = vals.where(present).join(heavy_stats.select(key), key, "left_semi")
     targets = heavy_stats.select(
         key,
         F.explode(

@@ -23,11 +23,6 @@ def _kept_ids(spark: SparkSession, folder: str) -> DataFrame:
     return kept_users(train, test).select(ID)
 
 
-def _keys(sessions: DataFrame) -> DataFrame:
-    """Distinct non-null user keys of the log (one partial row per key and partition)."""
-    return act.keyed(sessions).select("user_id").distinct()
-
-
 def event_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per user key, repeats counted; keys compare exactly."""
     sessions = read_sessions(spark, folder)
@@ -48,8 +43,7 @@ def secs_min_max_range(spark: SparkSession, folder: str) -> DataFrame:
 def secs_exact_median(spark: SparkSession, folder: str, max_distinct: int = act.MEDIAN_MAX_DISTINCT) -> DataFrame:
     """Exact median of seconds per user key; null when all values are null."""
     sessions = read_sessions(spark, folder)
-    med = act.exact_median(sessions, "user_id", "secs_elapsed", "secs_med", max_distinct=max_distinct)
-    return _keys(sessions).join(med, "user_id", "left")
+    return act.exact_median(sessions, "user_id", "secs_elapsed", "secs_med", max_distinct=max_distinct)
 
 
 def approx_secs_median(spark: SparkSession, folder: str) -> DataFrame:
