@@ -266,7 +266,19 @@ SELECT class, threshold, missing_left, gain, -0.3 * GL / (HL + 1) AS left_value,
 FROM best WHERE rn = 1"""
 
 
+def _activity_sql() -> str:
+    shares = ",\n        ".join(_share_sql(sp) for sp in act.ALL_SHARES)
+    cols = ", ".join(f"a.{c}" if c not in ("sessions_nb", "device_type_nb", "secs_min", "secs_max", "secs_med", "secs_range")
+                     else f"s.{c}" for c in act.ACTIVITY_COLUMNS)
+    return f"""WITH {KEPT},
+    stats AS ({SESSION_STATS}),
+    agg AS (SELECT user_id, {shares} FROM sessions WHERE user_id IS NOT NULL GROUP BY user_id)
+    SELECT k.id, {cols}
+    FROM kept k LEFT JOIN stats s ON s.user_id = k.id LEFT JOIN agg a ON a.user_id = k.id"""
+
+
 ORACLE_SQL: dict[str, str] = {
+    "user_activity_features": _activity_sql(),
     "event_count": "SELECT user_id, COUNT(*) AS sessions_nb FROM sessions WHERE user_id IS NOT NULL GROUP BY user_id",
     "distinct_devices": """SELECT user_id,
         CAST(COUNT(DISTINCT device_type) + MAX(CASE WHEN device_type IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS device_type_nb
