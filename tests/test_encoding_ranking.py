@@ -1,5 +1,3 @@
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,4 +64,3 @@ def test_user_without_ranking_counts_as_miss(spark):
     truth = spark.createDataFrame([("a", "US", "p"), ("b", "US", "p")], "id string, country_destination string, board string")
     gains = {r["id"]: (r["gain"], r["wrong"]) for r in ndcg_gains(ranked, truth).collect()}
     assert gains == {"a": (1.0, 0), "b": (0.0, 1)}
-    assert math.isclose(1 / math.log2(2), 1.0)
