@@ -61,3 +61,30 @@ def test_exact_median_matches_numpy(spark, rows, max_distinct, buckets):
         if v is not None:
             expected[k].append(v)
     assert got == {k: (float(np.median(v)) if v else None) for k, v in expected.items()}
+
+
+def test_approx_median_rank_error_is_bounded(spark, sf001):
+    got = {r["user_id"]: r["secs_med_approx"] for r in activity_jobs.approx_secs_median(spark, sf001).collect()}
+    values = {}
+    for r in read_sessions(spark, sf001).where("user_id is not null and secs_elapsed is not null").collect():
+        values.setdefault(r["user_id"], []).append(r["secs_elapsed"])
+    assert set(got) == set(values)
+    for key, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        middle = -(-n // 2)
+        positions = [i + 1 for i, v in enumerate(vs) if v == got[key]]
+        assert positions, key
+        assert min(abs(p - middle) for p in positions) <= 0.01 * n + 1, key
+
+
+def test_quantile_cuts_do_not_decrease(spark, sf001):
+    rows = encoding_jobs.feature_quantile_cuts(spark, sf001).collect()
+    by_feature = {}
+    for r in rows:
+        by_feature.setdefault(r["feature"], []).append((r["q"], r["cut"]))
+    assert by_feature
+    for cuts in by_feature.values():
+        ordered = [c for _, c in sorted(cuts)]
+        assert [q for q, _ in sorted(cuts)] == list(range(1, 32))
+        assert all(a <= b for a, b in zip(ordered, ordered[1:]))
