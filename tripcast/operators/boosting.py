@@ -338,18 +338,26 @@ class BoostedTreesTrainer:
         id_col: str,
         labels: list[str],
         on_round=None,
+        bins: dict | None = None,
     ) -> BoostedTreesModel:
-        """Train on ``table`` (one row per example, label text in ``label_col``)."""
+        """Train on ``table`` (one row per example, label text in ``label_col``).
+
+        ``bins`` (from ``prepare_bins``) lets several settings share one
+        binned copy of the same training rows.
+        """
         spark = table.sparkSession
         p = self.params
         k, width = len(labels), len(features)
         spec = self._read_json(spark, "spec")
         if spec is None:
-            cuts = quantile_cuts(table.where(F.col(label_col).isNotNull()), features, p.max_bins, p.sketch_error)
-            binned_path = f"{self.state_dir}/binned-{uuid.uuid4().hex[:12]}"
-            self._write_binned(table, features, label_col, id_col, labels, cuts, binned_path)
-            spec = {"features": features, "labels": labels, "cuts": cuts, "params": p.key(), "binned": binned_path}
+            if bins is None:
+                bins = self.prepare_bins(table, features, label_col, id_col, labels, self.state_dir)
+            elif bins["features"] != features or bins["labels"] != labels:
+                raise ValueError("shared bins were made for other features or labels")
+            spec = {"features": features, "labels": labels, "cuts": bins["cuts"], "params": p.key(),
+                    "binned": bins["binned"]}
             self._write_json(spark, "spec", spec)
+            spec = self._read_json(spark, "spec")
         elif spec["features"] != features or spec["labels"] != labels or spec["params"] != p.key():
             raise ValueError(f"state folder {self.state_dir} holds a different model")
         cuts = spec["cuts"]
@@ -366,6 +374,20 @@ class BoostedTreesTrainer:
                 on_round(r + 1)
         return BoostedTreesModel(labels, features, p, trees, cuts)
 
+    def prepare_bins(self, table, features, label_col, id_col, labels, folder: str) -> dict:
+        """Cut points and a binned copy of the labelled rows, written once under ``folder``."""
+        spark = table.sparkSession
+        known = read_text(spark, f"{folder}/bins.json")
+        if known is not None:
+            return json.loads(known)
+        p = self.params
+        cuts = quantile_cuts(table.where(F.col(label_col).isNotNull()), features, p.max_bins, p.sketch_error)
+        path = f"{folder.rstrip('/')}/binned-{uuid.uuid4().hex[:12]}"
+        self._write_binned(table, features, label_col, id_col, labels, cuts, path)
+        write_text_once(spark, f"{folder}/bins.json", json.dumps(
+            {"features": features, "labels": labels, "cuts": cuts, "binned": path}))
+        return json.loads(read_text(spark, f"{folder}/bins.json"))
+
     def binned_path(self, spark: SparkSession) -> str:
         """Folder of the binned training rows of this state."""
         return self._read_json(spark, "spec")["binned"]

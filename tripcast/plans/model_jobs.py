@@ -96,6 +96,7 @@ def train(
     params: BoostParams,
     version: str = vocab.MODEL_VERSION,
     state_dir: str | None = None,
+    bins: dict | None = None,
 ) -> TrainedDestinationModel:
     """Fit (or resume) the destination model on the labelled rows of ``table``."""
     labelled = table.where(F.col(LABEL).isNotNull())
@@ -103,7 +104,7 @@ def train(
     if state_dir is None:
         fp = fingerprint(labelled, [ID, LABEL] + names, params.key())
         state_dir = durable_folder(spark, f"models/{version}-{fp}")
-    model = BoostedTreesTrainer(params, state_dir).fit(labelled, names, LABEL, ID, labels)
+    model = BoostedTreesTrainer(params, state_dir).fit(labelled, names, LABEL, ID, labels, bins=bins)
     return TrainedDestinationModel(model, encoding, table, state_dir)
 
 
@@ -223,11 +224,18 @@ def grid_search(spark: SparkSession, folder: str, grid: list[tuple[float, float]
     held = F.pmod(F.xxhash64(F.col(ID), F.lit("held-out")), F.lit(5)) == 0
     fit_rows, eval_rows = labelled.where(~held), labelled.where(held)
     truth = eval_rows.select(ID, LABEL)
+    base = preset_params()
+    bins_dir = durable_folder(
+        spark, f"models/grid-bins-{fingerprint(fit_rows, [ID, LABEL] + names, f'{base.max_bins}|{base.sketch_error}')}"
+    )
+    bins = BoostedTreesTrainer(base, bins_dir).prepare_bins(
+        fit_rows, names, LABEL, ID, label_dictionary(fit_rows, LABEL), bins_dir
+    )
 
     def score(setting):
         mcw, sub = setting
         trained = train(spark, fit_rows, enc, names, preset_params(min_child_weight=mcw, subsample=sub),
-                        version=f"grid-{mcw:g}-{sub:g}")
+                        version=f"grid-{mcw:g}-{sub:g}", bins=bins)
         value = ndcg_gains(rank(trained.model, eval_rows), truth).agg(F.avg("gain")).first()[0]
         return float(mcw), float(sub), float(value if value is not None else 0.0)
 
