@@ -33,7 +33,7 @@ from tripcast.llm.text_hashing import chunks, hash_words, mix, shingle_sets
 
 BANDS, RANKS_PER_BAND = 40, 6
 # Sets are compared in blocks of at most about this many shingles on either side.
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 150_000
 
 _UNSET = np.uint64(2**64 - 1)
 
@@ -222,7 +222,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .agg(F.max(F.struct("common", F.expr("-leader").alias("minus"), "leader_shingles")).alias("top"))
         .select("node", "n_shingles", F.expr("-top.minus").alias("leader"), F.col("top.leader_shingles").alias("leader_shingles"))
     )
-    texts = docs.select(F.col("doc_id").alias("node"), "text")
+    # Only texts that share a bucket are compared, so the others move once at most.
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members.select("node").distinct(), "node", "left_semi")
+    texts = saved(texts, "texts")
     first = _links(
         chosen.select(F.col("leader").alias("team"), F.col("leader").alias("node"), F.col("leader").alias("component"), F.col("leader_shingles").alias("n_shingles")).distinct(),
         chosen.select(F.col("leader").alias("team"), "node", F.col("node").alias("component"), "n_shingles"),

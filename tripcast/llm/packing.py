@@ -10,7 +10,8 @@ few, whose lengths are falling powers of two, so nothing needs padding.
 from __future__ import annotations
 
 import os
-import re
+import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -29,14 +30,16 @@ EVEN_COST_TOKENS = 12_288
 # Words whose ids a worker remembers.
 REMEMBERED_WORDS = 600_000
 
-_WORD = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]*)")
+# Byte-level vocabularies spell printable Latin-1 bytes as themselves and the others from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_SPELLED = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 class WordIds(dict):
     """Token ids of words, as bytes of little-endian 32-bit numbers, found once each.
 
     The tokenizer drops white space and splits at it, so a text's ids are those of its
-    words in a row.
+    words in a row. Words of letters, with marks behind them, skip its general rules.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -51,8 +54,12 @@ class WordIds(dict):
         return ids
 
     def __missing__(self, word: str) -> bytes:
-        if plain := _WORD.fullmatch(word):
-            ids = self._run(plain[1].lower()) + (self._run(plain[2]) if plain[2] else b"")
+        letters = word.rstrip(string.punctuation)
+        lower = letters.lower()
+        if letters.isalpha() and lower.isalpha() and "Σ" not in letters and unicodedata.is_normalized("NFC", letters):
+            ids = self._run(lower if lower.isascii() else lower.encode().decode("latin-1").translate(_SPELLED))
+            if marks := word[len(letters) :]:
+                ids += self._run(marks)
         elif "<|" in word or len(word) > 100:
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         else:

@@ -14,6 +14,7 @@ import heapq
 import itertools
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from tripcast.llm.text_hashing import chunks
 
 SPACE = "▁"
 BEST = 3
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 
 _WORD = re.compile(" *[^ ]+| +")
 
@@ -39,8 +40,9 @@ class PieceLattice(dict):
 
     def __init__(self, model: bytes) -> None:
         reader = SentencePieceProcessor(model_proto=model)
-        self.pieces: dict[str, tuple[int, float]] = {}
+        pieces: dict[str, tuple[tuple[int, ...], float]] = {}
         self.texts: list[bytes] = []
+        self.ranked: dict[tuple[str, int], list[tuple[float, bytes]]] = {}
         self.bytes_at = 0
         for i in range(reader.get_piece_size()):
             piece = reader.id_to_piece(i)
@@ -51,9 +53,18 @@ class PieceLattice(dict):
                 self.texts.append(b"")
             else:
                 self.texts.append(piece.replace(SPACE, " ").encode())
-                self.pieces[piece.replace(SPACE, " ")] = (i, reader.get_score(i))
-        self.longest = max(map(len, self.pieces), default=1)
-        self.spelled = min((score for _, score in self.pieces.values()), default=0.0) - 10
+                pieces[piece.replace(SPACE, " ")] = ((i,), reader.get_score(i))
+        self.longest = max(map(len, pieces), default=1)
+        self.spelled = min((score for _, score in pieces.values()), default=0.0) - 10
+        # Single characters that are no piece are always spelled, so only longer beginnings count here.
+        self.prefixes: dict[str, tuple[tuple[int, ...] | None, float]] = {
+            piece[:n]: (None, 0.0) for piece in pieces for n in range(2, len(piece))
+        }
+        self.prefixes |= {piece[:1]: self._spell(piece[0]) for piece in pieces} | pieces
+
+    def _spell(self, character: str) -> tuple[tuple[int, ...], float]:
+        spelled = character.encode("utf-8", "replace")
+        return tuple(self.bytes_at + b for b in spelled), self.spelled * len(spelled)
 
     def _steps(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
         """For each position, the pieces that end there: (start, score, ids)."""
@@ -61,36 +72,46 @@ class PieceLattice(dict):
         for end in range(1, len(word) + 1):
             found = []
             for start in range(max(0, end - self.longest), end):
-                if hit := self.pieces.get(word[start:end]):
-                    found.append((start, hit[1], (hit[0],)))
+                ids, score = self.prefixes.get(word[start:end], (None, 0.0))
+                if ids is not None:
+                    found.append((start, score, ids))
             if not found or found[-1][0] != end - 1:
-                spelled = word[end - 1].encode("utf-8", "replace")
-                found.append((end - 1, self.spelled * len(spelled), tuple(self.bytes_at + b for b in spelled)))
+                ids, score = self._spell(word[end - 1])
+                found.append((end - 1, score, ids))
             steps.append(found)
         return steps
 
     def __missing__(self, word: str) -> tuple[float, bytes, float]:
-        steps = self._steps(word)
-        first, second, back = [0.0], [-np.inf], [((), 0)]
-        for found in steps[1:]:
-            one, two, origin = -np.inf, -np.inf, ((), 0)
-            for start, score, ids in found:
-                total = first[start] + score
-                if total > one:
-                    one, two, origin = total, max(one, two), (ids, start)
-                elif total > two:
-                    two = total
-                two = max(two, second[start] + score)
-            first.append(one)
-            second.append(two)
-            back.append(origin)
-        ids: tuple[int, ...] = ()
-        at = len(word)
+        size, get = len(word), self.prefixes.get
+        first, second = [-np.inf] * (size + 1), [-np.inf] * (size + 1)
+        back: list[tuple[int, tuple[int, ...]]] = [(0, ())] * (size + 1)
+        first[0] = 0.0
+        for start in range(size):
+            one, two = first[start], second[start]
+            for end in range(start + 1, size + 1):
+                hit = get(word[start:end])
+                if hit is None:
+                    if end > start + 1:
+                        break
+                    hit = self._spell(word[start])
+                ids, score = hit
+                if ids is None:
+                    continue
+                total = one + score
+                if total > first[end]:
+                    second[end] = first[end] if first[end] > second[end] else second[end]
+                    first[end] = total
+                    back[end] = (start, ids)
+                elif total > second[end]:
+                    second[end] = total
+                if two + score > second[end]:
+                    second[end] = two + score
+        ids, at = (), size
         while at:
-            piece, at = back[at]
+            at, piece = back[at]
             ids = piece + ids
-        entry = (first[-1], np.array(ids, "<i4").tobytes(), first[-1] - second[-1])
-        if len(word) <= 100:
+        entry = (first[size], struct.pack(f"<{len(ids)}i", *ids), first[size] - second[size])
+        if size <= 100:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
             self[word] = entry
@@ -98,6 +119,8 @@ class PieceLattice(dict):
 
     def word_segmentations(self, word: str, n: int) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of a word by A* from its end, with their scores."""
+        if (word, n) in self.ranked:
+            return self.ranked[word, n]
         steps, forward = self._steps(word), [0.0]
         for found in steps[1:]:
             forward.append(max(forward[start] + score for start, score, _ in found))
@@ -110,25 +133,29 @@ class PieceLattice(dict):
                 continue
             for start, score, piece in steps[at]:
                 heapq.heappush(waiting, (-(behind + score + forward[start]), next(order), start, behind + score, piece + ids))
+        if len(self.ranked) < REMEMBERED_WORDS // 10 and len(word) <= 100:
+            self.ranked[word, n] = made
         return made
 
     def segmentations(self, text: str, n: int) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of a text, best first; an empty text has one, without pieces."""
-        words = _WORD.findall(" " + text) if text else []
-        entries = [self[word] for word in words]
-        score = sum(e[0] for e in entries)
-        ids = [e[1] for e in entries]
-        doubtful = heapq.nsmallest(n - 1, range(len(words)), key=lambda i: entries[i][2])
+        if not text:
+            return [(0.0, b"")]
+        words = _WORD.findall(" " + text)
+        scores, ids, lost = map(list, zip(*map(self.__getitem__, words), strict=True))
+        doubtful = []
+        for _ in range(min(n - 1, len(words))):
+            doubtful.append(lost.index(min(lost)))
+            lost[doubtful[-1]] = np.inf
         options = [self.word_segmentations(words[i], n) for i in doubtful]
         choices = []
         for choice in itertools.product(*(range(len(o)) for o in options)):
-            lost = sum(o[0][0] - o[c][0] for o, c in zip(options, choice, strict=True))
-            choices.append((lost, choice))
-        made = []
-        for lost, choice in heapq.nsmallest(n, choices):
+            choices.append((sum(o[0][0] - o[c][0] for o, c in zip(options, choice, strict=True)), choice))
+        score, made = sum(scores), []
+        for less, choice in heapq.nsmallest(n, choices):
             for i, option, c in zip(doubtful, options, choice, strict=True):
                 ids[i] = option[c][1]
-            made.append((score - lost, b"".join(ids)))
+            made.append((score - less, b"".join(ids)))
         return made
 
     def decode(self, ids: list[int]) -> str:
