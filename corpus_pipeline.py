@@ -16,16 +16,25 @@ from tripcast.llm.tables import saved
 from tripcast.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 
 
+def _wrap(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns as one, so that no name can clash with a new column."""
+    return docs.select("text", F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("document"))
+
+
+def _unwrap(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*(F.col("text") if c == "text" else F.col("document").getField(c).alias(c) for c in columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language, such as empty ones. A document's source counts as its host."""
-    rows = docs.withColumns({"declared": F.lit(None).cast("string"), "host": F.col("source")})
-    return identify_languages(rows, fit_languages(docs)).where(F.col("language") != UNKNOWN).select(docs.columns)
+    rows = _wrap(docs).withColumns({"declared": F.lit(None).cast("string"), "host": F.col("document.source")})
+    return _unwrap(identify_languages(rows, fit_languages(docs)).where(F.col("language") != UNKNOWN), docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model, learned from the stored labels, marks."""
     weights = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, weights).where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    return _unwrap(score_toxicity(_wrap(docs), weights).where(F.col("toxicity") < TOXIC_FROM), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def fit_languages(docs: DataFrame) -> TextModel:
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     )
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "lang")
-    found = rows.coalesce(1).mapInArrow(_count, "lang string, counts binary").orderBy("lang").collect()
+    found = rows.repartition(1).mapInArrow(_count, "lang string, counts binary").orderBy("lang").collect()
     counts = np.array([np.frombuffer(r.counts) for r in found]).reshape(len(found), 2**GRAM_BITS)
     likelihoods = np.log((counts + 0.1) / (counts.sum(axis=1, keepdims=True) + 0.1 * 2**GRAM_BITS))
     return TextModel([r.lang for r in found], likelihoods, (counts.sum(axis=0) > 0).astype(float))

@@ -27,7 +27,7 @@ from tripcast.llm.text_hashing import chunks
 
 SPACE = "▁"
 BEST = 3
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 _WORD = re.compile(" *[^ ]+| +")
 
@@ -106,10 +106,11 @@ class PieceLattice(dict):
                     second[end] = total
                 if two + score > second[end]:
                     second[end] = two + score
-        ids, at = (), size
+        ids, at = [], size
         while at:
             at, piece = back[at]
-            ids = piece + ids
+            ids += reversed(piece)
+        ids.reverse()
         entry = (first[size], struct.pack(f"<{len(ids)}i", *ids), first[size] - second[size])
         if size <= 100:
             if len(self) >= REMEMBERED_WORDS:
@@ -124,15 +125,21 @@ class PieceLattice(dict):
         steps, forward = self._steps(word), [0.0]
         for found in steps[1:]:
             forward.append(max(forward[start] + score for start, score, _ in found))
+        # Of equal estimates, the path that has come furthest goes first; ``tail`` links its pieces.
         order = itertools.count()
-        waiting, made = [(-forward[-1], next(order), len(word), 0.0, ())], []
+        waiting, made = [(-forward[-1], len(word), next(order), 0.0, None)], []
         while waiting and len(made) < n:
-            _, _, at, behind, ids = heapq.heappop(waiting)
+            _, at, _, behind, tail = heapq.heappop(waiting)
             if not at:
-                made.append((behind, np.array(ids, "<i4").tobytes()))
+                ids = []
+                while tail:
+                    ids += tail[0]
+                    tail = tail[1]
+                made.append((behind, struct.pack(f"<{len(ids)}i", *ids)))
                 continue
             for start, score, piece in steps[at]:
-                heapq.heappush(waiting, (-(behind + score + forward[start]), next(order), start, behind + score, piece + ids))
+                estimate = round(-(behind + score + forward[start]), 6)
+                heapq.heappush(waiting, (estimate, start, next(order), behind + score, (piece, tail)))
         if len(self.ranked) < REMEMBERED_WORDS // 10 and len(word) <= 100:
             self.ranked[word, n] = made
         return made

@@ -94,7 +94,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     )
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
-    fitted = rows.coalesce(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").mapInArrow(_fit, "place long, weight double")
+    fitted = rows.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").mapInArrow(_fit, "place long, weight double")
     return {r.place: r.weight for r in fitted.collect()}
 
 
