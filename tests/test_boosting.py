@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripcast.operators.boosting import BoostedTreesModel, BoostedTreesTrainer, BoostParams, assemble, training_curve
+from tripcast.operators.boosting import BoostedTreesModel, BoostedTreesTrainer, BoostParams, assemble, feature_cuts, training_curve
 
 
 def _stump_rows(spark):
@@ -97,3 +97,20 @@ def test_importance_is_normalised(spark, scratch):
     for col in ("gain", "cover", "frequency"):
         assert sum(r[col] for r in rows) == pytest.approx(1.0, abs=1e-9)
         assert all(0 < r[col] <= 1 for r in rows)
+
+
+def test_every_feature_that_varies_has_a_usable_cut(spark):
+    """Made-up features: a rare flag, rare small counts, a long tail over a common value, a constant."""
+    rows = [(float(i % 100 == 0), float(i % 400 if i % 400 < 4 else 0), float(i) if i % 50 == 0 else 7.5, 1.0) for i in range(1, 8001)]
+    df = spark.createDataFrame(rows, "flag double, count double, tail double, same double")
+    flag, count, tail, same = feature_cuts(df, df.columns, 32, 0.001)
+    assert (flag, count, same) == ([1.0], [1.0, 2.0, 3.0], [])
+    assert {7.5, 50.0} <= set(tail)
+
+
+def test_a_signal_in_one_row_of_a_hundred_is_found(spark, scratch):
+    rows = [(f"u{i}", float(i % 100 == 0), "yes" if i % 100 == 0 else "no") for i in range(4000)]
+    df = spark.createDataFrame(rows, "id string, flag double, y string")
+    params = BoostParams(eta=0.3, max_depth=2, min_child_weight=1.0, subsample=1.0, num_rounds=2, seed=1)
+    model = BoostedTreesTrainer(params, f"{scratch}/rare").fit(df, ["flag"], "y", "id", ["no", "yes"])
+    assert model.trees[0][1].feature[0] == 0

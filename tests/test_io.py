@@ -44,7 +44,7 @@ def test_parquet_round_trip_is_exact(spark, tmp_path):
 
 
 def test_ranked_csv_keeps_each_user_together_and_in_order(spark, tmp_path):
-    rows = [(f"u{i}", r, c) for i in range(40) for r, c in enumerate(["NDF", "US", "a,b", 'q"t', "other"], start=1)]
+    rows = [(f"u{i}", r, c) for i in range(40) for r, c in enumerate(["NDF", " US ", "a,b", 'q"t', "two\nlines"], start=1)]
     ranked = spark.createDataFrame(rows, "id string, rank int, country string")
     path = str(tmp_path / "res_v1")
     write_ranked_csv(ranked, path, partitions=4)

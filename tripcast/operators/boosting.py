@@ -293,12 +293,32 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataF
     return df.withColumn(out, F.array(*[F.col(f).cast("double") for f in features]))
 
 
-def quantile_cuts(df: DataFrame, features: list[str], max_bins: int, error: float) -> list[list[float]]:
-    """Distinct approximate quantile cut points per feature (one sketch pass)."""
-    probs = [q / max_bins for q in range(1, max_bins)]
-    cast = df.select(*[F.col(f).cast("double").alias(f"_q{i}") for i, f in enumerate(features)])
-    raw = cast.approxQuantile([f"_q{i}" for i in range(len(features))], probs, error)
-    return [sorted(set(float(v) for v in cs if v == v)) for cs in raw]
+# Part of the name of stored training state; raise it when the same rows would give other trees.
+TRAINER_VERSION = 2
+
+
+def feature_cuts(df: DataFrame, features: list[str], max_bins: int, error: float) -> list[list[float]]:
+    """Cut points per feature; a value equal to a cut lies above it.
+
+    A feature of at most ``max_bins`` distinct values is cut between all of them, however
+    rare they are. Any other is cut at approximate quantiles and on both sides of its most
+    common value, which may cover all quantiles.
+    """
+    names = [f"_q{i}" for i in range(len(features))]
+    cast = df.select(*[F.nanvl(F.col(f).cast("double"), F.lit(None)).alias(n) for f, n in zip(features, names)])
+    about = cast.agg(*[F.approx_count_distinct(n).alias(n) for n in names]).first()
+    few = [n for n in names if about[n] <= 2 * max_bins]
+    values = cast.agg(*[F.sort_array(F.collect_set(n)).alias(n) for n in few]).first().asDict() if few else {}
+    cuts = {n: v[1:] for n, v in values.items() if len(v) <= max_bins}
+
+    many = [n for n in names if n not in cuts]
+    if many:
+        quantiles = dict(zip(many, cast.approxQuantile(many, [q / max_bins for q in range(1, max_bins)], error)))
+        common = {n: max(sorted(set(q)), key=q.count) for n, q in quantiles.items()}
+        above = cast.agg(*[F.min(F.when(F.col(n) > common[n], F.col(n))).alias(n) for n in many]).first()
+        for n in many:
+            cuts[n] = sorted({*quantiles[n], *([above[n]] if above[n] is not None else [])})
+    return [cuts[n] for n in names]
 
 
 class BoostedTreesTrainer:
@@ -381,7 +401,7 @@ class BoostedTreesTrainer:
         if known is not None:
             return json.loads(known)
         p = self.params
-        cuts = quantile_cuts(table.where(F.col(label_col).isNotNull()), features, p.max_bins, p.sketch_error)
+        cuts = feature_cuts(table.where(F.col(label_col).isNotNull()), features, p.max_bins, p.sketch_error)
         path = f"{folder.rstrip('/')}/binned-{uuid.uuid4().hex[:12]}"
         self._write_binned(table, features, label_col, id_col, labels, cuts, path)
         write_text_once(spark, f"{folder}/bins.json", json.dumps(

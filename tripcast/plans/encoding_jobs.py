@@ -86,11 +86,35 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def label_encode(spark: SparkSession, folder: str) -> DataFrame:
-    """Training destinations to indices 0..K-1 in binary text order."""
+def label_encode(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """Training destinations to indices 0..K-1 in binary text order; the dictionary is stored for scoring runs."""
     train, test = read_users(spark, folder)
     labels = label_dictionary(fx.kept_users(train, test), LABEL)
-    return spark.createDataFrame(list(zip(labels, range(len(labels)))), "label string, label_index int")
+    path = store_path or run_folder(spark, "labels")
+    spark.createDataFrame(list(zip(labels, range(len(labels)))), "label string, label_index int").coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def compare_feature_order(stored: list[str], present: list[str]) -> list[tuple[str, str, int | None]]:
+    """Mismatches as (feature, missing or extra, stored position); the order of ``present`` is free."""
+    missing = [(name, "missing", i) for i, name in enumerate(stored) if name not in set(present)]
+    return missing + [(name, "extra", None) for name in present if name not in set(stored)]
+
+
+def feature_table_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """What a table of unlabelled users would lack, or have too much, for a model fitted on labelled ones.
+
+    Each group's encoding is fitted on its own, as if the new table had been encoded
+    anew; the features compared are its (column, level) indicators.
+    """
+    prepared = _prepared(spark, folder)
+
+    def names(users: DataFrame) -> list[str]:
+        counts = fx.fit_encoding(users).pooled_counts(spark).collect()
+        return sorted((f"{r.column_name}_{r.level}" for r in counts), key=str.encode)
+
+    found = compare_feature_order(names(prepared.where(F.col(LABEL).isNotNull())), names(prepared.where(F.col(LABEL).isNull())))
+    return spark.createDataFrame(found, "feature string, status string, position int")
 
 
 def user_profile_features(spark: SparkSession, folder: str) -> DataFrame:

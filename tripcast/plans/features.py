@@ -32,6 +32,9 @@ from tripcast.operators.users import ID, LABEL, recency_filter, stack_users, wit
 
 BOOKING_DATE = "date_first_booking"
 
+# Raise it when the same settings would give other feature values.
+FEATURES_VERSION = 1
+
 # Categorical columns pooled and one-hot encoded, in encoding order.
 CATEGORICAL_COLUMNS = [
     "gender",
@@ -258,3 +261,10 @@ def write_feature_tables(
     encoding.save(spark, f"{out_dir}/encoding")
     return {"all": f"{out_dir}/all", "train": f"{out_dir}/train", "test": f"{out_dir}/test",
             "encoding": f"{out_dir}/encoding", "features": names}
+
+
+def preset_settings() -> str:
+    """All that feature tables depend on besides their inputs: feature lists, constants and code version."""
+    constants = {k: v for k, v in vars(vocab).items() if k.isupper()}
+    lists = [CATEGORICAL_COLUMNS, PROFILE_COLUMNS, CALENDAR_COLUMNS, NUMERIC_PROFILE_FEATURES]
+    return repr((FEATURES_VERSION, lists, sorted((k, repr(sorted(v) if isinstance(v, (set, frozenset)) else v)) for k, v in constants.items())))

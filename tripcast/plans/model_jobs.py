@@ -22,6 +22,7 @@ from tripcast.operators.boosting import (
     BoostedTreesModel,
     BoostedTreesTrainer,
     BoostParams,
+    TRAINER_VERSION,
     assemble,
     fingerprint,
     training_curve,
@@ -66,11 +67,11 @@ def feature_table(spark: SparkSession, folder: str, out_dir: str | None = None)
     """The feature tables of ``folder``: (every kept user, encoding, feature order).
 
     Without ``out_dir`` the tables are built once per snapshot of the input
-    files (their paths, sizes and modification times) under the shared
-    checkpoint folder, and later model jobs over the same inputs reuse them.
+    files (their paths, sizes and modification times) and preset settings under
+    the shared checkpoint folder, and later model jobs over the same reuse them.
     """
     if out_dir is None:
-        key = snapshot_key(spark, [table_path(folder, t) for t in INPUT_TABLES])
+        key = snapshot_key(spark, [table_path(folder, t) for t in INPUT_TABLES], fx.preset_settings())
         marker = f"{durable_folder(spark, 'features')}/{key}.json"
         known = read_text(spark, marker)
         if known is not None:
@@ -102,7 +103,7 @@ def train(
     labelled = table.where(F.col(LABEL).isNotNull())
     labels = label_dictionary(labelled, LABEL)
     if state_dir is None:
-        fp = fingerprint(labelled, [ID, LABEL] + names, params.key())
+        fp = fingerprint(labelled, [ID, LABEL] + names, f"{params.key()} {TRAINER_VERSION}")
         state_dir = durable_folder(spark, f"models/{version}-{fp}")
     model = BoostedTreesTrainer(params, state_dir).fit(labelled, names, LABEL, ID, labels, bins=bins)
     return TrainedDestinationModel(model, encoding, table, state_dir)

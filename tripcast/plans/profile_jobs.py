@@ -22,7 +22,7 @@ from tripcast.plans.features import (
     stacked_users,
 )
 from tripcast.session import run_folder
-from tripcast.sources.tables import read_users
+from tripcast.sources.tables import USER_TABLES, read_table, read_users
 
 
 def union_labelled(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,9 +38,8 @@ def drop_rename_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_feature_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature columns of parsed stacked users sorted into kinds, from the schema alone."""
-    train, test = read_users(spark, folder)
-    stacked = stack_users(train, test)
+    """Feature columns of parsed stacked users sorted into kinds, from the stored schema alone."""
+    stacked = stack_users(*(read_table(spark, folder, name) for name in USER_TABLES))
     parsed = stacked.withColumns(
         {
             "date_account_created": cal.parse_ymd("date_account_created"),
@@ -152,13 +151,14 @@ def quarantine_bad_users(spark: SparkSession, folder: str, quarantine_path: str
     """Rows whose account date or first-activity stamp cannot be read.
 
     Rejected rows (one per failed check) are written to ``quarantine_path``
-    (default: a fresh folder under the checkpoint folder); accepted rows
-    are what the feature jobs go on to use.
+    (default: a fresh folder under the checkpoint folder), and accepted rows,
+    unchanged, to the folder of that name with ``-accepted`` behind it.
     """
     train, test = read_users(spark, folder)
     stacked = stack_users(train, test, LABEL, "source")
-    _, rejected = validate_users(stacked)
+    accepted, rejected = validate_users(stacked)
     path = quarantine_path or run_folder(spark, "quarantine-users")
+    accepted.write.mode("errorifexists").parquet(f"{path}-accepted")
     rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

@@ -93,29 +93,29 @@ def write_ranked_csv(ranked: DataFrame, path: str, partitions: int | None = None
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each CSV file's lines with (file, line number, text); line 0 is the header.
+def read_back_ranked_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Parse written ranked CSV back into (file, line_no, id, country).
 
-    A file is read whole by one task; files are partition outputs, so
-    their size is bounded by the partitioning that wrote them.
+    ``line_no`` rises with the rows of a file. Quoted line breaks are part of a value,
+    so a file is parsed by one task, row by row; it is never held as a whole.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file"), F.col("value")
-    )
-    return files.select(
-        "file", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("line_no", "line")
+    rows = (
+        spark.read.schema("id string, country string")
+        .option("header", True)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
     )
-
-
-def read_back_ranked_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Parse written ranked CSV back into (file, line_no, id, country); headers dropped."""
-    lines = read_csv_lines(spark, path).where(F.col("line_no") > 0)
-    parsed = F.from_csv(F.col("line"), "id string, country string", {"quote": '"', "escape": '"'})
-    return lines.select("file", "line_no", parsed.alias("r")).select("file", "line_no", "r.id", "r.country")
+    return rows.select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("line_no"), "id", "country")
 
 
 def import_raw_csv(

@@ -26,6 +26,23 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def has_files(spark: SparkSession, folder: str, name_glob: str) -> bool:
+    """Whether ``folder`` holds a file whose name fits ``name_glob``."""
+    fs, _, jvm = _fs(spark, folder)
+    return bool(fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, name_glob)))
+
+
+def folder_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names of all that lies in ``folder``."""
+    fs, hpath, _ = _fs(spark, folder)
+    return {status.getPath().getName() for status in fs.listStatus(hpath)}
+
+
 def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
     """Version number -> folder of its first complete attempt under ``root``."""
     fs, hpath, jvm = _fs(spark, root)
@@ -109,13 +126,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def snapshot_key(spark: SparkSession, paths: list[str]) -> str:
-    """A short key naming the current state of the files under ``paths``.
+def snapshot_key(spark: SparkSession, paths: list[str], settings: str = "") -> str:
+    """A short key naming the current state of the files under ``paths`` and the ``settings`` of a job.
 
     Built from every file's path, length and modification time, so any
     rewrite of an input gives a new key without reading the data.
     """
-    parts = []
+    parts = [settings]
     for path in paths:
         fs, hpath, jvm = _fs(spark, path)
         if not fs.exists(hpath):

@@ -58,9 +58,19 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read table ``name`` stored as Parquet in ``folder``, with ``schema`` when given."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    """Read table ``name`` stored as Parquet in ``folder``, with ``schema`` when given.
+
+    Every declared column must be stored: Spark would fill a missing one with nulls,
+    and jobs would go on with wrong features.
+    """
+    path = table_path(folder, name)
+    stored = spark.read.parquet(path)
+    if schema is None:
+        return stored
+    missing = [f.name for f in schema if f.name not in stored.columns]
+    if missing:
+        raise ValueError(f"table {name} in {folder} lacks columns: {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_users(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
