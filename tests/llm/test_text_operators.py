@@ -83,11 +83,10 @@ def test_best_segmentations_equal_all_segmentations():
         if not word:
             yield 0.0
         for n in range(1, len(word) + 1):
-            ids, score = lattice.prefixes.get(word[:n], (None, 0))
-            if ids:
-                yield from (score + rest for rest in every(word[n:]))
+            if hit := lattice.prefixes.get(word[:n]):
+                yield from (hit[1] + rest for rest in every(word[n:]))
 
-    for text in ("hello world", "a cat  sat", "queue"):
+    for text in ("hello world.", "a cat  sat", "queue, mm"):
         assert [s for s, _ in lattice.segmentations(text, 4)] == sorted(every(" " + text), reverse=True)[:4]
 
 

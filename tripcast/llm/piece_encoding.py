@@ -27,7 +27,10 @@ from tripcast.llm.text_hashing import chunks
 
 SPACE = "▁"
 BEST = 3
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
+
+# Marks at a word's end that are searched apart from it where the model's pieces allow.
+MARKS = frozenset(".,;:!?)%$&*#\n")
 
 _WORD = re.compile(" *[^ ]+| +")
 
@@ -56,10 +59,9 @@ class PieceLattice(dict):
                 pieces[piece.replace(SPACE, " ")] = ((i,), reader.get_score(i))
         self.longest = max(map(len, pieces), default=1)
         self.spelled = min((score for _, score in pieces.values()), default=0.0) - 10
-        # Single characters that are no piece are always spelled, so only longer beginnings count here.
-        self.prefixes: dict[str, tuple[tuple[int, ...] | None, float]] = {
-            piece[:n]: (None, 0.0) for piece in pieces for n in range(2, len(piece))
-        }
+        # Beginnings of pieces that are no piece themselves have an empty entry; single characters are spelled.
+        self.prefixes: dict[str, tuple] = {piece[:n]: () for piece in pieces for n in range(2, len(piece))}
+        self.inside = {piece[n : n + 2] for piece in pieces for n in range(len(piece) - 1)}
         self.prefixes |= {piece[:1]: self._spell(piece[0]) for piece in pieces} | pieces
 
     def _spell(self, character: str) -> tuple[tuple[int, ...], float]:
@@ -72,9 +74,8 @@ class PieceLattice(dict):
         for end in range(1, len(word) + 1):
             found = []
             for start in range(max(0, end - self.longest), end):
-                ids, score = self.prefixes.get(word[start:end], (None, 0.0))
-                if ids is not None:
-                    found.append((start, score, ids))
+                if hit := self.prefixes.get(word[start:end]):
+                    found.append((start, hit[1], hit[0]))
             if not found or found[-1][0] != end - 1:
                 ids, score = self._spell(word[end - 1])
                 found.append((end - 1, score, ids))
@@ -82,37 +83,38 @@ class PieceLattice(dict):
         return steps
 
     def __missing__(self, word: str) -> tuple[float, bytes, float]:
+        if word[-1] in MARKS and len(word) > 1 and word[-2:] not in self.inside:
+            # No piece holds the last two characters, so the mark's lattice stands apart.
+            scores, parts, lost = zip(self[word[:-1]], self[word[-1]], strict=True)
+            return self._remember(word, (sum(scores), b"".join(parts), min(lost)))
         size, get = len(word), self.prefixes.get
         first, second = [-np.inf] * (size + 1), [-np.inf] * (size + 1)
         back: list[tuple[int, tuple[int, ...]]] = [(0, ())] * (size + 1)
         first[0] = 0.0
         for start in range(size):
-            one, two = first[start], second[start]
-            for end in range(start + 1, size + 1):
-                hit = get(word[start:end])
-                if hit is None:
-                    if end > start + 1:
-                        break
-                    hit = self._spell(word[start])
-                ids, score = hit
-                if ids is None:
-                    continue
-                total = one + score
-                if total > first[end]:
-                    second[end] = first[end] if first[end] > second[end] else second[end]
-                    first[end] = total
-                    back[end] = (start, ids)
-                elif total > second[end]:
-                    second[end] = total
-                if two + score > second[end]:
-                    second[end] = two + score
+            one, two, end = first[start], second[start], start + 1
+            hit = get(word[start]) or self._spell(word[start])
+            while hit is not None:
+                if hit:
+                    ids, score = hit
+                    total = one + score
+                    if total > first[end]:
+                        second[end], first[end], back[end] = first[end], total, (start, ids)
+                    elif total > second[end]:
+                        second[end] = total
+                    if two + score > second[end]:
+                        second[end] = two + score
+                end += 1
+                hit = get(word[start:end]) if end <= size else None
         ids, at = [], size
         while at:
             at, piece = back[at]
             ids += reversed(piece)
         ids.reverse()
-        entry = (first[size], struct.pack(f"<{len(ids)}i", *ids), first[size] - second[size])
-        if size <= 100:
+        return self._remember(word, (first[size], struct.pack(f"<{len(ids)}i", *ids), first[size] - second[size]))
+
+    def _remember(self, word: str, entry: tuple[float, bytes, float]) -> tuple[float, bytes, float]:
+        if len(word) <= 100:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
             self[word] = entry
