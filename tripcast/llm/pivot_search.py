@@ -83,7 +83,8 @@ def approximate_top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Da
     size = common_size(vectors)
     usable = F.expr(f"size(embedding) = {size} and forall(embedding, x -> x is not null and abs(x) < double('Infinity'))")
     sample = vectors.where(usable & F.expr("exists(embedding, x -> x <> 0)")).orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS)
-    pivots = np.array([r.embedding for r in sample.select("embedding").collect()], float).reshape(-1, size)
+    rows = sample.select("embedding").collect()
+    pivots = np.array([r.embedding for r in rows], float).reshape(len(rows), size)
     return search(vectors, queries, k, pivot_searcher(pivots), prepare=_without_zeros)
 
 

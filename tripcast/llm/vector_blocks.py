@@ -37,7 +37,7 @@ def dense(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
     batch = batch.filter(whole)
     ids = batch.column("vec_id").to_numpy()
     matrix = batch.column("embedding").flatten().cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(len(ids), size)
-    finite = np.isfinite(matrix).all(axis=1)
+    finite = np.isfinite(matrix).all(axis=1) & (size > 0)
     return ids[finite], matrix[finite]
 
 
