@@ -22,7 +22,7 @@ FEATURE_BITS = 20
 # The model is fitted on at most this many labelled documents, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 12_000
 PASSES = 4
-LEARNING_RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 6.0, 0.0
+LEARNING_RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 12.0, 0.0
 TOXIC_FROM = 0.3
 
 
