@@ -1,7 +1,9 @@
 import math
 
+import numpy as np
 import pandas as pd
 
+from tripcast.operators.correlation import pairwise_correlations
 from tripcast.plans.report_jobs import drift_of_table
 
 
@@ -24,3 +26,28 @@ def test_drift_report_matches_pandas(spark):
             mean = part[f].mean()
             assert math.isclose(got[f][f"{split}_non_null_share"], share)
             assert math.isclose(got[f][f"{split}_mean"], mean)
+
+
+def test_correlations_match_pandas_over_shared_rows(spark):
+    # Made-up columns: gaps, a copy, a constant, an empty one, and one value far beyond the others.
+    rng = np.random.default_rng(5)
+    pdf = pd.DataFrame({"a": rng.normal(size=400), "B": rng.integers(0, 4, 400).astype(float)})
+    pdf["copy"] = pdf["a"]
+    pdf["mixed"] = pdf["a"] + pdf["B"]
+    pdf["constant"], pdf["empty"] = 0.1, np.nan
+    pdf["huge"] = pdf["a"] * 3 + 50
+    pdf.loc[7, "huge"] = 1e10
+    pdf.loc[7, "B"] = np.nan
+    pdf.loc[rng.random(400) < 0.3, "mixed"] = np.nan
+    rows = [tuple(None if np.isnan(v) else float(v) for v in r) for r in pdf.to_numpy()]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in pdf.columns)).repartition(5)
+    got = pairwise_correlations(df, list(pdf.columns)).collect()
+    assert len(got) == 7 * 6 // 2
+    for r in got:
+        assert r["feature_a"] < r["feature_b"]
+        both = pdf[[r["feature_a"], r["feature_b"]]].dropna()
+        assert r["users"] == len(both)
+        if len(both) == 0 or (both.nunique() == 1).any():
+            assert r["correlation"] is None
+        else:
+            assert math.isclose(r["correlation"], np.corrcoef(both.to_numpy().T)[0, 1], abs_tol=1e-6)

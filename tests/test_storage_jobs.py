@@ -10,6 +10,7 @@ def test_label_merge_is_idempotent(spark, data_root, tmp_path):
     first = sorted(map(tuple, storage_jobs.upsert_revealed_labels(spark, folder, table_root=root).collect()), key=repr)
     second = sorted(map(tuple, storage_jobs.upsert_revealed_labels(spark, folder, table_root=root).collect()), key=repr)
     assert first == second
+    assert len(os.listdir(root)) == 1  # nothing new, so no second copy of the table
     holdout = {r["id"]: r["country_destination"] for r in spark.read.parquet(f"{folder}/holdout_labels.parquet").collect()}
     test_ids = {r["id"] for r in spark.read.parquet(f"{folder}/test_users.parquet").collect()}
     merged = {r[0]: (r[1], r[2]) for r in first}

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions import vocab
-from tripcast.session import checkpoint_dir
+from tripcast.session import run_folder
 
 
 @dataclass(frozen=True)
@@ -178,7 +178,8 @@ def exact_median(
     task, however many rows the key has:
 
     1. Rows are pre-aggregated to (key, value, count); repeats collapse
-       map-side.
+       map-side. This table is stored, and all later steps read it, so ``df``
+       is read once however many rounds follow.
     2. Keys with at most ``max_distinct`` distinct values take the weighted
        exact percentile, whose state is one entry per distinct value.
     3. Heavier keys look for the two middle ranks by splitting their current
@@ -187,7 +188,6 @@ def exact_median(
        the rank. The range's distinct count falls every round; once it is
        at most ``max_distinct`` the rank is read off a sorted array.
     """
-    checkpoint_dir(df.sparkSession)
     raw = F.col(value).cast("double")
     v = F.when(F.isnan(raw), F.lit(None).cast("double")).otherwise(raw)
     # Null (and NaN) values stay as one group per key, so a key whose values
@@ -197,6 +197,9 @@ def exact_median(
         .groupBy(key, v.alias("_v"))
         .agg((F.count(F.lit(1)) if weight is None else F.sum(F.col(weight)).cast("long")).alias("_c"))
     )
+    path = run_folder(df.sparkSession, "value-counts")
+    vals.write.mode("errorifexists").parquet(path)
+    vals = df.sparkSession.read.parquet(path)
     present = F.col("_v").isNotNull()
     stats = (
         vals.groupBy(key)

@@ -432,6 +432,22 @@ ORACLE_SQL: dict[str, str] = {
         FROM per p LEFT JOIN top t ON t.signup_app IS NOT DISTINCT FROM p.signup_app
             AND t.first_device_type IS NOT DISTINCT FROM p.first_device_type AND t.r = 1
         GROUP BY p.signup_app, p.first_device_type""",
+    "action_outcome_report": f"""WITH {KEPT},
+        lab AS (
+            SELECT id, MAX(CAST(country_destination = 'NDF' AS INTEGER)) AS ndf
+            FROM kept WHERE country_destination IS NOT NULL GROUP BY id),
+        ev AS (SELECT s.*, l.ndf FROM sessions s JOIN lab l ON s.user_id = l.id),
+        long AS (
+            SELECT 'action' AS column_name, action AS value, user_id, ndf FROM ev
+            UNION ALL SELECT 'action_type', action_type, user_id, ndf FROM ev
+            UNION ALL SELECT 'action_detail', action_detail, user_id, ndf FROM ev
+            UNION ALL SELECT 'device_type', device_type, user_id, ndf FROM ev),
+        overall AS (SELECT AVG(ndf) AS share FROM (SELECT DISTINCT user_id, ndf FROM ev)),
+        per AS (
+            SELECT column_name, value, COUNT(*) AS events, COUNT(DISTINCT user_id) AS users,
+                COUNT(DISTINCT CASE WHEN ndf = 1 THEN user_id END) AS ndf_users
+            FROM long GROUP BY column_name, value)
+        SELECT per.*, ndf_users / users AS ndf_share, ndf_users / users / NULLIF(share, 0) AS lift FROM per, overall""",
     "upsert_revealed_labels": f"""WITH {STACKED},
         truth AS (SELECT DISTINCT ON (id) id, country_destination FROM holdout_labels)
         SELECT s.id,

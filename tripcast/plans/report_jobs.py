@@ -8,6 +8,10 @@
   share of non-null values and the mean, for labelled (training) and
   unlabelled (scoring) users side by side. Features that shift between the
   two periods show up as large differences.
+* ``action_outcome_report``: per value in the click log, how often its users
+  end without a booking, against all users with clicks.
+* ``feature_correlations``: correlation of every pair of numeric profile,
+  calendar and activity features, to find those that repeat each other.
 """
 
 from __future__ import annotations
@@ -15,12 +19,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripcast.operators.activity import ACTIVITY_COLUMNS
+from tripcast.operators.correlation import pairwise_correlations
 from tripcast.operators.users import ID, LABEL
-from tripcast.plans.features import kept_users
-from tripcast.sources.tables import read_users
+from tripcast.plans.features import NUMERIC_PROFILE_FEATURES, kept_users
+from tripcast.session import run_folder
+from tripcast.sources.tables import read_sessions, read_users
 
 NO_BOOKING = "NDF"
 PAIR = ["signup_app", "first_device_type"]
+LOG_COLUMNS = ["action", "action_type", "action_detail", "device_type"]
+# Profile features taken over from the user table as they are; the repaired age stands for both.
+RAW_PROFILE_FEATURES = ["age", "signup_flow"]
 
 
 def signup_pair_booking_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +71,45 @@ def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
     table, _, names = feature_table(spark, folder)
     return drift_of_table(table.drop(ID), names)
+
+
+def action_outcome_report(spark: SparkSession, folder: str) -> DataFrame:
+    """(column_name, value, events, users, ndf_users, ndf_share, lift) per value of each click-log column.
+
+    Rows are counted per user and value first, so a hot user or a common value
+    reaches the later steps as few rows, and the log is read once. A value without
+    a column name stands for any click at all: its share is what ``lift`` divides by.
+    """
+    train, test = read_users(spark, folder)
+    labelled = kept_users(train, test).where(F.col(LABEL).isNotNull())
+    outcomes = labelled.groupBy(F.col(ID).alias("user_id")).agg(F.max((F.col(LABEL) == NO_BOOKING).cast("int")).alias("ndf"))
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in LOG_COLUMNS]
+    any_click = F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("value"))
+    per_user = (
+        read_sessions(spark, folder)
+        .where(F.col("user_id").isNotNull())
+        .select("user_id", F.explode(F.array(*cells, any_click)).alias("cell"))
+        .groupBy("user_id", "cell.column_name", "cell.value")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    per_value = (
+        per_user.join(outcomes, "user_id")
+        .groupBy("column_name", "value")
+        .agg(F.sum("events").alias("events"), F.count(F.lit(1)).alias("users"), F.sum("ndf").alias("ndf_users"))
+        .withColumn("ndf_share", F.col("ndf_users") / F.col("users"))
+    )
+    path = run_folder(spark, "action-outcomes")
+    per_value.write.mode("errorifexists").parquet(path)
+    stored = spark.read.parquet(path)
+    overall = stored.where(F.col("column_name").isNull()).select("ndf_share").first()
+    usual = F.lit(overall[0] if overall and overall[0] else None).cast("double")
+    return stored.where(F.col("column_name").isNotNull()).withColumn("lift", F.col("ndf_share") / usual)
+
+
+def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """(feature_a, feature_b, users, correlation) over kept users, from the written feature table."""
+    from tripcast.plans.model_jobs import feature_table
+
+    table, _, _ = feature_table(spark, folder)
+    profile = [c for c in NUMERIC_PROFILE_FEATURES if c not in RAW_PROFILE_FEATURES]
+    return pairwise_correlations(table, profile + ACTIVITY_COLUMNS)

@@ -36,41 +36,40 @@ def ranked_csv_export(spark: SparkSession, folder: str, out_root: str | None = N
     return lines.select("id", F.row_number().over(w).cast("int").alias("pos"), "country")
 
 
-def merge_revealed_labels(users: DataFrame, revealed: DataFrame) -> DataFrame:
-    """Give unlabelled users their revealed label; ids not among users are ignored.
+def merge_revealed_labels(users: DataFrame, revealed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give unlabelled users their revealed label: (all users, rows that changed).
 
-    ``users`` has (id, source, country_destination, label_source, ...);
-    only rows from the unlabelled table take a revealed label.
+    ``users`` has (id, source, country_destination, label_source, ...); only rows
+    from the unlabelled table take a revealed label. Ids not among users are
+    ignored. Of several labels revealed for one id, the first in text order counts.
     """
-    truth = revealed.select(F.col(ID).alias("_rid"), F.col(LABEL).alias("_truth")).dropDuplicates(["_rid"])
+    truth = revealed.groupBy(F.col(ID).alias("_rid")).agg(F.min(LABEL).alias("_truth"))
     joined = users.join(truth, (users[ID] == truth["_rid"]) & (users["source"] == F.lit("test_users")), "left")
     hit = F.col("_rid").isNotNull()
-    return joined.select(
-        *[
-            F.when(hit, F.col("_truth")).otherwise(F.col(LABEL)).alias(LABEL) if c == LABEL
-            else F.when(hit, F.lit("holdout")).otherwise(F.col("label_source")).alias("label_source") if c == "label_source"
-            else F.col(c)
-            for c in users.columns
-        ]
-    )
+    new = {LABEL: F.col("_truth"), "label_source": F.lit("holdout")}
+    result = [F.when(hit, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in users.columns]
+    same = F.col(LABEL).eqNullSafe(new[LABEL]) & F.col("label_source").eqNullSafe(new["label_source"])
+    return joined.select(*result), joined.where(hit & ~same).select(*result)
 
 
 def upsert_revealed_labels(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
     """Merge true destinations of formerly unlabelled users into the stored user table.
 
-    The stored table is versioned; each merge writes the next version from
-    the latest one, so re-running it yields the same rows.
+    The stored table is versioned. A merge writes the next version from the latest
+    one; when no label is new, nothing is written. Pass the same ``table_root`` to
+    keep one table up to date; by default each call starts a new one.
     """
     root = table_root or run_folder(spark, "users")
+    revealed = read_holdout(spark, folder)
     current = read_latest(spark, root)
     if current is None:
         train, test = read_users(spark, folder)
         stacked = stack_users(train, test, LABEL, "source").withColumn(
             "label_source", F.when(F.col("source") == "train_users", F.lit("train")).otherwise(F.lit(None).cast("string"))
         )
-        write_version(stacked, root, 1)
-        current = read_latest(spark, root)
-    merged = merge_revealed_labels(current, read_holdout(spark, folder))
-    write_version(merged, root, versions(spark, root)[-1] + 1)
+        write_version(merge_revealed_labels(stacked, revealed)[0], root, 1)
+    else:
+        merged, changed = merge_revealed_labels(current, revealed)
+        if not changed.isEmpty():
+            write_version(merged, root, versions(spark, root)[-1] + 1)
     return read_latest(spark, root).select(ID, LABEL, "label_source")
-
