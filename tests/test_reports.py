@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 
 from tripcast.operators.correlation import pairwise_correlations
-from tripcast.plans.report_jobs import drift_of_table
+from tripcast.plans.report_jobs import drift_of_table, feature_correlations
 
 
 def test_drift_report_matches_pandas(spark):
@@ -51,3 +51,13 @@ def test_correlations_match_pandas_over_shared_rows(spark):
             assert r["correlation"] is None
         else:
             assert math.isclose(r["correlation"], np.corrcoef(both.to_numpy().T)[0, 1], abs_tol=1e-6)
+
+
+def test_every_pair_of_stored_features_has_a_correlation(spark, sf001):
+    rows = {(r["feature_a"], r["feature_b"]): r for r in feature_correlations(spark, sf001).collect()}
+    features = {name for pair in rows for name in pair}
+    assert len(rows) == len(features) * (len(features) - 1) // 2
+    # The two day differences are each other's negative.
+    assert math.isclose(rows["d_c_f", "d_f_c"]["correlation"], -1)
+    assert not {"age", "signup_flow"} & features
+    assert all(r["correlation"] is None or -1 <= r["correlation"] <= 1 for r in rows.values())
