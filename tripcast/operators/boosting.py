@@ -6,12 +6,14 @@ Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System" (KDD 2016):
 1. Each feature is cut once at approximate quantiles (one sketch pass over
    all features) and the training table is binned and written, so every
    later pass reads small integer bins.
-2. Each round starts from the margins of all earlier trees, recomputed from
-   the binned table (one narrow map, cached for the round, so lineage never
-   grows). Per class: p = softmax(margin), g = p - y, h = 2p(1 - p).
+2. Each round starts from the cached margins of the round before, to which
+   only the newest trees are added. Every ``MARGIN_ROUNDS`` rounds they are
+   computed anew from the binned table, which bounds the lineage. Per class: p = softmax(margin), g = p - y, h = 2p(1 - p).
 3. All K class trees of a round grow together, one level per Spark job:
    every partition sums g and h into histograms per (class, node, feature,
-   bin) with numpy (``mapInArrow``); the histograms are reduced per
+   bin) with numpy (``mapInArrow``). Only values outside a feature's most
+   common bin are added up; that bin is what remains of the node's total,
+   so sparse features cost little. The histograms are reduced per
    (class, node) on executors (``applyInPandas``), which also choose the
    best split, so only one small row per (class, node) reaches the driver.
 4. A split's gain is G_L^2/(H_L+lambda) + G_R^2/(H_R+lambda) -
@@ -19,7 +21,8 @@ Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System" (KDD 2016):
    hessian sum of at least ``min_child_weight``. Leaves are worth
    -eta * G / (H + lambda).
 5. Rows are subsampled per (row, round, class) by hashing the row key, so
-   the draw does not depend on partitioning.
+   the draw does not depend on partitioning. Each tree may also be limited
+   to a random share of the features.
 6. The trees are saved after every round; a stopped run resumes from the
    last completed round.
 """
@@ -46,6 +49,8 @@ MISSING_BIN = -1
 FEATURE_BLOCK = 64
 # Fewest training rows worth one histogram task.
 MIN_ROWS_PER_TASK = 1_000
+# Rounds whose margins build on one another before they are computed anew.
+MARGIN_ROUNDS = 10
 _HESS_FLOOR = 1e-16
 _SPLIT_EPS = 1e-6
 
@@ -174,6 +179,15 @@ def sample_mask(row_hash: np.ndarray, round_: int, cls: int, seed: int, rate: fl
     return (u >> np.uint64(11)).astype(np.float64) / float(1 << 53) < rate
 
 
+def column_mask(width: int, round_: int, cls: int, seed: int, share: float) -> np.ndarray:
+    """Features that the tree of a (round, class) may split on: a random ``share`` of them, at least one."""
+    allowed = np.ones(width, dtype=bool)
+    if share < 1.0:
+        order = np.random.default_rng([seed, round_, cls]).permutation(width)
+        allowed[order[max(1, round(share * width)):]] = False
+    return allowed
+
+
 def _list_matrix(col: pa.Array, width: int, dtype) -> np.ndarray:
     if isinstance(col, pa.ChunkedArray):
         col = col.combine_chunks()
@@ -294,7 +308,7 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataF
 
 
 # Part of the name of stored training state; raise it when the same rows would give other trees.
-TRAINER_VERSION = 2
+TRAINER_VERSION = 3
 
 
 def feature_cuts(df: DataFrame, features: list[str], max_bins: int, error: float) -> list[list[float]]:
@@ -328,8 +342,8 @@ class BoostedTreesTrainer:
         """``partitions`` sets how many tasks build histograms; each task sends one
         partial histogram per level, so on a cluster about one per executor is
         right. By default it follows the session's parallelism."""
-        if params.colsample_bytree != 1.0:
-            raise ValueError("column subsampling is not supported; use colsample_bytree=1")
+        if not 0.0 < params.colsample_bytree <= 1.0:
+            raise ValueError("colsample_bytree must be above 0 and at most 1")
         self.params = params
         self.state_dir = state_dir.rstrip("/")
         self.partitions = partitions
@@ -386,12 +400,22 @@ class BoostedTreesTrainer:
         for r in range(self.completed_rounds(spark)):
             trees.append([Tree.from_dict(d) for d in self._read_json(spark, f"round_{r + 1:04d}")])
         binned = spark.read.parquet(spec["binned"])
-        for r in range(len(trees), p.num_rounds):
-            round_trees = self._grow_round(binned, trees, r, k, width, n_bins, cuts)
-            trees.append(round_trees)
-            self._write_json(spark, f"round_{r + 1:04d}", [t.to_dict() for t in round_trees])
-            if on_round is not None:
-                on_round(r + 1)
+        state = None
+        try:
+            for r in range(len(trees), p.num_rounds):
+                before = state
+                anew = before is None or r % MARGIN_ROUNDS == 0
+                state = self._with_margins(binned if anew else before, trees if anew else trees[-1:], k, width).persist()
+                round_trees = self._grow_round(state, r, k, width, n_bins, cuts)
+                if before is not None:
+                    before.unpersist()
+                trees.append(round_trees)
+                self._write_json(spark, f"round_{r + 1:04d}", [t.to_dict() for t in round_trees])
+                if on_round is not None:
+                    on_round(r + 1)
+        finally:
+            if state is not None:
+                state.unpersist()
         return BoostedTreesModel(labels, features, p, trees, cuts)
 
     def prepare_bins(self, table, features, label_col, id_col, labels, folder: str) -> dict:
@@ -403,7 +427,7 @@ class BoostedTreesTrainer:
         p = self.params
         cuts = feature_cuts(table.where(F.col(label_col).isNotNull()), features, p.max_bins, p.sketch_error)
         path = f"{folder.rstrip('/')}/binned-{uuid.uuid4().hex[:12]}"
-        self._write_binned(table, features, label_col, id_col, labels, cuts, path)
+        self.write_binned(table, features, label_col, id_col, labels, cuts, path)
         write_text_once(spark, f"{folder}/bins.json", json.dumps(
             {"features": features, "labels": labels, "cuts": cuts, "binned": path}))
         return json.loads(read_text(spark, f"{folder}/bins.json"))
@@ -412,7 +436,8 @@ class BoostedTreesTrainer:
         """Folder of the binned training rows of this state."""
         return self._read_json(spark, "spec")["binned"]
 
-    def _write_binned(self, table, features, label_col, id_col, labels, cuts, path) -> None:
+    def write_binned(self, table, features, label_col, id_col, labels, cuts, path) -> None:
+        """Write the labelled rows of ``table`` with every feature cut into bins at ``cuts``."""
         width = len(features)
         index = {lab: i for i, lab in enumerate(labels)}
         src = assemble(table.where(F.col(label_col).isNotNull()), features, "_x").select(
@@ -449,67 +474,72 @@ class BoostedTreesTrainer:
         parts = self.partitions or max(1, min(spark.sparkContext.defaultParallelism, -(-rows // MIN_ROWS_PER_TASK)))
         src.repartition(parts).mapInArrow(to_bins, out_schema).write.mode("errorifexists").parquet(path)
 
-    def _grow_round(self, binned, trees, r, k, width, n_bins, cuts) -> list[Tree]:
-        p = self.params
-        prior = [[t.arrays() for t in rt] for rt in trees]
-        margin_schema = T.StructType(
-            binned.schema.fields + [T.StructField("margin", T.ArrayType(T.DoubleType(), False))]
-        )
+    def _with_margins(self, rows: DataFrame, trees: list[list[Tree]], k: int, width: int) -> DataFrame:
+        """Binned rows with the margins of ``trees``, on top of margins that they may already have."""
+        added = [[t.arrays() for t in rt] for rt in trees]
+        names = ["row_hash", "y", "bins", "margin"]
+        schema = T.StructType([rows.schema[n] for n in names[:3]] + [T.StructField("margin", T.ArrayType(T.DoubleType(), False))])
 
         def add_margins(batches):
             for batch in batches:
                 if batch.num_rows == 0:
                     continue
-                bins = _list_matrix(batch.column(2), width, np.int16)
-                m = _margins(prior, bins, k)
+                m = _margins(added, _list_matrix(batch.column(2), width, np.int16), k)
+                if batch.num_columns == 4:
+                    m += _list_matrix(batch.column(3), k, np.float64)
                 col = pa.FixedSizeListArray.from_arrays(pa.array(m.ravel()), k).cast(pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays(list(batch.columns) + [col], names=["row_hash", "y", "bins", "margin"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], col], names=names)
 
-        state = binned.mapInArrow(add_margins, margin_schema).persist()
-        try:
-            round_trees = [Tree() for _ in range(k)]
-            # (class, node) -> (G, H) for nodes awaiting a split decision.
-            active = {(c, 0): None for c in range(k)}
-            for depth in range(p.max_depth):
-                if not active:
-                    break
-                results = self._level(state, round_trees, active, r, k, width, n_bins)
-                next_active = {}
-                for (c, node), stats in active.items():
-                    t = round_trees[c]
-                    res = results.get((c, node))
-                    if res is None:
-                        g, h = stats if stats else (0.0, 0.0)
-                        t.value[node] = -p.eta * g / (h + p.reg_lambda)
-                        continue
-                    t.cover[node] = res["H"]
-                    if not res["found"]:
-                        t.value[node] = -p.eta * res["G"] / (res["H"] + p.reg_lambda)
-                        continue
-                    f, b = res["feature"], res["bin"]
-                    t.feature[node] = f
-                    t.split_bin[node] = b
-                    t.threshold[node] = float(cuts[f][b])
-                    t.missing_left[node] = bool(res["missing_left"])
-                    t.gain[node] = res["gain"]
-                    left, right = t.add_children()
-                    t.left[node], t.right[node] = left, right
-                    for child, g, h in ((left, res["GL"], res["HL"]), (right, res["GR"], res["HR"])):
-                        t.cover[child] = h
-                        if depth + 1 >= p.max_depth:
-                            t.value[child] = -p.eta * g / (h + p.reg_lambda)
-                        else:
-                            next_active[(c, child)] = (g, h)
-                active = next_active
-            for (c, node), (g, h) in active.items():
-                round_trees[c].value[node] = -p.eta * g / (h + p.reg_lambda)
-            return round_trees
-        finally:
-            state.unpersist()
+        return rows.mapInArrow(add_margins, schema)
+
+    def _grow_round(self, state, r, k, width, n_bins, cuts) -> list[Tree]:
+        p = self.params
+        round_trees = [Tree() for _ in range(k)]
+        # (class, node) -> (G, H) for nodes awaiting a split decision.
+        active = {(c, 0): None for c in range(k)}
+        for depth in range(p.max_depth):
+            if not active:
+                break
+            results = self._level(state, round_trees, active, r, k, width, n_bins)
+            next_active = {}
+            for (c, node), stats in active.items():
+                t = round_trees[c]
+                res = results.get((c, node))
+                if res is None:
+                    g, h = stats if stats else (0.0, 0.0)
+                    t.value[node] = -p.eta * g / (h + p.reg_lambda)
+                    continue
+                t.cover[node] = res["H"]
+                if not res["found"]:
+                    t.value[node] = -p.eta * res["G"] / (res["H"] + p.reg_lambda)
+                    continue
+                f, b = res["feature"], res["bin"]
+                t.feature[node] = f
+                t.split_bin[node] = b
+                t.threshold[node] = float(cuts[f][b])
+                t.missing_left[node] = bool(res["missing_left"])
+                t.gain[node] = res["gain"]
+                left, right = t.add_children()
+                t.left[node], t.right[node] = left, right
+                for child, g, h in ((left, res["GL"], res["HL"]), (right, res["GR"], res["HR"])):
+                    t.cover[child] = h
+                    if depth + 1 >= p.max_depth:
+                        t.value[child] = -p.eta * g / (h + p.reg_lambda)
+                    else:
+                        next_active[(c, child)] = (g, h)
+            active = next_active
+        for (c, node), (g, h) in active.items():
+            round_trees[c].value[node] = -p.eta * g / (h + p.reg_lambda)
+        return round_trees
 
     def _level(self, state, round_trees, active, r, k, width, n_bins) -> dict:
         p = self.params
         nb = max(n_bins) + 1  # last slot holds missing values
+        # Histograms hold only the slots that a feature has; ``cells`` gives their places.
+        slots = np.arange(nb) < np.array(n_bins)[:, None]
+        slots[:, -1] = True
+        cells = np.cumsum(slots).reshape(width, nb) - 1
+        starts, size = cells[:, 0], int(slots.sum())
         partial = [t.arrays() for t in round_trees]
         positions = {}
         for c in range(k):
@@ -532,11 +562,13 @@ class BoostedTreesTrainer:
         )
         seed, rate, nodes_by_class = p.seed, p.subsample, positions
         blocks = [(f0, min(f0 + FEATURE_BLOCK, width)) for f0 in range(0, width, FEATURE_BLOCK)]
+        edges = [int(starts[f0]) for f0, _ in blocks] + [size]
+        columns = [column_mask(width, r, c, seed, p.colsample_bytree) for c in range(k)]
 
         def histograms(batches):
-            acc = {c: (np.zeros(len(nodes_by_class[c]) * width * nb), np.zeros(len(nodes_by_class[c]) * width * nb))
-                   for c in range(k) if nodes_by_class[c]}
-            feat_offsets = np.arange(width, dtype=np.int64) * nb
+            acc = {c: np.zeros((2, len(nodes) * size)) for c, nodes in nodes_by_class.items() if nodes}
+            totals = {c: np.zeros((2, len(nodes_by_class[c]))) for c in acc}
+            common = None
             for batch in batches:
                 if batch.num_rows == 0:
                     continue
@@ -549,30 +581,36 @@ class BoostedTreesTrainer:
                 onehot[np.arange(len(y)), y] = 1.0
                 grad = prob - onehot
                 hess = np.maximum(2.0 * prob * (1.0 - prob), _HESS_FLOOR)
-                bidx = np.where(bins == MISSING_BIN, nb - 1, bins).astype(np.int64)
-                for c, (gacc, hacc) in acc.items():
+                cell = cells[np.arange(width), np.where(bins == MISSING_BIN, nb - 1, bins)]
+                if common is None:
+                    counts = np.bincount(cell.ravel(), minlength=size)
+                    common = np.array([a + np.argmax(counts[a:b]) for a, b in zip(starts, [*starts[1:], size])])
+                at_row, at_feature = np.nonzero(cell != common)
+                at_cell = cell[at_row, at_feature]
+                for c, sums in acc.items():
                     pos = pos_maps[c][_leaf_by_bins(partial[c], bins)]
                     keep = (pos >= 0) & sample_mask(row_hash, r, c, seed, rate)
-                    if not keep.any():
-                        continue
-                    rows = np.nonzero(keep)[0]
-                    key = (pos[rows, None] * (width * nb) + feat_offsets[None, :] + bidx[rows]).ravel()
-                    gacc += np.bincount(key, weights=np.repeat(grad[rows, c], width), minlength=gacc.size)
-                    hacc += np.bincount(key, weights=np.repeat(hess[rows, c], width), minlength=hacc.size)
+                    taken = keep[at_row]
+                    rows = at_row[taken]
+                    key = pos[rows] * size + at_cell[taken]
+                    for i, values in enumerate((grad[:, c], hess[:, c])):
+                        sums[i] += np.bincount(key, weights=values[rows], minlength=sums.shape[1])
+                        totals[c][i] += np.bincount(pos[keep], weights=values[keep], minlength=totals[c].shape[1])
             out_cls, out_node, out_block, g_parts, h_parts, offsets = [], [], [], [], [], [0]
-            size = width * nb
-            for c, (gacc, hacc) in acc.items():
+            for c, sums in acc.items():
                 for i, n in enumerate(nodes_by_class[c]):
-                    hs = hacc[i * size:(i + 1) * size]
-                    if not hs.any():
+                    if not totals[c][1, i]:
                         continue
-                    for b, (f0, f1) in enumerate(blocks):
+                    own = sums[:, i * size:(i + 1) * size]
+                    own[:, common] = totals[c][:, i:i + 1] - np.add.reduceat(own, starts, axis=1)
+                    np.maximum(own[1], 0.0, out=own[1])  # rounding
+                    for b, (e0, e1) in enumerate(zip(edges[:-1], edges[1:])):
                         out_cls.append(c)
                         out_node.append(n)
                         out_block.append(b)
-                        g_parts.append(gacc[i * size + f0 * nb:i * size + f1 * nb])
-                        h_parts.append(hs[f0 * nb:f1 * nb])
-                        offsets.append(offsets[-1] + (f1 - f0) * nb)
+                        g_parts.append(own[0, e0:e1])
+                        h_parts.append(own[1, e0:e1])
+                        offsets.append(offsets[-1] + e1 - e0)
             if out_cls:
                 offs = pa.array(offsets, pa.int32())
                 yield pa.RecordBatch.from_arrays(
@@ -591,10 +629,10 @@ class BoostedTreesTrainer:
         for j, n in enumerate(n_bins):
             valid_bins[j, : max(n - 1, 0)] = True
 
-        def score_block(cls, node, block, g, h):
+        def score_block(cls, node, block, sums_g, sums_h):
             f0, f1 = blocks[block]
-            bw = f1 - f0
-            g, h = g.reshape(bw, nb), h.reshape(bw, nb)
+            g, h = np.zeros((2, f1 - f0, nb))
+            g[slots[f0:f1]], h[slots[f0:f1]] = sums_g, sums_h
             G, H = float(g[0].sum()), float(h[0].sum())
             out = [cls, node, False, -1, -1, False, 0.0, G, H, 0.0, 0.0, 0.0, 0.0]
             cg, ch = np.cumsum(g[:, :-1], axis=1), np.cumsum(h[:, :-1], axis=1)
@@ -606,7 +644,7 @@ class BoostedTreesTrainer:
                 HL = ch + (mh if left_missing else 0.0)
                 GR, HR = G - GL, H - HL
                 gn = GL * GL / (HL + lam) + GR * GR / (HR + lam) - parent
-                ok = valid_bins[f0:f1] & (HL >= mcw) & (HR >= mcw)
+                ok = valid_bins[f0:f1] & columns[cls][f0:f1, None] & (HL >= mcw) & (HR >= mcw)
                 gains.append(np.where(ok, gn, -np.inf))
                 stats.append((GL, HL, GR, HR))
             allg = np.stack(gains, axis=-1)  # (feature, bin, missing side)
@@ -669,8 +707,8 @@ class BoostedTreesTrainer:
         return best
 
 
-def training_curve(model: BoostedTreesModel, binned: DataFrame) -> DataFrame:
-    """Mean multiclass log loss and error on the binned training rows after each round."""
+def round_errors(model: BoostedTreesModel, binned: DataFrame) -> DataFrame:
+    """Log loss and wrong rows on binned rows after each round: partial sums (round, loss, errors, rows)."""
     arrays = [[t.arrays() for t in rt] for rt in model.trees]
     k, width, rounds = model.num_classes, len(model.features), len(model.trees)
     schema = "round int, loss double, errors double, rows double"
@@ -697,10 +735,13 @@ def training_curve(model: BoostedTreesModel, binned: DataFrame) -> DataFrame:
             names=["round", "loss", "errors", "rows"],
         )
 
-    return (
-        binned.mapInArrow(per_round, schema)
-        .groupBy("round")
-        .agg((F.sum("loss") / F.sum("rows")).alias("train_mlogloss"), (F.sum("errors") / F.sum("rows")).alias("train_merror"))
+    return binned.mapInArrow(per_round, schema)
+
+
+def training_curve(model: BoostedTreesModel, binned: DataFrame) -> DataFrame:
+    """Mean multiclass log loss and error on the binned training rows after each round."""
+    return round_errors(model, binned).groupBy("round").agg(
+        (F.sum("loss") / F.sum("rows")).alias("train_mlogloss"), (F.sum("errors") / F.sum("rows")).alias("train_merror")
     )
 
 

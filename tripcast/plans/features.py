@@ -231,6 +231,17 @@ def feature_table(
     )
 
 
+def encoded_features(users: DataFrame, encoding: EncodingModel) -> DataFrame:
+    """The rows of ``feature_table`` from prepared users that already carry their activity features."""
+    return users.select(
+        ID,
+        LABEL,
+        *[F.col(c).cast("double").alias(c) for c in NUMERIC_PROFILE_FEATURES],
+        *act.ACTIVITY_COLUMNS,
+        *encoding.indicator_columns(CATEGORICAL_COLUMNS),
+    )
+
+
 def feature_names(encoding: EncodingModel) -> list[str]:
     return NUMERIC_PROFILE_FEATURES + act.ACTIVITY_COLUMNS + encoding.indicator_names(CATEGORICAL_COLUMNS)
 

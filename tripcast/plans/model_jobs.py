@@ -98,10 +98,11 @@ def train(
     version: str = vocab.MODEL_VERSION,
     state_dir: str | None = None,
     bins: dict | None = None,
+    labels: list[str] | None = None,
 ) -> TrainedDestinationModel:
-    """Fit (or resume) the destination model on the labelled rows of ``table``."""
+    """Fit (or resume) the destination model on the labelled rows of ``table``; ``labels`` default to theirs."""
     labelled = table.where(F.col(LABEL).isNotNull())
-    labels = label_dictionary(labelled, LABEL)
+    labels = labels or label_dictionary(labelled, LABEL)
     if state_dir is None:
         fp = fingerprint(labelled, [ID, LABEL] + names, f"{params.key()} {TRAINER_VERSION}")
         state_dir = durable_folder(spark, f"models/{version}-{fp}")
