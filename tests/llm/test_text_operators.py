@@ -17,7 +17,7 @@ from tripcast.llm.packing import WordIds, pack, pack_documents, read_vocabulary
 from tripcast.llm.piece_encoding import PieceLattice, decode_texts, encode_texts, read_model
 from tripcast.llm.text_hashing import hash_word
 from tripcast.llm.toxicity import fit_toxicity, score_toxicity
-from tripcast.llm.url_filter import judge_addresses
+from tripcast.llm.url_filter import judge_addresses, judge_texts
 from tripcast.llm.warc_derivatives import build_record, derive_records, split_headers
 
 ODD_TEXTS = [
@@ -149,6 +149,23 @@ def test_templates_spread_a_verdict(spark):
     assert {r.template: r.v for r in verdicts} == {"/ads/*": ["block"], "/news/*": ["allow"]}
 
 
+def test_templates_judge_addresses_that_no_rule_fits(spark):
+    harmful = {"win": True, "bets": True, "news": False, "help": False}
+    rows = [(i, f"http://a.example/{part}/{i}", bad) for i, (part, bad) in enumerate(list(harmful.items()) * 60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, harmful boolean")
+    found = judge_addresses(pages, [("allow", "b.example/")]).select("template", "verdict").distinct().collect()
+    assert sorted(map(tuple, found)) == [("/bets|win/*", "block"), ("/help|news/*", "allow")]
+
+
+def test_page_texts_are_labels(spark):
+    # Made-up documents: "vile" stands for toxic wording.
+    docs = spark.createDataFrame([(i, "you vile thing" if i % 2 else "what a nice day") for i in range(400)], "doc_id long, text string")
+    pages = spark.createDataFrame([(1, "u", "<p>you vile thing"), (2, "u", "<p>what a nice day"), (3, "u", None)], "page_id long, url string, html string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    assert {r.page_id: r.harmful for r in judge_texts(pages, docs, labels).collect()} == {1: True, 2: False, 3: None}
+    assert {r.harmful for r in judge_texts(pages, docs, labels.limit(0)).collect()} == {None}
+
+
 def test_warc_derivatives(spark):
     page = "<html lang=de><title>A &amp; B</title><p>Grüße<script>no</script><p>two <a href='/x'>link</a></html>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n" + page.encode("latin-1")
