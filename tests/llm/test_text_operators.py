@@ -122,6 +122,15 @@ def test_languages_and_toxicity_on_held_out_rows(spark, sf001):
     assert np.mean(clean >= 0.3) < 0.05
 
 
+def test_rare_languages_are_learned(spark):
+    common = [(i, f"the weather of day {i} was good and we went to the beach with all of them", "en") for i in range(1500)]
+    rare = [(2000 + i, "сегодня хорошая погода и мы пошли на пляж вместе со всеми друзьями", "ru") for i in range(3)]
+    model = fit_languages(spark.createDataFrame(common + rare, "doc_id long, text string, lang string"))
+    texts = [("хорошая погода на пляж", None, None), ("good weather and the beach", None, None)]
+    found = identify_languages(spark.createDataFrame(texts, "text string, declared string, host string"), model)
+    assert {r.text: r.language for r in found.collect()} == {texts[0][0]: "ru", texts[1][0]: "en"}
+
+
 def test_models_without_rows(spark, odd):
     nothing = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     assert {r.toxicity for r in score_toxicity(odd, fit_toxicity(nothing, nothing)).collect()} == {0.5}

@@ -23,8 +23,8 @@ from tripcast.llm.url_filter import address_parts
 from tripcast.operators.joins import join_lookup
 
 GRAM_BITS = 16
-# Texts are learned from at most this many labelled documents, chosen by a hash of their id.
-TRAINING_DOCUMENTS = 4_000
+# Each language is learned from about this many labelled documents at most, chosen by a hash of their id.
+LANGUAGE_DOCUMENTS = 1_000
 # Trigrams overlap, so three count as one piece of evidence, and no text as more than this many.
 MOST_EVIDENCE = 100.0
 # Chance that a declared language or a country suffix is right.
@@ -82,7 +82,6 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
-    documents: dict[str, int] = {}
     for batch in batches:
         names = batch.column("lang").to_pylist()
         for at, texts in chunks(batch.column("text")):
@@ -90,18 +89,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name, a, b in zip(names[at:], bounds[:-1], bounds[1:], strict=False):
                 counts.setdefault(name, np.zeros(2**GRAM_BITS))
                 counts[name] += np.bincount(places[a:b], minlength=2**GRAM_BITS)
-                documents[name] = documents.get(name, 0) + 1
-    common = sorted(name for name in counts if documents[name] >= 0.01 * sum(documents.values()))
-    yield pa.RecordBatch.from_arrays([pa.array(common, pa.string()), pa.array([counts[n].tobytes() for n in common], pa.binary())], ["lang", "counts"])
+    for name, found in counts.items():
+        yield pa.RecordBatch.from_arrays([pa.array([name], pa.string()), pa.array([found.tobytes()], pa.binary())], ["lang", "counts"])
 
 
 def fit_languages(docs: DataFrame) -> TextModel:
-    """Learn from ``docs`` (doc_id, text, lang); languages under a hundredth of the sample are left out."""
-    chosen = (
-        docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    )
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "lang")
+    """Learn every language of ``docs`` (doc_id, text, lang), however rare it is among them."""
+    labelled = docs.where("lang is not null and doc_id is not null").select("doc_id", "text", "lang")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
+    # A hash below the wanted share picks the sample without sorting or gathering a language's documents.
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) * F.col("documents") < F.lit(2**31) * F.lit(LANGUAGE_DOCUMENTS)
+    rows = labelled.join(F.broadcast(sizes), "lang").where(chosen).select("text", "lang")
     found = rows.repartition(1).mapInArrow(_count, "lang string, counts binary").orderBy("lang").collect()
     counts = np.array([np.frombuffer(r.counts) for r in found]).reshape(len(found), 2**GRAM_BITS)
     likelihoods = np.log((counts + 0.1) / (counts.sum(axis=1, keepdims=True) + 0.1 * 2**GRAM_BITS))
