@@ -38,8 +38,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares at least 0.8 of its five-word shingles."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group that shares at least 0.8 of its five-word shingles.
+
+    It is the one with the smallest doc_id. Rows are told apart by a key of their own, as
+    doc_ids may be null or stored twice.
+    """
+    rows = saved(_wrap(docs).withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    ids = rows.select("row", F.col("document.doc_id").alias("doc_id")).join(groups, "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row")).alias("first")
+    kept = ids.groupBy("component_id").agg(first).select("first.row")
+    return _unwrap(rows.join(kept, "row", "left_semi"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
