@@ -1,6 +1,7 @@
 """Both vector searches against brute force, on made-up vectors."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tripcast.llm.exact_search import exact_top_k
 from tripcast.llm.pivot_search import approximate_top_k
@@ -41,6 +42,15 @@ def test_pivot_search_recall(spark):
     assert all(abs(r.score - matrix[r.query_id] @ matrix[r.vec_id]) < 1e-9 for r in found)
 
 
+def test_repeated_rows_give_different_neighbours(spark):
+    vectors, _ = made_up(spark, 400)
+    twice = vectors.union(vectors)
+    for search in (exact_top_k, approximate_top_k):
+        once = search(vectors, vectors.where("vec_id % 100 = 0")).groupBy("query_id").count().collect()
+        found = search(twice, twice.where("vec_id % 100 = 0")).groupBy("query_id").agg(F.countDistinct("vec_id"), F.max("rank")).collect()
+        assert sorted((r.query_id, r["count"], r["count"]) for r in once) == sorted(map(tuple, found))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_top_k(empty, empty).count() == 0

@@ -42,7 +42,7 @@ def dense(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Best:
-    """The ``k`` best matches so far of each query: highest score first, then smallest id."""
+    """The ``k`` best matches so far of each query, with different ids: highest score first, then smallest id."""
 
     def __init__(self, queries: np.ndarray, k: int) -> None:
         self.queries, self.k = queries, k
@@ -58,14 +58,18 @@ class Best:
         if len(fit):
             scores = np.concatenate([self.scores[q], scores[fit]])
             ids = np.concatenate([self.ids[q], ids[fit]])
-            order = np.lexsort((ids, -scores))[: self.k]
+            order = np.lexsort((ids, -scores))
+            # An id that was stored more than once counts with its best score.
+            order = order[np.sort(np.unique(ids[order], return_index=True)[1])[: self.k]]
             self.scores[q], self.ids[q] = scores[order], ids[order]
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int, searcher: Searcher, prepare: Callable[[np.ndarray], np.ndarray] = lambda x: x) -> DataFrame:
-    """Return (query_id, rank, vec_id, score): the ``k`` best rows of ``vectors`` for each query.
+    """Return (query_id, rank, vec_id, score): the ``k`` best matches in ``vectors`` for each query.
 
     Both tables have ``vec_id`` and ``embedding``. A query's own id never matches it.
+    The matches of a query_id are ``k`` different vec_ids. If either table has rows with
+    the same vec_id, they count as one, and each match has the best score among them.
     Null vectors, those with null or non-finite components, and those with another
     number of components than most take no part. ``prepare`` maps a matrix of vectors to
     the values that are compared; rows that become null vectors (NaN) take no part either.
@@ -99,7 +103,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, searcher: Searcher, p
     for ids, matrix in _blocks(queries, ready):
         vectors.mapInArrow(scan(ids, matrix), schema).write.mode("append").parquet(path)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = spark.read.schema(schema).parquet(path).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    matches = spark.read.schema(schema).parquet(path).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    ranked = matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
