@@ -18,7 +18,7 @@ from tripcast.llm.piece_encoding import PieceLattice, decode_texts, encode_texts
 from tripcast.llm.text_hashing import hash_word
 from tripcast.llm.toxicity import fit_toxicity, score_toxicity
 from tripcast.llm.url_filter import judge_addresses, judge_texts
-from tripcast.llm.warc_derivatives import build_record, derive_records, split_headers
+from tripcast.llm.warc_derivatives import build_record, derive, derive_records, split_headers
 
 ODD_TEXTS = [
     None, "", " ", "  two  spaces ", "plain words, here.", "Don't I'LL they've 's", "ÉCOLE Straße Ωmega ΣΑΣ İstanbul é", "a\tb\r\nc d e",
@@ -187,3 +187,10 @@ def test_warc_derivatives(spark):
     assert block.decode().strip() == "Grüße\ntwo link"
     assert headers["warc-refers-to"] == "<urn:uuid:made-up>" and int(headers["content-length"]) == len(block) - 4
     assert b"source-payload-digest: sha1:ABC\r\n" in bytes(made["metadata"].record) and b"outlink: /x" in bytes(made["metadata"].record)
+
+
+def test_repeated_headers_are_preserved():
+    # Made-up cookies.
+    http = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nVia: x\r\nSet-Cookie: b=2\r\n\r\n<p>text"
+    metadata, _ = derive(build_record({"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:made-up>"}, http))
+    assert b"source-set-cookie: a=1\r\nsource-via: x\r\nsource-set-cookie: b=2\r\n" in metadata["record"]

@@ -25,12 +25,18 @@ _ARROW_ROWS = 200
 COLUMNS = "record_type string, record_id string, refers_to string, target_uri string, content_type string, block_digest string, record binary"
 
 
-def split_headers(data: bytes) -> tuple[str, dict[str, str], bytes]:
-    """First line, headers by lower-case name, and what follows the empty line."""
+def split_fields(data: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """First line, all headers in order as (lower-case name, value), and what follows the empty line."""
     head, _, body = data.partition(b"\r\n\r\n")
     first, *lines = re.sub(rb"\r\n[ \t]+", b" ", head).decode("utf-8", "replace").split("\r\n")
     pairs = (line.partition(":") for line in lines)
-    return first, {name.strip().lower(): value.strip() for name, _, value in pairs}, body
+    return first, [(name.strip().lower(), value.strip()) for name, _, value in pairs], body
+
+
+def split_headers(data: bytes) -> tuple[str, dict[str, str], bytes]:
+    """Like ``split_fields``, with headers by name; of repeated ones, the last."""
+    first, fields, body = split_fields(data)
+    return first, dict(fields), body
 
 
 def _unchunked(body: bytes) -> bytes:
@@ -80,15 +86,15 @@ def derive(record: bytes | None) -> list[dict]:
     if source.get("warc-type", "").lower() != "response":
         return []
     length = source.get("content-length", "")
-    status, http, body = split_headers(rest[: int(length)] if length.isdigit() else rest)
-    markup = payload_text(http, body)
+    status, http, body = split_fields(rest[: int(length)] if length.isdigit() else rest)
+    markup = payload_text(dict(http), body)
     origin = source["warc-record-id"]
     names = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{origin} {kind}')}>" for kind in ("metadata", "conversion")}
     fields = [
         ("title", page_title(markup)),
         ("language", declared_language(markup) or ""),
         ("source-status", status),
-        *((f"source-{name}", value) for name, value in http.items()),
+        *((f"source-{name}", value) for name, value in http),
         ("source-block-digest", source.get("warc-block-digest", "")),
         ("source-payload-digest", source.get("warc-payload-digest", "")),
         *(("outlink", re.sub(r"\s+", " ", link)) for link in page_links(markup)),
