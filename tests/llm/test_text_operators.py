@@ -70,6 +70,7 @@ def test_word_ids_survive_a_full_memory(monkeypatch):
 def test_pieces_round_trip(spark, odd):
     model = read_model()
     encoded = encode_texts(odd, model)
+    assert encoded.where("restored").count() == encoded.count()
     for r in decode_texts(encoded, model).collect():
         assert r.text == (ODD_TEXTS[r.doc_id] or "")
     ranks = encoded.groupBy("doc_id").agg(F.count("*").alias("n"), F.countDistinct("ids").alias("different")).collect()

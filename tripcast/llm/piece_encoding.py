@@ -184,8 +184,9 @@ def lattice(model: bytes) -> PieceLattice:
 
 
 def encode_texts(docs: DataFrame, model: bytes, best: int = BEST) -> DataFrame:
-    """Return doc_id, rank (from 1), score and ids: the ``best`` segmentations of each text.
+    """Return doc_id, rank (from 1), score, ids and restored: the ``best`` segmentations of each text.
 
+    ``restored`` tells whether the text's best segmentation decodes to exactly that text.
     ``docs`` has doc_id and text. A null text counts as empty, and an empty one has a single
     segmentation without ids; so may very short texts have fewer than ``best``.
     """
@@ -194,7 +195,9 @@ def encode_texts(docs: DataFrame, model: bytes, best: int = BEST) -> DataFrame:
         pieces = lattice(model)
         for batch in batches:
             for at, texts in chunks(batch.column("text")):
-                found = [pieces.segmentations(text, best) for text in texts.to_pylist()]
+                plain = texts.to_pylist()
+                found = [pieces.segmentations(text, best) for text in plain]
+                restored = [pieces.decode(np.frombuffer(f[0][1], "<i4").tolist()) == text for f, text in zip(found, plain, strict=True)]
                 counts = [len(f) for f in found]
                 flat = [segmentation for f in found for segmentation in f]
                 ids = np.frombuffer(b"".join(i for _, i in flat), "<i4")
@@ -206,11 +209,12 @@ def encode_texts(docs: DataFrame, model: bytes, best: int = BEST) -> DataFrame:
                         pa.array([rank for n in counts for rank in range(1, n + 1)], pa.int32()),
                         pa.array([score for score, _ in flat], pa.float64()),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
+                        pa.array(np.repeat(np.array(restored, bool), counts)),
                     ],
-                    ["doc_id", "rank", "score", "ids"],
+                    ["doc_id", "rank", "score", "ids", "restored"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, rank int, score double, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, rank int, score double, ids array<int>, restored boolean")
 
 
 def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -233,5 +237,5 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """The three best segmentations of every stored document: doc_id, rank, score and ids."""
+    """The three best segmentations of every stored document, and whether the best one restores its text."""
     return encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), read_model())
