@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripcast.llm.languages import fit_languages, identify_languages
-from tripcast.llm.licences import PHRASES, compile_template, scan_licences
+from tripcast.llm.licences import PHRASES, TEXTS, compile_template, licence_texts, scan_licences
 from tripcast.llm.packing import WordIds, pack, pack_documents, read_vocabulary
 from tripcast.llm.piece_encoding import PieceLattice, decode_texts, encode_texts, read_model
 from tripcast.llm.text_hashing import hash_word
@@ -103,6 +103,17 @@ def test_licences(spark):
         assert (r.labels == "") == (r.score == 0) == (r.doc_id in (2, 3))
 
 
+def test_whole_licence_texts(spark):
+    plain = {name: re.sub(r"\{\d+\}", "the holders", text).replace("[", "").replace("]", "") for (name, _), (text, _) in zip(TEXTS, licence_texts(), strict=True)}
+    mit = plain["mit"]
+    changed = mit.replace("THE SOFTWARE IS PROVIDED", "The Software shall be used for Good, not Evil.\n\nTHE SOFTWARE IS PROVIDED")
+    texts = [*plain.values(), changed, mit[:300], plain["bsd"].replace("must retain", "may drop")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels.split(",") for r in scan_licences(docs).collect()}
+    assert all(label in found[i] for i, (_, label) in enumerate(TEXTS))
+    assert [found[i] for i in range(len(TEXTS), len(texts))] == [[""]] * 3
+
+
 def test_template_regions():
     automaton = compile_template("by [the good] {2} holder", "x")
     length = lambda text: automaton.match(np.array([hash_word(w) for w in text.split()], np.uint64))

@@ -2,8 +2,10 @@
 
 A template is plain wording with two kinds of markup: ``[words]`` may be missing, and
 ``{n}`` stands for up to n words of any kind, such as a holder's name. Everything else
-has to appear word for word. A template compiles to an automaton over word hashes; it
-runs only where a text has the first word of some template.
+has to appear word for word; case and punctuation do not count. Whole licence texts are
+templates, so a text with changed or added conditions is not taken for the licence.
+Short notices that name a licence are templates of their own. A template compiles to an
+automaton over word hashes; it runs only where a text has the first word of some template.
 """
 
 from __future__ import annotations
@@ -11,13 +13,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm.text_hashing import ALPHANUMERIC, chunks, hash_word, hash_words
+from tripcast.llm.text_hashing import ALPHANUMERIC, chunks, hash_words
 
 # Short references to a licence: wording and label.
 PHRASES = (
@@ -25,16 +28,18 @@ PHRASES = (
     ("apache license version 2", "apache-2"),
     ("cc by nc", "cc-by-nc"),
 )
-# Opening or characteristic wording of licences and their notices.
-TEMPLATES = (
-    ("permission is hereby granted free of charge to any person obtaining a copy of {12} to deal in the software without restriction", "mit"),
+# Whole texts in the folder licence_texts, from the first sentence after title and copyright, and their labels.
+TEXTS = (
+    ("mit", "mit"), ("bsd", "bsd"), ("bsd-3", "bsd-3"), ("apache-2.0", "apache-2"), ("mpl-2.0", "mpl-2"),
+    ("gpl-2", "gpl-2"), ("gpl-3", "gpl-3"), ("lgpl-2.1", "lgpl"), ("lgpl-3", "lgpl"),
+)
+# Short notices that refer to a licence by its name.
+NOTICES = (
     ("licensed under the apache license [version] 2 [0] [the license] you may not use this file except in compliance with the license", "apache-2"),
     ("apache software license [version] 2", "apache-2"),
     ("gnu general public license [as published by the free software foundation] [either] [version] [v] 3", "gpl-3"),
     ("gnu general public license [as published by the free software foundation] [either] [version] [v] 2", "gpl-2"),
     ("gnu lesser general public license", "lgpl"),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
-    ("neither the name of {12} nor the names of its contributors may be used to endorse or promote products", "bsd-3"),
     ("mozilla public license [version] [v] 2", "mpl-2"),
     ("creative commons attribution [non] [commercial] [noncommercial] [{2}] [license]", "cc-by"),
     ("creative commons attribution [non commercial] [noncommercial] share alike", "cc-by-sa"),
@@ -45,30 +50,37 @@ TEMPLATES = (
 )
 
 
+def licence_texts() -> tuple[tuple[str, str], ...]:
+    """Templates of whole licence texts, with their labels."""
+    folder = files("tripcast.llm") / "licence_texts"
+    return tuple(((folder / f"{name}.txt").read_text("utf-8"), label) for name, label in TEXTS)
+
+
 @dataclass
 class Automaton:
-    """States 0 to ``end``. ``words`` and ``anything`` are steps over one word, ``free`` over none."""
+    """States 0 to ``end``. A state in ``words`` or ``anything`` steps to the next over one word; ``free`` steps take none."""
 
     label: str
-    words: list[tuple[int, int, int]] = field(default_factory=list)
-    anything: list[tuple[int, int]] = field(default_factory=list)
-    free: list[tuple[int, int]] = field(default_factory=list)
+    words: dict[int, int] = field(default_factory=dict)
+    anything: set[int] = field(default_factory=set)
+    free: dict[int, list[int]] = field(default_factory=dict)
     end: int = 0
 
     def reach(self, states: set[int]) -> set[int]:
-        """``states`` with all that free steps lead to; these only lead to later states."""
-        states = set(states)
-        for source, target in sorted(self.free):
-            if source in states:
-                states.add(target)
-        return states
+        """``states`` with all that free steps lead to."""
+        found, waiting = set(states), list(states)
+        while waiting:
+            new = set(self.free.get(waiting.pop(), ())) - found
+            found |= new
+            waiting += new
+        return found
 
     def match(self, words: np.ndarray) -> int:
         """Length of the longest match from the first word on; 0 if there is none."""
         states, longest = self.reach({0}), 0
         for length, word in enumerate(words, 1):
             word = int(word)
-            states = {t for s, w, t in self.words if w == word and s in states} | {t for s, t in self.anything if s in states}
+            states = {s + 1 for s in states if self.words.get(s) == word or s in self.anything}
             if not states:
                 break
             states = self.reach(states)
@@ -80,18 +92,22 @@ class Automaton:
 def compile_template(template: str, label: str) -> Automaton:
     """Compile wording with ``[optional]`` and ``{n}`` regions. It must begin with a plain word."""
     made, opened = Automaton(label), []
-    for token in re.findall(r"\{\d+\}|[\[\]]|[^\s\[\]{}]+", template):
+    tokens = re.findall(r"\{\d+\}|[\[\]]|[0-9A-Za-z\x80-\U0010FFFF]+", template)
+    plain = " ".join(token for token in tokens if token[0] not in "[]{")
+    hashes = iter(hash_words(pa.array([plain], pa.large_string()), ALPHANUMERIC).hashes.tolist())
+    for token in tokens:
         if token == "[":
             opened.append(made.end)
         elif token == "]":
-            made.free.append((opened.pop(), made.end))
+            made.free.setdefault(opened.pop(), []).append(made.end)
         elif token[0] == "{":
             first = made.end
             made.end += int(token[1:-1])
-            made.anything += [(s, s + 1) for s in range(first, made.end)]
-            made.free += [(s, made.end) for s in range(first, made.end)]
+            for state in range(first, made.end):
+                made.anything.add(state)
+                made.free.setdefault(state, []).append(made.end)
         else:
-            made.words.append((made.end, hash_word(token), made.end + 1))
+            made.words[made.end] = next(hashes)
             made.end += 1
     return made
 
@@ -101,7 +117,7 @@ def _scan(phrases: tuple, templates: tuple):
         automata = [(compile_template(*t), i < len(phrases)) for i, t in enumerate((*phrases, *templates))]
         by_first: dict[int, list] = {}
         for automaton, base in automata:
-            by_first.setdefault(automaton.words[0][1], []).append((automaton, base))
+            by_first.setdefault(automaton.words[0], []).append((automaton, base))
         firsts = np.array(list(by_first), np.uint64)
         for batch in batches:
             for at, texts in chunks(batch.column("text")):
@@ -132,15 +148,16 @@ def _scan(phrases: tuple, templates: tuple):
     return run
 
 
-def scan_licences(docs: DataFrame, phrases: tuple = PHRASES, templates: tuple = TEMPLATES) -> DataFrame:
+def scan_licences(docs: DataFrame, phrases: tuple = PHRASES, templates: tuple | None = None) -> DataFrame:
     """Licence labels of each row of ``docs`` (doc_id, text), over the whole text.
 
     Words are runs of ASCII letters, digits and anything beyond ASCII; A-Z count as a-z.
     ``n_base`` counts all places of ``phrases``; ``first_word`` and ``last_word`` are the
     first and last of those places, null if there are none. ``labels`` adds those of
-    ``templates``. ``score`` is 0 without a match and nears 1 with the longest match:
+    ``templates``, by default whole licence texts and short notices. ``score`` is 0 without a match and nears 1 with the longest match:
     n words give 1 - 1 / (n + 1). A null text counts as empty.
     """
+    templates = (*licence_texts(), *NOTICES) if templates is None else templates
     schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scan(phrases, templates), schema)
 
