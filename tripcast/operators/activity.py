@@ -313,3 +313,51 @@ def activity_features(events: DataFrame, key: str = "user_id", max_distinct: int
     base = aggregate_activity(events, key)
     med = exact_median(events, key, "secs_elapsed", "secs_med", max_distinct=max_distinct)
     return base.join(med, key, "left").select(key, *ACTIVITY_COLUMNS)
+
+
+# Counts that merge --------------------------------------------------------
+
+# Distinct devices, the range and the median of seconds follow from these counts.
+VALUE_KEYS = ["device_type", "secs_elapsed"]
+# Columns of which one null makes some shares null.
+_NULL_COLUMNS = sorted({s.column for s in ALL_SHARES if s.propagate_nulls})
+MATCH_COUNTS = ["sessions_nb", *[s.name for s in ALL_SHARES], *[f"null_{c}" for c in _NULL_COLUMNS]]
+
+
+def match_counts(events: DataFrame, key: str = "user_id") -> DataFrame:
+    """Per key: all rows, the rows that match each share's rule, and null values.
+
+    Tables of different parts of a log add up to that of the whole (``add_counts``).
+    """
+    rules = [F.count_if(F.coalesce(s.match(), F.lit(False))).alias(s.name) for s in ALL_SHARES]
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in _NULL_COLUMNS]
+    return keyed(events, key).groupBy(key).agg(F.count(F.lit(1)).alias("sessions_nb"), *rules, *nulls)
+
+
+def value_counts(events: DataFrame, key: str = "user_id") -> DataFrame:
+    """Rows (``n``) per key, device type and seconds elapsed; these tables add up, too."""
+    return keyed(events, key).groupBy(key, *VALUE_KEYS).agg(F.count(F.lit(1)).alias("n"))
+
+
+def add_counts(one: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Add up two tables of counts with the same columns."""
+    counts = [c for c in one.columns if c not in keys]
+    return one.unionByName(other).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+
+
+def statistics_from_counts(values: DataFrame, key: str = "user_id", max_distinct: int = MEDIAN_MAX_DISTINCT) -> DataFrame:
+    """Distinct devices and the range and exact median of seconds per key, from ``value_counts``."""
+    base = values.groupBy(key).agg(distinct_with_null("device_type").alias("device_type_nb"), *min_max_range("secs_elapsed"))
+    return base.join(exact_median(values, key, "secs_elapsed", "secs_med", max_distinct, weight="n"), key, "left")
+
+
+def features_from_counts(matches: DataFrame, values: DataFrame, key: str = "user_id") -> DataFrame:
+    """The 58 activity features per key, as ``activity_features`` gives them for the whole log."""
+    total = F.col("sessions_nb")
+    shares = []
+    for spec in ALL_SHARES:
+        share = F.col(spec.name) / total
+        if spec.propagate_nulls:
+            share = F.when(F.col(f"null_{spec.column}") == 0, share)
+        shares.append(share.alias(spec.name))
+    return matches.select(key, total, *shares).join(statistics_from_counts(values, key), key).select(key, *ACTIVITY_COLUMNS)

@@ -208,6 +208,16 @@ def user_activity(sessions: DataFrame, users: DataFrame, max_distinct: int = act
     return users.join(feats, ID, "left")
 
 
+def profile_features(prepared: DataFrame, encoding: EncodingModel) -> DataFrame:
+    """id, label and every feature that does not come from the click log."""
+    return prepared.select(
+        ID,
+        LABEL,
+        *[F.col(c).cast("double").alias(c) for c in NUMERIC_PROFILE_FEATURES],
+        *encoding.indicator_columns(CATEGORICAL_COLUMNS),
+    )
+
+
 def feature_table(
     prepared: DataFrame,
     sessions: DataFrame,
@@ -220,13 +230,7 @@ def feature_table(
     features, then the one-hot indicators in encoding order; it is the same
     for labelled and unlabelled users.
     """
-    encoded = prepared.select(
-        ID,
-        LABEL,
-        *[F.col(c).cast("double").alias(c) for c in NUMERIC_PROFILE_FEATURES],
-        *encoding.indicator_columns(CATEGORICAL_COLUMNS),
-    )
-    return user_activity(sessions, encoded, max_distinct).select(
+    return user_activity(sessions, profile_features(prepared, encoding), max_distinct).select(
         ID, LABEL, *feature_names(encoding)
     )
 

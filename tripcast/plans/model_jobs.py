@@ -193,12 +193,17 @@ def model_save_load(spark: SparkSession, folder: str, out_root: str | None = Non
     The scoring session rebuilds features with the stored encoding levels
     (never refitting them) and refuses input missing a trained feature.
     """
+    model_dir = save_trained_model(spark, folder, out_root or run_folder(spark, "destination"))
+    return score_with_saved_model(spark.newSession(), folder, model_dir)
+
+
+def save_trained_model(spark: SparkSession, folder: str, out_root: str) -> str:
+    """Save the folder's destination model and its encoding under ``out_root``; return where."""
     trained = _trained(spark, folder)
-    out_root = out_root or run_folder(spark, "destination")
     model_dir = f"{out_root}/models/{vocab.MODEL_VERSION}_model"
     trained.model.save(spark, model_dir)
     trained.encoding.save(spark, f"{model_dir}/encoding")
-    return score_with_saved_model(spark.newSession(), folder, model_dir)
+    return model_dir
 
 
 def score_with_saved_model(spark: SparkSession, folder: str, model_dir: str) -> DataFrame:
