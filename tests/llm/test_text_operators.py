@@ -3,6 +3,7 @@
 import itertools
 import os
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tripcast.llm.html_text import declared_language, page_links, page_text, page_title
 from tripcast.llm.languages import fit_languages, identify_languages
 from tripcast.llm.licences import PHRASES, TEXTS, compile_template, licence_texts, scan_licences
 from tripcast.llm.packing import WordIds, pack, pack_documents, read_vocabulary
@@ -206,3 +208,32 @@ def test_repeated_headers_are_preserved():
     http = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nVia: x\r\nSet-Cookie: b=2\r\n\r\n<p>text"
     metadata, _ = derive(build_record({"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:made-up>"}, http))
     assert b"source-set-cookie: a=1\r\nsource-via: x\r\nsource-set-cookie: b=2\r\n" in metadata["record"]
+
+
+def test_long_runs_of_marks_round_trip():
+    lattice = PieceLattice(read_model())
+    for text in ("end" + "\n" * 100_000, "&%" * 50_000, "a.b,,c"):
+        found = lattice.segmentations(text, 3)
+        assert lattice.decode([ids for _, ids in found]) == [text] * len(found)
+
+
+def test_broken_markup_takes_time_in_proportion():
+    started = time.perf_counter()
+    for part in ("<a ", "<title>", "<html ", "<p", "<script", "<!--", "<a href=", "</title "):
+        page = part * (1_000_000 // len(part))
+        page_text(page), page_title(page), page_links(page), declared_language(page)
+    assert time.perf_counter() - started < 8
+    page = "<HTML class=x lang='de-AT'><title>a &lt; b</title><a class=y href=\"/1>2\">one</a><a>no</a><a href=/3>two <b"
+    assert (page_title(page), declared_language(page), page_text(page)) == ("a < b", "de-AT", '2">onenotwo <b')
+    assert page_links(page) == ["/1>2", "/3"]
+
+
+def test_any_payload_ends():
+    # Made-up responses.
+    def kinds(headers: bytes, body: bytes) -> list[str]:
+        http = b"HTTP/1.1 200 OK\r\n" + headers + b"\r\n\r\n" + body
+        return [r["record_type"] for r in derive(build_record({"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:made-up>"}, http))]
+
+    for size in (b"-6", b"0x5", b"+5", b"", b"5 ;x", b"ffffffffff"):
+        assert kinds(b"Transfer-Encoding: chunked", size + b"\r\n<p>ab\r\n0\r\n\r\n") == ["metadata", "conversion"]
+    assert kinds(b"Content-Type: image/png", b"\x89PNG") == kinds(b"Content-Encoding: br", b"\x0b") == ["metadata"]

@@ -28,7 +28,7 @@ SHARD_TOKENS = 512 * SEQUENCE_TOKENS
 # Document length at which attention costs as much as everything else.
 EVEN_COST_TOKENS = 12_288
 # Words whose ids a worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 # Byte-level vocabularies spell printable Latin-1 bytes as themselves and the others from U+0100 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]

@@ -44,19 +44,20 @@ class PieceLattice(dict):
     def __init__(self, model: bytes) -> None:
         reader = SentencePieceProcessor(model_proto=model)
         pieces: dict[str, tuple[tuple[int, ...], float]] = {}
-        self.texts: list[bytes] = []
+        texts: list[bytes] = []
         self.ranked: dict[tuple[str, int], list[tuple[float, bytes]]] = {}
         self.bytes_at = 0
         for i in range(reader.get_piece_size()):
             piece = reader.id_to_piece(i)
             if reader.is_byte(i):
                 self.bytes_at = self.bytes_at or i
-                self.texts.append(bytes([int(piece[3:5], 16)]))
+                texts.append(bytes([int(piece[3:5], 16)]))
             elif reader.is_control(i) or reader.is_unknown(i):
-                self.texts.append(b"")
+                texts.append(b"")
             else:
-                self.texts.append(piece.replace(SPACE, " ").encode())
+                texts.append(piece.replace(SPACE, " ").encode())
                 pieces[piece.replace(SPACE, " ")] = ((i,), reader.get_score(i))
+        self.spellings = pa.array(texts, pa.large_binary())
         self.longest = max(map(len, pieces), default=1)
         self.spelled = min((score for _, score in pieces.values()), default=0.0) - 10
         # Beginnings of pieces that are no piece themselves have an empty entry; single characters are spelled.
@@ -83,9 +84,11 @@ class PieceLattice(dict):
         return steps
 
     def __missing__(self, word: str) -> tuple[float, bytes, float]:
-        if word[-1] in MARKS and len(word) > 1 and word[-2:] not in self.inside:
-            # No piece holds the last two characters, so the mark's lattice stands apart.
-            scores, parts, lost = zip(self[word[:-1]], self[word[-1]], strict=True)
+        end = len(word)
+        while end > 1 and word[end - 1] in MARKS and word[end - 2 : end] not in self.inside:
+            end -= 1  # no piece holds the last two characters, so the mark's lattice stands apart
+        if end < len(word):
+            scores, parts, lost = zip(self[word[:end]], *map(self.__getitem__, word[end:]), strict=True)
             return self._remember(word, (sum(scores), b"".join(parts), min(lost)))
         size, get = len(word), self.prefixes.get
         first, second = [-np.inf] * (size + 1), [-np.inf] * (size + 1)
@@ -167,9 +170,13 @@ class PieceLattice(dict):
             made.append((score - less, b"".join(ids)))
         return made
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a segmentation: exactly the one that was encoded."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, segmentations: list[bytes]) -> list[str]:
+        """The texts of segmentations (little-endian 32-bit ids): exactly the ones that were encoded."""
+        ids = pa.array(np.frombuffer(b"".join(segmentations), "<i4"))
+        pieces = self.spellings.take(ids)
+        cuts = np.frombuffer(pieces.buffers()[1], np.int64)[np.cumsum([0, *(len(s) // 4 for s in segmentations)])].tolist()
+        data = pieces.buffers()[2].to_pybytes()
+        return [data[a:b].decode("utf-8", "replace")[1:] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 _LOADED: dict[int, PieceLattice] = {}
@@ -197,7 +204,7 @@ def encode_texts(docs: DataFrame, model: bytes, best: int = BEST) -> DataFrame:
             for at, texts in chunks(batch.column("text")):
                 plain = texts.to_pylist()
                 found = [pieces.segmentations(text, best) for text in plain]
-                restored = [pieces.decode(np.frombuffer(f[0][1], "<i4").tolist()) == text for f, text in zip(found, plain, strict=True)]
+                restored = [again == text for again, text in zip(pieces.decode([f[0][1] for f in found]), plain, strict=True)]
                 counts = [len(f) for f in found]
                 flat = [segmentation for f in found for segmentation in f]
                 ids = np.frombuffer(b"".join(i for _, i in flat), "<i4")
@@ -224,7 +231,8 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = lattice(model)
         for batch in batches:
-            texts = [None if ids is None else pieces.decode(ids) for ids in (row.as_py() for row in batch.column("ids"))]
+            found = [None if row.as_py() is None else np.array(row.as_py(), "<i4").tobytes() for row in batch.column("ids")]
+            texts = [None if ids is None else text for ids, text in zip(found, pieces.decode([ids or b"" for ids in found]), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, pa.array(texts, pa.string())], [*kept, "text"])
 
     return encoded.mapInArrow(run, encoded.select(*kept, F.lit("").alias("text")).schema)

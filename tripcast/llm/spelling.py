@@ -30,6 +30,7 @@ FEWEST_OCCURRENCES = 3
 FORM_RATIO = 2
 # Longer words take no part in the level-by-level search; they are compared by what one deletion leaves.
 TRIE_LEVELS = 32
+WORDS_PER_FILE = 1_000_000
 # A task counts this many different words before it passes them on.
 WORDS_HELD = 500_000
 # Texts are read in slices of about this many characters, cut between words.
@@ -104,11 +105,12 @@ def _one_level_on(states: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
 
 def _walk_trie(words: DataFrame) -> DataFrame | None:
     """Pairs (a, b) of trie nodes one edit apart, from every level; None without words."""
-    depth = words.agg(F.max(F.length("word"))).first()[0]
+    depth, count = words.agg(F.max(F.length("word")), F.count("*")).first()
     if depth is None:
         return None
-    # A level lies in a few files of its own, so that reading one leaves the others alone.
-    by_level = lambda df, node, name: saved(df.repartition("depth", F.pmod(node, F.lit(16))), name, by=["depth"])
+    # A level lies in files of its own, so that reading one leaves the others alone; more words get more files.
+    files = 16 + count // WORDS_PER_FILE
+    by_level = lambda df, node, name: saved(df.repartition("depth", F.pmod(node, F.lit(files))), name, by=["depth"])
     edges = by_level(trie_edges(words), "child", "trie")
     edits = by_level(_first_edits(edges), "a", "edits")
     states = edits.where("depth = 1").drop("depth")

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are hashed in chunks of about this many bytes; a longer text is a chunk of its own.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -62,7 +62,10 @@ def _powers(kind: str, step: np.uint64, n: int) -> np.ndarray:
     if len(_POWERS[kind]) < n:
         steps = np.full(n, step, np.uint64)
         steps[0] = 1
-        _POWERS[kind] = np.multiply.accumulate(steps)
+        powers = np.multiply.accumulate(steps)
+        if n > 2 * CHUNK_BYTES:
+            return powers  # of one very long text; a worker doesn't hold on to them
+        _POWERS[kind] = powers
     return _POWERS[kind][:n]
 
 

@@ -8,6 +8,7 @@ every task that scores documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,11 +52,13 @@ class Ftrl:
     def __init__(self) -> None:
         size = 2**FEATURE_BITS + 1  # the last place is the intercept
         self.z, self.n = np.zeros(size), np.zeros(size)
+        self.penalty = np.full(size, L1)
+        self.penalty[-1] = 0.0  # so that few labels are enough for the mean
 
     def weights(self, at: np.ndarray | slice) -> np.ndarray:
-        z, n = self.z[at], self.n[at]
-        w = -(z - np.sign(z) * L1) / ((SMOOTHING + np.sqrt(n)) / LEARNING_RATE + L2)
-        return np.where(np.abs(z) <= L1, 0.0, w)
+        z, n, penalty = self.z[at], self.n[at], self.penalty[at]
+        w = -(z - np.sign(z) * penalty) / ((SMOOTHING + np.sqrt(n)) / LEARNING_RATE + L2)
+        return np.where(np.abs(z) <= penalty, 0.0, w)
 
     def learn(self, places: np.ndarray, label: int) -> None:
         at = np.append(places, 2**FEATURE_BITS)
@@ -98,6 +101,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
     return {r.place: r.weight for r in fitted.collect()}
 
 
+def wordless_toxicity(weights: dict[int, float]) -> float:
+    """The score of a text without any telling word; only higher ones speak against a text."""
+    return 1 / (1 + math.exp(-weights.get(2**FEATURE_BITS, 0.0)))
+
+
 def score_toxicity(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
     """Add ``toxicity`` (0 to 1) to every row of ``docs``, from its ``text`` alone.
 

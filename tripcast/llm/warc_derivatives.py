@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame
 from tripcast.llm.html_text import declared_language, page_links, page_text, page_title
 
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+_HEXADECIMAL = re.compile(rb"[0-9A-Fa-f]+")
+# Payloads that are text; others, such as images, get a metadata record alone.
+_TEXT_TYPE = re.compile(r"\s*(text/|application/([\w.-]+\+)?(xml|json)\b)|\s*$", re.I)
+_CODINGS = ("", "identity", "gzip", "x-gzip", "deflate")
 _ARROW_ROWS = 200
 COLUMNS = "record_type string, record_id string, refers_to string, target_uri string, content_type string, block_digest string, record binary"
 
@@ -42,10 +46,10 @@ def split_headers(data: bytes) -> tuple[str, dict[str, str], bytes]:
 def _unchunked(body: bytes) -> bytes:
     parts, at = [], 0
     while (end := body.find(b"\r\n", at)) >= 0:
-        try:
-            size = int(body[at:end].partition(b";")[0], 16)
-        except ValueError:
+        digits = body[at:end].partition(b";")[0].strip()
+        if not _HEXADECIMAL.fullmatch(digits):
             return body
+        size = int(digits, 16)
         if not size:
             break
         parts.append(body[end + 2 : end + 2 + size])
@@ -69,6 +73,11 @@ def payload_text(headers: dict[str, str], body: bytes) -> str:
         return body.decode("utf-8", "replace")
 
 
+def is_text(headers: dict[str, str]) -> bool:
+    """Whether a payload is text, or of no stated type, in a coding that can be undone."""
+    return bool(_TEXT_TYPE.match(headers.get("content-type", ""))) and headers.get("content-encoding", "").strip().lower() in _CODINGS
+
+
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -79,7 +88,10 @@ def build_record(headers: dict[str, str], block: bytes) -> bytes:
 
 
 def derive(record: bytes | None) -> list[dict]:
-    """The metadata and conversion records of one response record; none for other types."""
+    """The metadata and conversion records of one response record; none for other types.
+
+    A payload that isn't text, or in an unknown coding, has no conversion record.
+    """
     version, source, rest = split_headers(record or b"")
     if not version.startswith("WARC/") or "warc-record-id" not in source:
         return [{"record_type": "unreadable"}]
@@ -87,7 +99,8 @@ def derive(record: bytes | None) -> list[dict]:
         return []
     length = source.get("content-length", "")
     status, http, body = split_fields(rest[: int(length)] if length.isdigit() else rest)
-    markup = payload_text(dict(http), body)
+    readable = is_text(dict(http))
+    markup = payload_text(dict(http), body) if readable else ""
     origin = source["warc-record-id"]
     names = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{origin} {kind}')}>" for kind in ("metadata", "conversion")}
     fields = [
@@ -103,6 +116,8 @@ def derive(record: bytes | None) -> list[dict]:
         "metadata": ("application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in fields if value).encode()),
         "conversion": ("text/plain; charset=utf-8", page_text(markup).encode("utf-8", "replace")),
     }
+    if not readable:
+        del blocks["conversion"]
     made = []
     for kind, (content_type, block) in blocks.items():
         headers = {
@@ -111,7 +126,7 @@ def derive(record: bytes | None) -> list[dict]:
             "WARC-Date": source.get("warc-date", ""),
             "WARC-Target-URI": source.get("warc-target-uri", ""),
             "WARC-Refers-To": origin,
-            "WARC-Concurrent-To": names["conversion"] if kind == "metadata" else "",
+            "WARC-Concurrent-To": names["conversion"] if kind == "metadata" and readable else "",
             "WARC-Block-Digest": digest(block),
             "Content-Type": content_type,
         }
@@ -146,7 +161,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
     """Derived records of each row of ``responses`` (``record``: one whole WARC record, uncompressed).
 
     Return record_type, record_id, refers_to, target_uri, content_type, block_digest and
-    the new ``record``. Rows of other WARC types give nothing. A null or unreadable record
+    the new ``record``. Rows of other WARC types give nothing,
+    and rows stored twice give their records twice. A null or unreadable record
     gives one row of type ``unreadable`` with nulls. Other columns are kept, but for those
     with one of these names.
     """
