@@ -13,7 +13,7 @@ from tripcast.llm.languages import UNKNOWN, fit_languages, identify_languages
 from tripcast.llm.near_duplicates import near_duplicates
 from tripcast.llm.packing import pack_documents, read_vocabulary
 from tripcast.llm.tables import saved
-from tripcast.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
+from tripcast.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity, wordless_toxicity
 
 
 def _wrap(docs: DataFrame) -> DataFrame:
@@ -26,15 +26,25 @@ def _unwrap(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language, such as empty ones. A document's source counts as its host."""
+    """Drop documents in no known language, such as empty ones. A document's source counts as its host.
+
+    Without any document whose language is known, nothing can be told apart and all stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
     rows = _wrap(docs).withColumns({"declared": F.lit(None).cast("string"), "host": F.col("document.source")})
-    return _unwrap(identify_languages(rows, fit_languages(docs)).where(F.col("language") != UNKNOWN), docs.columns)
+    return _unwrap(identify_languages(rows, model).where(F.col("language") != UNKNOWN), docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the toxicity model, learned from the stored labels, marks."""
+    """Drop documents that the toxicity model, learned from the stored labels, marks.
+
+    With few labels no word may be known as toxic; then a text has nothing against it and stays.
+    """
     weights = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _unwrap(score_toxicity(_wrap(docs), weights).where(F.col("toxicity") < TOXIC_FROM), docs.columns)
+    limit = max(TOXIC_FROM, wordless_toxicity(weights) + 1e-6)
+    return _unwrap(score_toxicity(_wrap(docs), weights).where(F.col("toxicity") < limit), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
