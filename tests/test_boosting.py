@@ -114,3 +114,46 @@ def test_a_signal_in_one_row_of_a_hundred_is_found(spark, scratch):
     params = BoostParams(eta=0.3, max_depth=2, min_child_weight=1.0, subsample=1.0, num_rounds=2, seed=1)
     model = BoostedTreesTrainer(params, f"{scratch}/rare").fit(df, ["flag"], "y", "id", ["no", "yes"])
     assert model.trees[0][1].feature[0] == 0
+
+
+def test_values_beside_a_very_common_one_get_all_other_bins(spark, scratch):
+    """A made-up count that is 0 for 39 of 40 rows and decides the label at 250 among the others."""
+    rows = [(f"u{i}", float(i // 40) if i % 40 == 0 else 0.0) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "id string, count double").selectExpr("*", "if(count > 250, 'yes', 'no') y")
+    (cuts,) = feature_cuts(df, ["count"], 32, 0.001)
+    assert len(cuts) == 31 and 0.0 in cuts and sum(100 < c < 400 for c in cuts) > 15
+    params = BoostParams(max_depth=2, min_child_weight=1.0, num_rounds=1)
+    model = BoostedTreesTrainer(params, f"{scratch}/common").fit(df, ["count"], "y", "id", ["no", "yes"])
+    assert 230 < model.trees[0][1].threshold[0] < 270
+
+
+def test_trees_equal_a_plain_search_over_all_rows(spark, scratch):
+    """Gains of every inner node, recomputed from the rows that reach it."""
+    df = _planted(spark, n=400, seed=5)
+    feats, labels = ["a", "b", "noise"], ["hi", "lo", "mid"]
+    params = BoostParams(max_depth=4, min_child_weight=2.0, num_rounds=1)
+    model = BoostedTreesTrainer(params, f"{scratch}/plain").fit(df, feats, "y", "id", labels)
+    rows = df.collect()
+    x = np.array([[np.nan if r[f] is None else r[f] for f in feats] for r in rows], float)
+    p = 1 / len(labels)
+    for c, tree in enumerate(model.trees[0]):
+        g = p - np.array([r["y"] == labels[c] for r in rows])
+        h = 2 * p * (1 - p)
+        score = lambda at: g[at].sum() ** 2 / (h * at.sum() + params.reg_lambda)
+        reached = {0: np.ones(len(rows), bool)}
+        for node in range(len(tree.feature)):
+            at = reached[node]
+            best = 0.0
+            for f, cuts in enumerate(model.cuts):
+                for cut in cuts:
+                    for missing_left in (False, True):
+                        left = at & np.where(np.isnan(x[:, f]), missing_left, x[:, f] < cut)
+                        right = at & ~left
+                        if min(left.sum(), right.sum()) * h >= params.min_child_weight:
+                            best = max(best, score(left) + score(right) - score(at))
+            if tree.feature[node] < 0:
+                continue
+            assert tree.gain[node] == pytest.approx(best, rel=1e-9)
+            v = x[:, tree.feature[node]]
+            left = at & np.where(np.isnan(v), tree.missing_left[node], v < tree.threshold[node])
+            reached[tree.left[node]], reached[tree.right[node]] = left, at & ~left

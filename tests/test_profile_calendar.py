@@ -1,6 +1,7 @@
 import pytest
 
 from fixtures import write_tables
+from tripcast.plans.features import kept_users
 from tripcast.plans import encoding_jobs, profile_jobs
 
 PROFILE = """id,age_wrong,age_105,age_2013,age_adj,gender,app_mobile,flow_typical,app_typical,device_desktop,device_android,device_phone,device_apple,device_iapple,device_tablet,browser_adj,browser_nontypical
@@ -88,3 +89,9 @@ def test_bad_dates_and_midnights(spark, tmp_path):
     rejected = {(r["id"], r["reason"]) for r in profile_jobs.quarantine_bad_users(spark, folder).collect()}
     assert ("b3", "bad_account_date") in rejected and ("b3", "bad_first_active") in rejected
     assert ("b4", "bad_first_active") in rejected and ("b4", "bad_account_date") not in rejected
+
+
+def test_recency_filter_reaches_the_stored_number(spark, data_root):
+    users = [spark.read.parquet(f"{data_root}/sf0.001/{name}_users.parquet") for name in ("train", "test")]
+    plan = kept_users(*users)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("GreaterThanOrEqual(timestamp_first_active,20130701000000)") == 2

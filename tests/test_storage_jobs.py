@@ -29,7 +29,7 @@ def test_destination_job_writes_model_importance_and_csv(spark, data_root, tmp_p
     for ranks in per_user.values():
         assert [k for k, _ in sorted(ranks)] == list(range(1, len(ranks) + 1))
         assert len({c for _, c in ranks}) == len(ranks)
-    version = "10_02_01"
+    version = "destinations-1"
     assert os.path.isdir(f"{out}/models/{version}_model/nodes")
     assert os.path.isdir(f"{out}/models/{version}_model/encoding")
     assert os.path.isdir(f"{out}/models/{version}_importance")

@@ -173,4 +173,4 @@ MODEL_SETTINGS = {
     "seed": 101,
 }
 TOP_K = 5
-MODEL_VERSION = "10_02_01"
+MODEL_VERSION = "destinations-1"

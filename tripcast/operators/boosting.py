@@ -14,8 +14,11 @@ Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System" (KDD 2016):
    bin) with numpy (``mapInArrow``). Only values outside a feature's most
    common bin are added up; that bin is what remains of the node's total,
    so sparse features cost little. The histograms are reduced per
-   (class, node) on executors (``applyInPandas``), which also choose the
-   best split, so only one small row per (class, node) reaches the driver.
+   (class, node) on executors, which also choose the best split, so only
+   one small row per (class, node) reaches the driver. Reduced histograms
+   are kept for a level: of two siblings only the one with the smaller
+   hessian sum is added up from rows, and the other is what its parent
+   holds beyond it.
 4. A split's gain is G_L^2/(H_L+lambda) + G_R^2/(H_R+lambda) -
    G^2/(H+lambda); missing values try both sides; both children need a
    hessian sum of at least ``min_child_weight``. Leaves are worth
@@ -308,15 +311,15 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataF
 
 
 # Part of the name of stored training state; raise it when the same rows would give other trees.
-TRAINER_VERSION = 3
+TRAINER_VERSION = 4
 
 
 def feature_cuts(df: DataFrame, features: list[str], max_bins: int, error: float) -> list[list[float]]:
     """Cut points per feature; a value equal to a cut lies above it.
 
     A feature of at most ``max_bins`` distinct values is cut between all of them, however
-    rare they are. Any other is cut at approximate quantiles and on both sides of its most
-    common value, which may cover all quantiles.
+    rare they are. Any other is cut at approximate quantiles. If one value is so common that it
+    covers several of them, it gets a bin of its own and the others are quantiles of the rest.
     """
     names = [f"_q{i}" for i in range(len(features))]
     cast = df.select(*[F.nanvl(F.col(f).cast("double"), F.lit(None)).alias(n) for f, n in zip(features, names)])
@@ -329,6 +332,12 @@ def feature_cuts(df: DataFrame, features: list[str], max_bins: int, error: float
     if many:
         quantiles = dict(zip(many, cast.approxQuantile(many, [q / max_bins for q in range(1, max_bins)], error)))
         common = {n: max(sorted(set(q)), key=q.count) for n, q in quantiles.items()}
+        crowded = [n for n in many if quantiles[n].count(common[n]) > 1]
+        if crowded:
+            rest = cast.select(*[F.when(F.col(n) != common[n], F.col(n)).alias(n) for n in crowded])
+            shares = [q / (max_bins - 2) for q in range(1, max_bins - 2)]
+            for n, found in zip(crowded, rest.approxQuantile(crowded, shares, error)):
+                quantiles[n] = [common[n], *found]
         above = cast.agg(*[F.min(F.when(F.col(n) > common[n], F.col(n))).alias(n) for n in many]).first()
         for n in many:
             cuts[n] = sorted({*quantiles[n], *([above[n]] if above[n] is not None else [])})
@@ -497,11 +506,16 @@ class BoostedTreesTrainer:
         round_trees = [Tree() for _ in range(k)]
         # (class, node) -> (G, H) for nodes awaiting a split decision.
         active = {(c, 0): None for c in range(k)}
+        # (class, parent) -> (child added up from rows, its sibling); the roots have no parent.
+        siblings: dict = {(c, 0): (0, None) for c in range(k)}
+        kept = None
         for depth in range(p.max_depth):
             if not active:
                 break
-            results = self._level(state, round_trees, active, r, k, width, n_bins)
-            next_active = {}
+            results, reduced = self._level(state, round_trees, siblings, kept, depth + 1 < p.max_depth, r, k, width, n_bins)
+            if kept is not None:
+                kept.unpersist()
+            kept, siblings, next_active = reduced, {}, {}
             for (c, node), stats in active.items():
                 t = round_trees[c]
                 res = results.get((c, node))
@@ -521,6 +535,7 @@ class BoostedTreesTrainer:
                 t.gain[node] = res["gain"]
                 left, right = t.add_children()
                 t.left[node], t.right[node] = left, right
+                siblings[c, node] = (left, right) if res["HL"] <= res["HR"] else (right, left)
                 for child, g, h in ((left, res["GL"], res["HL"]), (right, res["GR"], res["HR"])):
                     t.cover[child] = h
                     if depth + 1 >= p.max_depth:
@@ -528,11 +543,18 @@ class BoostedTreesTrainer:
                     else:
                         next_active[(c, child)] = (g, h)
             active = next_active
+        if kept is not None:
+            kept.unpersist()
         for (c, node), (g, h) in active.items():
             round_trees[c].value[node] = -p.eta * g / (h + p.reg_lambda)
         return round_trees
 
-    def _level(self, state, round_trees, active, r, k, width, n_bins) -> dict:
+    def _level(self, state, round_trees, siblings, kept, keep, r, k, width, n_bins) -> tuple[dict, DataFrame]:
+        """Best splits of all nodes of a level by (class, node), and the reduced histograms behind them.
+
+        ``kept`` holds those of the level before, None at the roots. Histograms are grouped by
+        their nodes' parent. Without ``keep`` the result holds none, as no level follows.
+        """
         p = self.params
         nb = max(n_bins) + 1  # last slot holds missing values
         # Histograms hold only the slots that a feature has; ``cells`` gives their places.
@@ -541,10 +563,8 @@ class BoostedTreesTrainer:
         cells = np.cumsum(slots).reshape(width, nb) - 1
         starts, size = cells[:, 0], int(slots.sum())
         partial = [t.arrays() for t in round_trees]
-        positions = {}
-        for c in range(k):
-            nodes = sorted(n for (cc, n) in active if cc == c)
-            positions[c] = nodes
+        positions = {c: sorted(small for (cc, _), (small, _) in siblings.items() if cc == c) for c in range(k)}
+        group_of = {(c, small): parent for (c, parent), (small, _) in siblings.items()}
         pos_maps = []
         for c in range(k):
             m = np.full(len(round_trees[c].feature), -1, dtype=np.int64)
@@ -606,7 +626,7 @@ class BoostedTreesTrainer:
                     np.maximum(own[1], 0.0, out=own[1])  # rounding
                     for b, (e0, e1) in enumerate(zip(edges[:-1], edges[1:])):
                         out_cls.append(c)
-                        out_node.append(n)
+                        out_node.append(group_of[c, n])
                         out_block.append(b)
                         g_parts.append(own[0, e0:e1])
                         h_parts.append(own[1, e0:e1])
@@ -657,9 +677,10 @@ class BoostedTreesTrainer:
             return out
 
         def best_splits(batches):
-            # Sum the partial histograms of every (class, node, block) held by
-            # this partition, then score each group once.
+            # Sum the partial histograms of every (class, parent, block) held by
+            # this partition, then score the nodes of each group once.
             sums: dict = {}
+            wholes: dict = {}
             for batch in batches:
                 if batch.num_rows == 0:
                     continue
@@ -668,34 +689,51 @@ class BoostedTreesTrainer:
                 offs = g_col.offsets.to_numpy()
                 gv = g_col.values.to_numpy(zero_copy_only=False)
                 hv = h_col.values.to_numpy(zero_copy_only=False)
+                whole = batch.column(5).to_pylist()
                 for j, key in enumerate(keys):
                     a, b = offs[j], offs[j + 1]
                     cur = sums.get(key)
-                    if cur is None:
+                    if whole[j]:
+                        wholes[key] = (gv[a:b].copy(), hv[a:b].copy())
+                    elif cur is None:
                         sums[key] = [gv[a:b].copy(), hv[a:b].copy()]
                     else:
                         cur[0] += gv[a:b]
                         cur[1] += hv[a:b]
-            rows = [score_block(c, n, b, g, h) for (c, n, b), (g, h) in sums.items()]
+            rows = []
+            for c, parent, b in {**sums, **wholes}:
+                if (c, parent) not in siblings:
+                    continue  # not split
+                small, large = siblings[c, parent]
+                whole = wholes.get((c, parent, b))
+                g, h = sums[c, parent, b] if (c, parent, b) in sums else (np.zeros_like(whole[0]), np.zeros_like(whole[1]))
+                nodes = [(small, g, h)]
+                if large is not None:
+                    # What rounding leaves in an empty cell would decide between equal splits.
+                    left = whole[1] - h > 1e-9 * whole[1]
+                    nodes.append((large, np.where(left, whole[0] - g, 0.0), np.where(left, whole[1] - h, 0.0)))
+                rows += [[*score_block(c, n, b, ng, nh), b, *((ng, nh) if keep else ((), ()))] for n, ng, nh in nodes]
             if rows:
                 cols = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(cols[i], t) for i, t in enumerate(split_types)], names=split_names
                 )
 
-        split_names = ["cls", "node", "found", "feature", "bin", "missing_left", "gain", "G", "H", "GL", "HL", "GR", "HR"]
+        split_names = ["cls", "node", "found", "feature", "bin", "missing_left", "gain", "G", "H", "GL", "HL", "GR", "HR", "block", "sum_g", "sum_h"]
         split_types = [pa.int32(), pa.int32(), pa.bool_(), pa.int32(), pa.int32(), pa.bool_()] + [pa.float64()] * 7
+        split_types += [pa.int32(), pa.list_(pa.float64()), pa.list_(pa.float64())]
         split_schema = (
             "cls int, node int, found boolean, feature int, bin int, missing_left boolean, gain double, "
-            "G double, H double, GL double, HL double, GR double, HR double"
+            "G double, H double, GL double, HL double, GR double, HR double, block int, sum_g array<double>, sum_h array<double>"
         )
         parts = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = (
-            state.mapInArrow(histograms, hist_schema)
-            .repartition(parts, "cls", "node", "block")
-            .mapInArrow(best_splits, split_schema)
-            .collect()
-        )
+        partial_sums = state.mapInArrow(histograms, hist_schema).withColumn("whole", F.lit(False))
+        if kept is not None:
+            partial_sums = partial_sums.union(kept.select("cls", "node", "block", "sum_g", "sum_h", F.lit(True)))
+        reduced = partial_sums.repartition(parts, "cls", "node", "block").mapInArrow(best_splits, split_schema)
+        if keep:
+            reduced = reduced.persist()
+        rows = reduced.select(*split_names[:13]).collect()
         # One candidate per (class, node, feature block); keep the best, ties
         # to the lower feature index (blocks are in feature order).
         best: dict = {}
@@ -704,7 +742,7 @@ class BoostedTreesTrainer:
             cur = best.get(key)
             if cur is None or (row["found"] and (not cur["found"] or row["gain"] > cur["gain"])):
                 best[key] = row.asDict()
-        return best
+        return best, reduced
 
 
 def round_errors(model: BoostedTreesModel, binned: DataFrame) -> DataFrame:

@@ -88,8 +88,13 @@ def parsed_users(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def kept_users(train: DataFrame, test: DataFrame, cutoff: str = vocab.RECENCY_CUTOFF) -> DataFrame:
-    """Users first active on or after the cutoff; unreadable stamps are dropped."""
-    return recency_filter(parsed_users(train, test), cutoff, "first_active_date")
+    """Users first active on or after the cutoff; unreadable stamps are dropped.
+
+    The same limit on the stored number reaches the scan, which skips row groups of older users.
+    """
+    since = int(cutoff.replace("-", "")) * 1_000_000
+    recent = parsed_users(train, test).where(F.col("timestamp_first_active") >= since)
+    return recency_filter(recent, cutoff, "first_active_date")
 
 
 def repaired_age(age: str = "age"):

@@ -233,7 +233,7 @@ def grid_search(spark: SparkSession, folder: str, grid: list[tuple[float, float]
     truth = eval_rows.select(ID, LABEL)
     base = preset_params()
     bins_dir = durable_folder(
-        spark, f"models/grid-bins-{fingerprint(fit_rows, [ID, LABEL] + names, f'{base.max_bins}|{base.sketch_error}')}"
+        spark, f"models/grid-bins-{fingerprint(fit_rows, [ID, LABEL] + names, f'{base.max_bins}|{base.sketch_error}|{TRAINER_VERSION}')}"
     )
     bins = BoostedTreesTrainer(base, bins_dir).prepare_bins(
         fit_rows, names, LABEL, ID, label_dictionary(fit_rows, LABEL), bins_dir
