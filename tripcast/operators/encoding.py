@@ -61,6 +61,8 @@ class EncodingModel:
     threshold: float
     rare_token: str = vocab.RARE_TOKEN
     null_token: str = vocab.NULL_TOKEN
+    # Numeric columns that no job declares; they are features as they are.
+    numbers: list[str] = field(default_factory=list)
 
     # Applying ------------------------------------------------------------
     def pooled(self, name: str, c: Column | None = None) -> Column:
@@ -143,6 +145,7 @@ class EncodingModel:
                 "threshold": self.threshold,
                 "rare_token": self.rare_token,
                 "null_token": self.null_token,
+                "numbers": self.numbers,
                 "columns": {
                     n: {"kept": lv.kept, "null_kept": lv.null_kept, "has_rare": lv.has_rare} for n, lv in self.columns.items()
                 },
@@ -153,7 +156,7 @@ class EncodingModel:
     def from_json(cls, text: str) -> "EncodingModel":
         d = json.loads(text)
         cols = {n: ColumnLevels(v["kept"], v["null_kept"], v["has_rare"]) for n, v in d["columns"].items()}
-        return cls(cols, d["rows"], d["threshold"], d["rare_token"], d["null_token"])
+        return cls(cols, d["rows"], d["threshold"], d["rare_token"], d["null_token"], d.get("numbers", []))
 
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1).write.mode("errorifexists").json(path)

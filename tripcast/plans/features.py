@@ -26,15 +26,19 @@ from tripcast.functions import calendar as cal
 from tripcast.functions import profile as pf
 from tripcast.functions import vocab
 from tripcast.operators import activity as act
-from tripcast.operators.encoding import EncodingModel, fit_rare_pooling
+from tripcast.operators.encoding import EncodingModel, feature_name, fit_rare_pooling
 from tripcast.operators.joins import DEFAULT_BROADCAST_ROWS
-from tripcast.operators.users import ID, LABEL, recency_filter, stack_users, with_parsed_times
+from tripcast.operators.users import ID, LABEL, column_kinds, recency_filter, stack_users, with_parsed_times
+from tripcast.sources.tables import LABELLED_USERS_SCHEMA
 
 BOOKING_DATE = "date_first_booking"
 
 # Raise it when the same settings would give other feature values.
 FEATURES_VERSION = 1
 
+# Beginning of the names of columns that no job declares.
+ADDED = "added_"
+
 # Categorical columns pooled and one-hot encoded, in encoding order.
 CATEGORICAL_COLUMNS = [
     "gender",
@@ -181,7 +185,7 @@ def prepared_users(
     """Kept users with every profile and calendar feature, before encoding.
 
     Columns: id, label, raw age and signup flow, the categorical inputs,
-    profile flags and calendar features.
+    profile flags, calendar features and the user tables' undeclared columns.
     """
     users = kept_users(train, test, cutoff)
     passthrough = [
@@ -191,6 +195,7 @@ def prepared_users(
     ]
     df = users.select(
         *passthrough,
+        *added_columns(users),
         pf.code_to_category("signup_flow").alias("signup_flow_factor"),
         *profile_columns(),
         *calendar_columns(),
@@ -198,9 +203,24 @@ def prepared_users(
     return with_holiday_flags(df, holidays, {"c_holiday": "account_date", "f_holiday": "first_active_date"})
 
 
+def added_columns(users: DataFrame) -> list:
+    """Text and number columns that the users' schema does not declare, under names of their own.
+
+    Text is pooled and encoded like any other, numbers are features as they are. Columns of
+    other types are left out.
+    """
+    declared = {*LABELLED_USERS_SCHEMA.names, "account_date", "first_active", "first_active_date"}
+    found = sorted(name for name, kind in column_kinds(users.schema) if kind != "temporal" and name not in declared)
+    used: set[str] = set()
+    return [F.col("`" + name.replace("`", "``") + "`").alias(feature_name(ADDED + name, used)) for name in found]
+
+
 def fit_encoding(prepared: DataFrame, share: float = vocab.RARE_SHARE) -> EncodingModel:
     """Pooling fitted on all kept users, labelled and unlabelled together."""
-    return fit_rare_pooling(prepared, CATEGORICAL_COLUMNS, share)
+    added = [(name, kind) for name, kind in column_kinds(prepared.schema) if name.startswith(ADDED)]
+    encoding = fit_rare_pooling(prepared, CATEGORICAL_COLUMNS + [name for name, kind in added if kind == "categorical"], share)
+    encoding.numbers = [name for name, kind in added if kind == "numeric"]
+    return encoding
 
 
 def user_activity(sessions: DataFrame, users: DataFrame, max_distinct: int = act.MEDIAN_MAX_DISTINCT) -> DataFrame:
@@ -214,12 +234,18 @@ def user_activity(sessions: DataFrame, users: DataFrame, max_distinct: int = act
 
 
 def profile_features(prepared: DataFrame, encoding: EncodingModel) -> DataFrame:
-    """id, label and every feature that does not come from the click log."""
+    """id, label and every feature that does not come from the click log.
+
+    Users that lack a column the encoding was fitted on are refused.
+    """
+    missing = [name for name in [*encoding.columns, *encoding.numbers] if name not in prepared.columns]
+    if missing:
+        raise ValueError(f"user tables lack columns that the model was trained on: {', '.join(missing)}")
     return prepared.select(
         ID,
         LABEL,
-        *[F.col(c).cast("double").alias(c) for c in NUMERIC_PROFILE_FEATURES],
-        *encoding.indicator_columns(CATEGORICAL_COLUMNS),
+        *[F.col(c).cast("double").alias(c) for c in NUMERIC_PROFILE_FEATURES + encoding.numbers],
+        *encoding.indicator_columns(),
     )
 
 
@@ -245,14 +271,14 @@ def encoded_features(users: DataFrame, encoding: EncodingModel) -> DataFrame:
     return users.select(
         ID,
         LABEL,
-        *[F.col(c).cast("double").alias(c) for c in NUMERIC_PROFILE_FEATURES],
+        *[F.col(c).cast("double").alias(c) for c in NUMERIC_PROFILE_FEATURES + encoding.numbers],
         *act.ACTIVITY_COLUMNS,
-        *encoding.indicator_columns(CATEGORICAL_COLUMNS),
+        *encoding.indicator_columns(),
     )
 
 
 def feature_names(encoding: EncodingModel) -> list[str]:
-    return NUMERIC_PROFILE_FEATURES + act.ACTIVITY_COLUMNS + encoding.indicator_names(CATEGORICAL_COLUMNS)
+    return NUMERIC_PROFILE_FEATURES + encoding.numbers + act.ACTIVITY_COLUMNS + encoding.indicator_names()
 
 
 def write_feature_tables(

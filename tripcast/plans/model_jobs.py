@@ -85,7 +85,7 @@ def feature_table(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def _write_features(spark: SparkSession, folder: str, out_dir: str) -> dict:
-    train, test = read_users(spark, folder)
+    train, test = read_users(spark, folder, undeclared=True)
     return fx.write_feature_tables(spark, train, test, read_sessions(spark, folder), read_holidays(spark, folder), out_dir)
 
 
@@ -210,7 +210,7 @@ def score_with_saved_model(spark: SparkSession, folder: str, model_dir: str) ->
     """Rank kept unlabelled users with a saved model and its stored encoding."""
     model = BoostedTreesModel.load(spark, model_dir)
     encoding = EncodingModel.load(spark, f"{model_dir}/encoding")
-    train_df, test_df = read_users(spark, folder)
+    train_df, test_df = read_users(spark, folder, undeclared=True)
     prepared = fx.prepared_users(train_df, test_df, read_holidays(spark, folder))
     rows = fx.feature_table(prepared.where(F.col(LABEL).isNull()), read_sessions(spark, folder), encoding)
     return rank(model, rows)

@@ -73,12 +73,15 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return spark.read.schema(schema).parquet(path)
 
 
-def read_users(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The labelled and unlabelled user tables."""
-    return (
-        read_table(spark, folder, "train_users", LABELLED_USERS_SCHEMA),
-        read_table(spark, folder, "test_users", UNLABELLED_USERS_SCHEMA),
-    )
+def read_users(spark: SparkSession, folder: str, undeclared: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The labelled and unlabelled user tables, with ``undeclared`` also their columns beyond the schema."""
+    tables = []
+    for name, schema in (("train_users", LABELLED_USERS_SCHEMA), ("test_users", UNLABELLED_USERS_SCHEMA)):
+        if undeclared:
+            stored = spark.read.parquet(table_path(folder, name)).schema
+            schema = T.StructType([*schema, *(f for f in stored if f.name not in LABELLED_USERS_SCHEMA.names)])
+        tables.append(read_table(spark, folder, name, schema))
+    return tables[0], tables[1]
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
