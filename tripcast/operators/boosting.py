@@ -25,7 +25,8 @@ Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System" (KDD 2016):
    -eta * G / (H + lambda).
 5. Rows are subsampled per (row, round, class) by hashing the row key, so
    the draw does not depend on partitioning. Each tree may also be limited
-   to a random share of the features.
+   to a random share of the features. A round may grow several trees per
+   class, each on rows of its own, and add their average.
 6. The trees are saved after every round; a stopped run resumes from the
    last completed round.
 """
@@ -70,10 +71,21 @@ class BoostParams:
     seed: int = 0
     max_bins: int = 32
     sketch_error: float = 0.005
+    # Trees per class and round; their average counts.
+    parallel_trees: int = 1
+    # Largest size of a leaf's value before the learning rate; 0 sets no bound.
+    max_leaf: float = 0.0
 
     def key(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)
 
+    def leaf_value(self, g: float, h: float) -> float:
+        """What a leaf with these gradient and hessian sums adds to the margin."""
+        value = -g / (h + self.reg_lambda)
+        if self.max_leaf:
+            value = min(max(value, -self.max_leaf), self.max_leaf)
+        return self.eta * value / self.parallel_trees
+
 
 @dataclass
 class Tree:
@@ -161,7 +173,7 @@ def _softmax(m: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _mix64(x: np.ndarray) -> np.ndarray:
+def mix64(x: np.ndarray) -> np.ndarray:
     """splitmix64 finaliser on uint64 arrays."""
     x = x.astype(np.uint64)
     with np.errstate(over="ignore"):
@@ -177,7 +189,7 @@ def sample_mask(row_hash: np.ndarray, round_: int, cls: int, seed: int, rate: fl
         return np.ones(row_hash.shape[0], dtype=bool)
     with np.errstate(over="ignore"):
         salt = np.uint64((seed * 1_000_003 + round_ * 7_919 + cls * 104_729) & 0xFFFFFFFFFFFFFFFF)
-        u = _mix64(row_hash.astype(np.int64).view(np.uint64) ^ _mix64(np.array([salt]))[0])
+        u = mix64(row_hash.astype(np.int64).view(np.uint64) ^ mix64(np.array([salt]))[0])
     return (u >> np.uint64(11)).astype(np.float64) / float(1 << 53) < rate
 
 
@@ -200,8 +212,8 @@ def _list_matrix(col: pa.Array, width: int, dtype) -> np.ndarray:
 def _margins(trees: list[list[dict]], bins: np.ndarray, k: int) -> np.ndarray:
     m = np.zeros((bins.shape[0], k), dtype=np.float64)
     for round_trees in trees:
-        for c, t in enumerate(round_trees):
-            m[:, c] += t["value"][_leaf_by_bins(t, bins)]
+        for i, t in enumerate(round_trees):
+            m[:, i % k] += t["value"][_leaf_by_bins(t, bins)]
     return m
 
 
@@ -212,6 +224,7 @@ class BoostedTreesModel:
     labels: list[str]
     features: list[str]
     params: BoostParams
+    # Per round, the trees of all classes in label order, once per parallel tree.
     trees: list[list[Tree]]
     cuts: list[list[float]] = field(default_factory=list)
 
@@ -238,8 +251,8 @@ class BoostedTreesModel:
                 x = _list_matrix(batch.column(col_index), width, np.float64)
                 m = np.zeros((batch.num_rows, k), dtype=np.float64)
                 for round_trees in arrays:
-                    for c, t in enumerate(round_trees):
-                        m[:, c] += t["value"][_leaf_by_values(t, x)]
+                    for i, t in enumerate(round_trees):
+                        m[:, i % k] += t["value"][_leaf_by_values(t, x)]
                 p = _softmax(m)
                 probs = pa.FixedSizeListArray.from_arrays(pa.array(p.ravel()), k).cast(pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays(list(batch.columns) + [probs], schema=out_arrow)
@@ -252,13 +265,14 @@ class BoostedTreesModel:
     def node_table(self, spark: SparkSession) -> DataFrame:
         rows = []
         for r, rt in enumerate(self.trees):
-            for c, t in enumerate(rt):
+            for i, t in enumerate(rt):
+                copy, c = divmod(i, self.num_classes)
                 for n in range(len(t.feature)):
                     f = t.feature[n]
-                    rows.append((r + 1, c, n, int(f), self.features[f] if f >= 0 else None, int(t.split_bin[n]),
+                    rows.append((r + 1, copy, c, n, int(f), self.features[f] if f >= 0 else None, int(t.split_bin[n]),
                                  float(t.threshold[n]), bool(t.missing_left[n]), int(t.left[n]), int(t.right[n]),
                                  float(t.value[n]), float(t.gain[n]), float(t.cover[n])))
-        schema = ("round int, class int, node int, feature_index int, feature string, split_bin int, threshold double, "
+        schema = ("round int, copy int, class int, node int, feature_index int, feature string, split_bin int, threshold double, "
                   "missing_left boolean, left int, right int, value double, gain double, cover double")
         return spark.createDataFrame(rows, schema)
 
@@ -284,12 +298,16 @@ class BoostedTreesModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedTreesModel":
         meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-        nodes = spark.read.parquet(f"{path}/nodes").orderBy("round", "class", "node").collect()
+        params = BoostParams(**meta["params"])
+        nodes = spark.read.parquet(f"{path}/nodes")
+        if "copy" not in nodes.columns:  # saved when a round had one tree per class
+            nodes = nodes.withColumn("copy", F.lit(0))
+        nodes = nodes.orderBy("round", "copy", "class", "node").collect()
         k = len(meta["labels"])
         rounds = max((r["round"] for r in nodes), default=0)
-        trees = [[Tree([], [], [], [], [], [], [], [], []) for _ in range(k)] for _ in range(rounds)]
+        trees = [[Tree([], [], [], [], [], [], [], [], []) for _ in range(k * params.parallel_trees)] for _ in range(rounds)]
         for r in nodes:
-            t = trees[r["round"] - 1][r["class"]]
+            t = trees[r["round"] - 1][r["copy"] * k + r["class"]]
             t.feature.append(r["feature_index"])
             t.split_bin.append(r["split_bin"])
             t.threshold.append(r["threshold"])
@@ -299,7 +317,7 @@ class BoostedTreesModel:
             t.value.append(r["value"])
             t.gain.append(r["gain"])
             t.cover.append(r["cover"])
-        return cls(meta["labels"], meta["features"], BoostParams(**meta["params"]), trees, meta["cuts"])
+        return cls(meta["labels"], meta["features"], params, trees, meta["cuts"])
 
 
 # Training ---------------------------------------------------------------
@@ -352,6 +370,8 @@ class BoostedTreesTrainer:
         right. By default it follows the session's parallelism."""
         if not 0.0 < params.colsample_bytree <= 1.0:
             raise ValueError("colsample_bytree must be above 0 and at most 1")
+        if params.parallel_trees < 1 or params.max_leaf < 0:
+            raise ValueError("parallel_trees must be at least 1 and max_leaf must not be negative")
         self.params = params
         self.state_dir = state_dir.rstrip("/")
         self.partitions = partitions
@@ -502,11 +522,13 @@ class BoostedTreesTrainer:
 
     def _grow_round(self, state, r, k, width, n_bins, cuts) -> list[Tree]:
         p = self.params
-        round_trees = [Tree() for _ in range(k)]
-        # (class, node) -> (G, H) for nodes awaiting a split decision.
-        active = {(c, 0): None for c in range(k)}
-        # (class, parent) -> (child added up from rows, its sibling); the roots have no parent.
-        siblings: dict = {(c, 0): (0, None) for c in range(k)}
+        # Trees are numbered through all classes, once per parallel tree: tree c is of class c % k.
+        n_trees = k * p.parallel_trees
+        round_trees = [Tree() for _ in range(n_trees)]
+        # (tree, node) -> (G, H) for nodes awaiting a split decision.
+        active = {(c, 0): None for c in range(n_trees)}
+        # (tree, parent) -> (child added up from rows, its sibling); the roots have no parent.
+        siblings: dict = {(c, 0): (0, None) for c in range(n_trees)}
         kept = None
         for depth in range(p.max_depth):
             if not active:
@@ -520,11 +542,11 @@ class BoostedTreesTrainer:
                 res = results.get((c, node))
                 if res is None:
                     g, h = stats if stats else (0.0, 0.0)
-                    t.value[node] = -p.eta * g / (h + p.reg_lambda)
+                    t.value[node] = p.leaf_value(g, h)
                     continue
                 t.cover[node] = res["H"]
                 if not res["found"]:
-                    t.value[node] = -p.eta * res["G"] / (res["H"] + p.reg_lambda)
+                    t.value[node] = p.leaf_value(res["G"], res["H"])
                     continue
                 f, b = res["feature"], res["bin"]
                 t.feature[node] = f
@@ -538,18 +560,18 @@ class BoostedTreesTrainer:
                 for child, g, h in ((left, res["GL"], res["HL"]), (right, res["GR"], res["HR"])):
                     t.cover[child] = h
                     if depth + 1 >= p.max_depth:
-                        t.value[child] = -p.eta * g / (h + p.reg_lambda)
+                        t.value[child] = p.leaf_value(g, h)
                     else:
                         next_active[(c, child)] = (g, h)
             active = next_active
         if kept is not None:
             kept.unpersist()
         for (c, node), (g, h) in active.items():
-            round_trees[c].value[node] = -p.eta * g / (h + p.reg_lambda)
+            round_trees[c].value[node] = p.leaf_value(g, h)
         return round_trees
 
     def _level(self, state, round_trees, siblings, kept, keep, r, k, width, n_bins) -> tuple[dict, DataFrame]:
-        """Best splits of all nodes of a level by (class, node), and the reduced histograms behind them.
+        """Best splits of all nodes of a level by (tree, node), and the reduced histograms behind them.
 
         ``kept`` holds those of the level before, None at the roots. Histograms are grouped by
         their nodes' parent. Without ``keep`` the result holds none, as no level follows.
@@ -562,10 +584,10 @@ class BoostedTreesTrainer:
         cells = np.cumsum(slots).reshape(width, nb) - 1
         starts, size = cells[:, 0], int(slots.sum())
         partial = [t.arrays() for t in round_trees]
-        positions = {c: sorted(small for (cc, _), (small, _) in siblings.items() if cc == c) for c in range(k)}
+        positions = {c: sorted(small for (cc, _), (small, _) in siblings.items() if cc == c) for c in range(len(round_trees))}
         group_of = {(c, small): parent for (c, parent), (small, _) in siblings.items()}
         pos_maps = []
-        for c in range(k):
+        for c in range(len(round_trees)):
             m = np.full(len(round_trees[c].feature), -1, dtype=np.int64)
             for i, n in enumerate(positions[c]):
                 m[n] = i
@@ -582,7 +604,7 @@ class BoostedTreesTrainer:
         seed, rate, nodes_by_class = p.seed, p.subsample, positions
         blocks = [(f0, min(f0 + FEATURE_BLOCK, width)) for f0 in range(0, width, FEATURE_BLOCK)]
         edges = [int(starts[f0]) for f0, _ in blocks] + [size]
-        columns = [column_mask(width, r, c, seed, p.colsample_bytree) for c in range(k)]
+        columns = [column_mask(width, r, c, seed, p.colsample_bytree) for c in range(len(round_trees))]
 
         def histograms(batches):
             acc = {c: np.zeros((2, len(nodes) * size)) for c, nodes in nodes_by_class.items() if nodes}
@@ -612,7 +634,7 @@ class BoostedTreesTrainer:
                     taken = keep[at_row]
                     rows = at_row[taken]
                     key = pos[rows] * size + at_cell[taken]
-                    for i, values in enumerate((grad[:, c], hess[:, c])):
+                    for i, values in enumerate((grad[:, c % k], hess[:, c % k])):
                         sums[i] += np.bincount(key, weights=values[rows], minlength=sums.shape[1])
                         totals[c][i] += np.bincount(pos[keep], weights=values[keep], minlength=totals[c].shape[1])
             out_cls, out_node, out_block, g_parts, h_parts, offsets = [], [], [], [], [], [0]
@@ -761,8 +783,8 @@ def round_errors(model: BoostedTreesModel, binned: DataFrame) -> DataFrame:
             bins = _list_matrix(batch.column(2), width, np.int16)
             m = np.zeros((len(y), k))
             for r, rt in enumerate(arrays):
-                for c, t in enumerate(rt):
-                    m[:, c] += t["value"][_leaf_by_bins(t, bins)]
+                for i, t in enumerate(rt):
+                    m[:, i % k] += t["value"][_leaf_by_bins(t, bins)]
                 prob = _softmax(m)
                 loss[r] += float(-np.log(np.maximum(prob[np.arange(len(y)), y], 1e-300)).sum())
                 err[r] += float((np.argmax(prob, axis=1) != y).sum())

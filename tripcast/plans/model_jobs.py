@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions import vocab
+from tripcast.functions.calendar import parse_ymd
+from tripcast.operators.attribution import BASE, lead_contributions, split_features
 from tripcast.operators.boosting import (
     BoostedTreesModel,
     BoostedTreesTrainer,
@@ -173,6 +175,51 @@ def feature_importance(spark: SparkSession, folder: str, out_root: str | None =
     return spark.read.parquet(path)
 
 
+def destination_reasons(spark: SparkSession, folder: str, rounds: int | None = None) -> DataFrame:
+    """(id, feature, country, runner_up, contribution): what puts each unlabelled user's first destination before the second.
+
+    A user's contributions add up to the difference of the two log probabilities. Every feature that some tree
+    uses has a row, and ``(base)`` is the lead of a user about whom nothing is known. With one
+    known destination there is nothing to explain and no row.
+    """
+    trained = _trained(spark, folder, preset_params(num_rounds=rounds) if rounds else None)
+    model = trained.model
+    rows = assemble(_unlabelled(trained.table), model.features).select(ID, "features")
+    top = top_k_indices("probability", 2)
+    pairs = model.predict(rows).select(ID, "features", top.alias("_top")).where(F.size("_top") == 2)
+    pairs = pairs.select(ID, "features", F.col("_top")[0].alias("first"), F.col("_top")[1].alias("second"))
+    explained = lead_contributions(model, pairs, "features", "first", "second", "contributions").drop("features")
+    labels = F.array(*[F.lit(x) for x in model.labels])
+    names = F.array(*[F.lit(model.features[f]) for f in split_features(model)], F.lit(BASE))
+    return explained.select(ID, "first", "second", F.posexplode("contributions").alias("_i", "contribution")).select(
+        ID,
+        F.element_at(names, F.col("_i") + 1).alias("feature"),
+        F.element_at(labels, F.col("first") + 1).alias("country"),
+        F.element_at(labels, F.col("second") + 1).alias("runner_up"),
+        "contribution",
+    )
+
+
+def destination_demand_forecast(spark: SparkSession, folder: str, rounds: int | None = None) -> DataFrame:
+    """(signup_week, country, users, expected, actual): forecast and true bookings of new users per sign-up week.
+
+    ``expected`` adds up the model's probabilities over the week's unlabelled users. True destinations only
+    serve to count ``actual``. A week is named by its Monday; users without a readable account date share the null week.
+    """
+    trained = _trained(spark, folder, preset_params(num_rounds=rounds) if rounds else None)
+    week = F.date_trunc("week", parse_ymd("date_account_created")).cast("date").alias("signup_week")
+    weeks = read_users(spark, folder)[1].select(ID, week).dropDuplicates([ID])
+    truth = read_holdout(spark, folder).groupBy(ID).agg(F.min(LABEL).alias("_true"))
+    scored = probabilities(trained.model, _unlabelled(trained.table)).join(weeks, ID, "left").join(truth, ID, "left")
+    labels = F.array(*[F.lit(x) for x in trained.model.labels])
+    return (
+        scored.select("signup_week", "_true", F.posexplode("probability").alias("_i", "p"))
+        .select("signup_week", "_true", "p", F.element_at(labels, F.col("_i") + 1).alias("country"))
+        .groupBy("signup_week", "country")
+        .agg(F.count("*").alias("users"), F.sum("p").alias("expected"), F.count_if(F.col("_true") == F.col("country")).alias("actual"))
+    )
+
+
 def boosted_trees_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Training log loss and error after each round of the destination model."""
     trained = _trained(spark, folder)

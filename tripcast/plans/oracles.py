@@ -432,6 +432,18 @@ ORACLE_SQL: dict[str, str] = {
         FROM per p LEFT JOIN top t ON t.signup_app IS NOT DISTINCT FROM p.signup_app
             AND t.first_device_type IS NOT DISTINCT FROM p.first_device_type AND t.r = 1
         GROUP BY p.signup_app, p.first_device_type""",
+    "booking_delay_cohorts": f"""WITH {PARSED},
+booked AS (
+    SELECT strftime(p.account_date, '%Y-%m') AS signup_month, p.account_date,
+        CASE WHEN regexp_full_match(p.date_first_booking, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+             THEN CAST(try_strptime(p.date_first_booking, '%Y-%m-%d') AS DATE) END AS booking
+    FROM parsed p WHERE source = 'train_users' AND account_date IS NOT NULL
+),
+delays AS (SELECT DISTINCT signup_month, booking - account_date AS delay_days FROM booked WHERE booking IS NOT NULL)
+SELECT signup_month, CAST(d.delay_days AS INTEGER) AS delay_days, count(*) AS users,
+    count(*) FILTER (WHERE booking - account_date = d.delay_days) AS bookings,
+    count(*) FILTER (WHERE booking - account_date <= d.delay_days) / count(*) AS booked_share
+FROM delays d JOIN booked b USING (signup_month) GROUP BY signup_month, d.delay_days""",
     "action_outcome_report": f"""WITH {KEPT},
         lab AS (
             SELECT id, MAX(CAST(country_destination = 'NDF' AS INTEGER)) AS ndf

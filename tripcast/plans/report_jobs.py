@@ -10,6 +10,8 @@
   two periods show up as large differences.
 * ``action_outcome_report``: per value in the click log, how often its users
   end without a booking, against all users with clicks.
+* ``booking_delay_cohorts``: how long after signing up users first book, per
+  sign-up month, to judge when a user without a booking may count as lost.
 * ``feature_correlations``: correlation of every pair of numeric profile,
   calendar and activity features, to find those that repeat each other.
 """
@@ -19,12 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripcast.functions.calendar import parse_ymd
 from tripcast.operators.activity import ACTIVITY_COLUMNS
 from tripcast.operators.correlation import pairwise_correlations
 from tripcast.operators.users import ID, LABEL
-from tripcast.plans.features import NUMERIC_PROFILE_FEATURES, kept_users
+from tripcast.plans.features import BOOKING_DATE, NUMERIC_PROFILE_FEATURES, kept_users
 from tripcast.session import run_folder
-from tripcast.sources.tables import read_sessions, read_users
+from tripcast.sources.tables import LABELLED_USERS_SCHEMA, read_sessions, read_table, read_users
 
 NO_BOOKING = "NDF"
 PAIR = ["signup_app", "first_device_type"]
@@ -106,6 +109,27 @@ def action_outcome_report(spark: SparkSession, folder: str) -> DataFrame:
     return stored.where(F.col("column_name").isNotNull()).withColumn("lift", F.col("ndf_share") / usual)
 
 
+def booking_delay_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """(signup_month, delay_days, users, bookings, booked_share) over all labelled users with a readable account date.
+
+    ``booked_share`` is the share of the month's users who booked after this many days or fewer. Users are
+    counted per month and delay first, so the windows see one row for each.
+    """
+    signed, booked = parse_ymd("date_account_created"), parse_ymd(BOOKING_DATE)
+    users = read_table(spark, folder, "train_users", LABELLED_USERS_SCHEMA).where(signed.isNotNull())
+    counts = users.groupBy(
+        F.date_format(signed, "yyyy-MM").alias("signup_month"), F.datediff(booked, signed).alias("delay_days")
+    ).agg(F.count(F.lit(1)).alias("bookings"))
+    month = Window.partitionBy("signup_month")
+    # Users without a booking have no delay; they sort first and are left out of the running sum.
+    so_far = F.sum(F.when(F.col("delay_days").isNotNull(), F.col("bookings"))).over(month.orderBy("delay_days"))
+    return counts.select(
+        "signup_month", "delay_days", F.sum("bookings").over(month).alias("users"), "bookings", so_far.alias("_so_far")
+    ).where(F.col("delay_days").isNotNull()).select(
+        "signup_month", "delay_days", "users", "bookings", (F.col("_so_far") / F.col("users")).alias("booked_share")
+    )
+
+
 def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """(feature_a, feature_b, users, correlation) over kept users, from the written feature table."""
     from tripcast.plans.model_jobs import feature_table
