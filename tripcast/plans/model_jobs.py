@@ -247,7 +247,11 @@ def model_save_load(spark: SparkSession, folder: str, out_root: str | None = Non
 def save_trained_model(spark: SparkSession, folder: str, out_root: str) -> str:
     """Save the folder's destination model and its encoding under ``out_root``; return where."""
     trained = _trained(spark, folder)
-    model_dir = f"{out_root}/models/{vocab.MODEL_VERSION}_model"
+    return save_trained(spark, trained, f"{out_root}/models/{vocab.MODEL_VERSION}_model")
+
+
+def save_trained(spark: SparkSession, trained: TrainedDestinationModel, model_dir: str) -> str:
+    """Save a model and its encoding in ``model_dir``, as ``score_with_saved_model`` reads them."""
     trained.model.save(spark, model_dir)
     trained.encoding.save(spark, f"{model_dir}/encoding")
     return model_dir
