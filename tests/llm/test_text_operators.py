@@ -112,10 +112,27 @@ def test_whole_licence_texts(spark):
     texts = [*plain.values(), changed, mit[:300], plain["bsd"].replace("must retain", "may drop")]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.labels.split(",") for r in scan_licences(docs).collect()}
-    assert all(label in found[i] for i, (_, label) in enumerate(TEXTS))
+    assert [found[i] for i in range(len(TEXTS))] == [[label] for _, label in TEXTS]
     assert [found[i] for i in range(len(TEXTS), len(texts))] == [[""]] * 3
 
 
+def test_licence_notices_give_their_own_label_only(spark):
+    notices = {
+        "Creative Commons Attribution 4.0": "cc-by",
+        "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+        "Creative Commons Attribution-NoDerivatives 4.0": "cc-by-nd",
+        "Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "Creative Commons Attribution-Non Commercial-No Derivs 3.0": "cc-by-nc-nd",
+        "CC BY-SA 4.0, CC BY-SA 4.0": "cc-by-sa",
+        "GNU Lesser General Public License or Mozilla Public License 2.0": "lgpl,mpl-2",
+    }
+    rows = [*enumerate(notices), (0, next(iter(notices)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.labels) for r in scan_licences(docs).collect())
+    assert got == sorted([*enumerate(notices.values()), (0, "cc-by")])
+    assert scan_licences(docs.where("false")).collect() == []
+
+
 def test_template_regions():
     automaton = compile_template("by [the good] {2} holder", "x")
     length = lambda text: automaton.match(np.array([hash_word(w) for w in text.split()], np.uint64))

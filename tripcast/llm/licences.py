@@ -4,8 +4,9 @@ A template is plain wording with two kinds of markup: ``[words]`` may be missing
 ``{n}`` stands for up to n words of any kind, such as a holder's name. Everything else
 has to appear word for word; case and punctuation do not count. Whole licence texts are
 templates, so a text with changed or added conditions is not taken for the licence.
-Short notices that name a licence are templates of their own. A template compiles to an
-automaton over word hashes; it runs only where a text has the first word of some template.
+Short notices that name a licence are templates of their own. Of templates that match inside one
+another only the longest counts: a licence text that mentions another licence is not taken for both. A template
+compiles to an automaton over word hashes; it runs only where a text has the first word of some template.
 """
 
 from __future__ import annotations
@@ -41,13 +42,23 @@ NOTICES = (
     ("gnu general public license [as published by the free software foundation] [either] [version] [v] 2", "gpl-2"),
     ("gnu lesser general public license", "lgpl"),
     ("mozilla public license [version] [v] 2", "mpl-2"),
-    ("creative commons attribution [non] [commercial] [noncommercial] [{2}] [license]", "cc-by"),
-    ("creative commons attribution [non commercial] [noncommercial] share alike", "cc-by-sa"),
-    ("creative commons attribution non commercial", "cc-by-nc"),
-    ("creative commons attribution noncommercial", "cc-by-nc"),
-    ("cc by sa", "cc-by-sa"),
     ("cc by 4 0", "cc-by"),
 )
+# Conditions of Creative Commons licences: code and spellings. Non-commercial comes first, then one of the others.
+NON_COMMERCIAL = ("nc", ("non commercial", "noncommercial"))
+CHANGES = (("sa", ("share alike", "sharealike")), ("nd", ("no derivatives", "noderivatives", "no derivs", "noderivs")))
+
+
+def creative_commons_notices() -> tuple[tuple[str, str], ...]:
+    """Notices of all Creative Commons attribution licences, by name and by code."""
+    found = [("creative commons attribution", "cc-by")]
+    for code, spellings in (None, ("",)), NON_COMMERCIAL:
+        for change, ways in (None, ("",)), *CHANGES:
+            codes = [c for c in (code, change) if c]
+            if codes:
+                found.append((" ".join(["cc by", *codes]), "-".join(["cc-by", *codes])))
+                found += [(f"creative commons attribution {a} {b}", found[-1][1]) for a in spellings for b in ways]
+    return tuple(found)
 
 
 def licence_texts() -> tuple[tuple[str, str], ...]:
@@ -112,6 +123,18 @@ def compile_template(template: str, label: str) -> Automaton:
     return made
 
 
+def outermost(matches: list[tuple]) -> list[tuple]:
+    """Matches (start, length, ...) that don't lie inside a longer one."""
+    kept, reach, widest = [], -1, None
+    for match in sorted(matches, key=lambda m: (m[0], -m[1])):
+        span = match[:2]
+        if sum(span) > reach or span == widest:
+            kept.append(match)
+        if sum(span) > reach:
+            reach, widest = sum(span), span
+    return kept
+
+
 def _scan(phrases: tuple, templates: tuple):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automata = [(compile_template(*t), i < len(phrases)) for i, t in enumerate((*phrases, *templates))]
@@ -130,6 +153,7 @@ def _scan(phrases: tuple, templates: tuple):
                         if length := automaton.match(words.hashes[place : words.bounds[owner + 1]]):
                             found.setdefault(owner, []).append((place - int(words.bounds[owner]), length, automaton.label, base))
                 rows = [found.get(i, []) for i in range(len(texts))]
+                rows = [[m for m in row if m[3]] + outermost([m for m in row if not m[3]]) for row in rows]
                 starts = [[place for place, _, _, base in row if base] for row in rows]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -154,10 +178,11 @@ def scan_licences(docs: DataFrame, phrases: tuple = PHRASES, templates: tuple |
     Words are runs of ASCII letters, digits and anything beyond ASCII; A-Z count as a-z.
     ``n_base`` counts all places of ``phrases``; ``first_word`` and ``last_word`` are the
     first and last of those places, null if there are none. ``labels`` adds those of
-    ``templates``, by default whole licence texts and short notices. ``score`` is 0 without a match and nears 1 with the longest match:
-    n words give 1 - 1 / (n + 1). A null text counts as empty.
+    ``templates``, by default whole licence texts and short notices; a match inside that of a longer template
+    adds none. ``score`` is 0 without a match and nears 1 with the longest match:
+    n words give 1 - 1 / (n + 1). A null text counts as empty. Repeated rows are scanned and returned one by one.
     """
-    templates = (*licence_texts(), *NOTICES) if templates is None else templates
+    templates = (*licence_texts(), *NOTICES, *creative_commons_notices()) if templates is None else templates
     schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scan(phrases, templates), schema)
 
