@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripcast.sources.csv_records import PART_BYTES, read_csv_records
 from tripcast.sources.tables import LABELLED_USERS_SCHEMA, SESSIONS_SCHEMA
 
 USERS_SCHEMA = LABELLED_USERS_SCHEMA
@@ -28,28 +29,26 @@ def read_raw_csv(
     spark: SparkSession,
     paths: str | list[str],
     schema: T.StructType,
-    multi_line: bool = True,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Read headered CSV into ``schema``, keeping null, '' and '-unknown-' apart.
 
     ``NA`` gives null in every column; an empty field gives '' in text
     columns and null in number columns. Text is never trimmed. Numbers are
-    parsed exactly from their text (a 64-bit integer stays exact).
-    ``multi_line`` allows quoted line breaks; it makes each file one task,
-    so large inputs should come as many files.
+    parsed exactly from their text (a 64-bit integer stays exact). Quoted
+    values may hold line breaks; a file of over ``part_bytes`` is still read
+    by several tasks.
     """
-    header_schema = _text_schema(schema)
-    raw = (
-        spark.read.schema(header_schema)
-        .option("header", True)
-        .option("multiLine", multi_line)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(paths)
-    )
+    options = {
+        "multiLine": "true",
+        "quote": '"',
+        "escape": '"',
+        "mode": "FAILFAST",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+    records = read_csv_records(spark, paths, part_bytes)
+    raw = records.select(F.from_csv("record", _text_schema(schema).toDDL(), options).alias("row")).select("row.*")
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
