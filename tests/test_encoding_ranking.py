@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tripcast.operators.encoding import fit_rare_pooling
+from tripcast.operators.encoding import fit_rare_pooling, frequent_level_counts, level_frequencies
 from tripcast.operators.ranking import decode_labels, long_format, ndcg_gains, top_k_indices
 
 
@@ -64,3 +64,20 @@ def test_user_without_ranking_counts_as_miss(spark):
     truth = spark.createDataFrame([("a", "US", "p"), ("b", "US", "p")], "id string, country_destination string, board string")
     gains = {r["id"]: (r["gain"], r["wrong"]) for r in ndcg_gains(ranked, truth).collect()}
     assert gains == {"a": (1.0, 0), "b": (0.0, 1)}
+
+
+def test_levels_of_a_column_of_many_values(spark):
+    # Made-up referrers: a few common ones among 60,000 that occur once, in an order that hides them.
+    n = 100_000
+    spread = (F.col("id") * 7919) % n
+    level = F.when(spread < 1000, "exact").when(spread < 1999, "below").when(spread < 5000, None).when(
+        spread < 40_000, F.concat(F.lit("often"), spread % 20)
+    ).otherwise(F.concat(F.lit("once"), F.col("id")))
+    df = spark.range(n, numPartitions=7).select("id", level.alias("x"), F.lit("same").alias("y"))
+    model = fit_rare_pooling(df, ["x", "y"], share=0.01)
+    exact = {r["level"]: r["users"] for r in level_frequencies(df, ["x"]).collect()}
+    assert model.columns["x"].counts == {lv: users for lv, users in exact.items() if users >= 1000}
+    assert "exact" in model.columns["x"].kept and "below" not in model.columns["x"].kept and model.columns["x"].null_kept
+    assert sum(model.columns["x"].counts.values()) + model.columns["x"].rare_users == n
+    assert (model.columns["y"].kept, model.columns["y"].has_rare) == (["same"], False)
+    assert frequent_level_counts(df, ["x"], 0.01).count() <= 2 / 0.01 + 2

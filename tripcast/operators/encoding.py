@@ -1,11 +1,10 @@
 """Categorical encoding: level counts, rare-level pooling, one-hot, labels.
 
-Fitting counts levels in one pass over all categorical columns (an unpivot
-followed by one grouped count), so the only shuffle carries one partial row
-per (column, level) per partition. Only the *kept* levels come back to the
-driver; at a pooling share s at most 1/s levels per column can be kept, so
-the collected fit is bounded however large the table grows. The rare set is
-never collected.
+At a pooling share s at most 1/s levels per column can be kept. Fitting first
+finds at most 2/s candidates per column, among them every level that can be
+kept, with a frequent-items summary that tasks merge. It then counts only
+those exactly and all others together. Neither the shuffle nor what comes
+back to the driver grows with the number of distinct values.
 """
 
 from __future__ import annotations
@@ -166,48 +165,51 @@ class EncodingModel:
         return cls.from_json(spark.read.json(path).first()["model"])
 
 
+def frequent_level_counts(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
+    """(column_name, level, other, users): exact counts of all levels that hold at least ``share`` of the rows.
+
+    Some rarer levels may be among them. The remaining ones are one row per column, with ``other`` set.
+    """
+    names = [f"_c{i}" for i in range(len(columns))]
+    values = df.select(*[F.col(c).cast("string").alias(n) for c, n in zip(columns, names)])
+    found = values.freqItems(names, share / 2).first()
+    entries = []
+    for column, name, items in zip(columns, names, found):
+        listed = F.col(name).isNull() | F.col(name).isin([v for v in items if v is not None])
+        entries.append(
+            F.struct(F.lit(column).alias("column_name"), F.when(listed, F.col(name)).alias("level"), (~listed).alias("other"))
+        )
+    return values.select(F.explode(F.array(*entries)).alias("kv")).groupBy("kv.column_name", "kv.level", "kv.other").agg(
+        F.count(F.lit(1)).alias("users")
+    )
+
+
 def fit_rare_pooling(
     df: DataFrame,
     columns: Sequence[str],
     share: float = vocab.RARE_SHARE,
     rare_token: str = vocab.RARE_TOKEN,
     null_token: str = vocab.NULL_TOKEN,
-    counts: DataFrame | None = None,
 ) -> EncodingModel:
     """Fit pooling: a level held by strictly fewer than share x rows is rare.
 
-    Null is a level like any other. Only kept levels (at most 1/share per
-    column) and per-column summaries are collected.
+    Null is a level like any other. ``share`` must be at least 0.0002.
     """
-    counts = level_frequencies(df, columns) if counts is None else counts
-    counts = counts.cache()
-    try:
-        totals = counts.groupBy("column_name").agg(F.sum("users").alias("n")).collect()
-        rows = int(totals[0]["n"]) if totals else 0
-        threshold = share * rows
-        kept_rows = counts.where(F.col("users") >= F.lit(threshold)).collect()
-        rare_rows = (
-            counts.where(F.col("users") < F.lit(threshold))
-            .groupBy("column_name")
-            .agg(
-                F.sum("users").alias("rare_users"),
-            )
-            .collect()
-        )
-    finally:
-        counts.unpersist()
+    counts = frequent_level_counts(df, columns, share).collect() if columns else []
+    rows = sum(r["users"] for r in counts if r["column_name"] == columns[0])
+    threshold = share * rows
     model_cols = {c: ColumnLevels([], False, False, {}) for c in columns}
-    for r in kept_rows:
+    for r in counts:
         lv = model_cols[r["column_name"]]
+        if r["other"] or r["users"] < threshold:
+            lv.has_rare = True
+            lv.rare_users += r["users"]
+            continue
         if r["level"] is None:
             lv.null_kept = True
         else:
             lv.kept.append(r["level"])
-        lv.counts[r["level"]] = int(r["users"])
-    for r in rare_rows:
-        lv = model_cols[r["column_name"]]
-        lv.has_rare = True
-        lv.rare_users = int(r["rare_users"])
+        lv.counts[r["level"]] = r["users"]
     for lv in model_cols.values():
         lv.kept.sort()
     return EncodingModel(model_cols, rows, threshold, rare_token, null_token)
