@@ -219,6 +219,13 @@ def _margins(trees: list[list[dict]], bins: np.ndarray, k: int) -> np.ndarray:
 
 # Model ----------------------------------------------------------------
 
+def compare_feature_order(stored: list[str], present: list[str]) -> list[tuple[str, str, int | None]]:
+    """Mismatches as (feature, missing or extra, stored position); the order of ``present`` is free."""
+    known, given = set(stored), set(present)
+    missing = [(name, "missing", i) for i, name in enumerate(stored) if name not in given]
+    return missing + [(name, "extra", None) for name in present if name not in known]
+
+
 @dataclass
 class BoostedTreesModel:
     labels: list[str]
@@ -233,7 +240,7 @@ class BoostedTreesModel:
         return len(self.labels)
 
     def check_input(self, columns) -> None:
-        missing = [f for f in self.features if f not in columns]
+        missing = [name for name, status, _ in compare_feature_order(self.features, columns) if status == "missing"]
         if missing:
             raise ValueError(f"input lacks {len(missing)} trained feature(s): {missing[:10]}")
 

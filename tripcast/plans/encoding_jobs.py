@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.functions import vocab
+from tripcast.operators.boosting import compare_feature_order
 from tripcast.operators.encoding import label_dictionary, level_frequencies as count_levels
 from tripcast.operators.users import ID, LABEL
 from tripcast.plans import features as fx
@@ -95,25 +96,24 @@ def label_encode(spark: SparkSession, folder: str, store_path: str | None = None
     return spark.read.parquet(path)
 
 
-def compare_feature_order(stored: list[str], present: list[str]) -> list[tuple[str, str, int | None]]:
-    """Mismatches as (feature, missing or extra, stored position); the order of ``present`` is free."""
-    missing = [(name, "missing", i) for i, name in enumerate(stored) if name not in set(present)]
-    return missing + [(name, "extra", None) for name in present if name not in set(stored)]
-
-
-def feature_table_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+def feature_table_schema_check(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """What a table of unlabelled users would lack, or have too much, for a model fitted on labelled ones.
 
     Each group's encoding is fitted on its own, as if the new table had been encoded
-    anew; the features compared are its (column, level) indicators.
+    anew; the features compared are its (column, level) indicators. The labelled users' feature
+    order is stored as a table of (position, feature) and read back, as in a later scoring run.
     """
     prepared = _prepared(spark, folder)
 
     def names(users: DataFrame) -> list[str]:
-        counts = fx.fit_encoding(users).pooled_counts(spark).collect()
-        return sorted((f"{r.column_name}_{r.level}" for r in counts), key=str.encode)
-
-    found = compare_feature_order(names(prepared.where(F.col(LABEL).isNotNull())), names(prepared.where(F.col(LABEL).isNull())))
+        enc = fx.fit_encoding(users)
+        return sorted((f"{column}_{level}" for column in enc.columns for level in enc.levels(column)), key=str.encode)
+
+    path = store_path or run_folder(spark, "feature-order")
+    order = list(enumerate(names(prepared.where(F.col(LABEL).isNotNull()))))
+    spark.createDataFrame(order, "position int, feature string").coalesce(1).write.mode("errorifexists").parquet(path)
+    stored = [r["feature"] for r in spark.read.parquet(path).orderBy("position").collect()]
+    found = compare_feature_order(stored, names(prepared.where(F.col(LABEL).isNull())))
     return spark.createDataFrame(found, "feature string, status string, position int")
 
 
