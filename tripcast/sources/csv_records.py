@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PART_BYTES = 128 * 1024 * 1024
+PART_BYTES = 32 * 1024 * 1024
 
 # Complete fields, then one whose quotes are still open where the line ends.
 # A quote opens a value only as its first character; two quotes stand for one.
@@ -79,6 +79,10 @@ def _joined_lines(inside: set[tuple[str, int]]):
                     rows += rest()
                     part, held, is_open = key, [], key in inside
                     continued, first = is_open, key[1] == 0
+                if not is_open and not lines.str.contains('"', regex=False).any():
+                    yield _frame({"first": [first] + [False] * (len(lines) - 1), "record": lines.to_numpy()})
+                    first = False
+                    continue
                 for line in lines:
                     held.append(line)
                     is_open = open_after(line, is_open)
@@ -91,9 +95,9 @@ def _joined_lines(inside: set[tuple[str, int]]):
     return join
 
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
+def _frame(rows: list[tuple] | dict) -> pd.DataFrame:
     frame = pd.DataFrame(rows, columns=["file", "start", "first", "piece", "record"])
-    return frame.astype({"piece": "Int32"})
+    return frame.astype({"start": "Int64", "piece": "Int32"})
 
 
 def read_csv_records(spark: SparkSession, paths: str | list[str], part_bytes: int = PART_BYTES) -> DataFrame:
