@@ -1,0 +1,17 @@
+import random
+
+from tripcast.llm.piece_encoding import PieceLattice, read_model
+
+
+def test_words_searched_together_get_the_same_entries():
+    # Made-up words: plain ones, others with marks, accents, unknown characters, repeats and great length.
+    rng = random.Random(8)
+    letters = "etaoinshrdlu" * 4 + "qzxé ßÿ01-_/.,;:!\n\t\x00日本😀Ж"
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 14))) for _ in range(4000)]
+    texts = [" ".join(words[i : i + 50]) for i in range(0, 4000, 50)] + ["a" * 40, "ab" * 16, "end" + "\n" * 2000, " "]
+    together, single = PieceLattice(read_model()), PieceLattice(read_model())
+    together.learn(texts)
+    assert len(together) > 1000
+    assert all(single[word] == entry for word, entry in together.items())
+    assert [together.segmentations(text, 3) for text in texts] == [single.segmentations(text, 3) for text in texts]
+    together.learn([])

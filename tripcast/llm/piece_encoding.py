@@ -34,6 +34,73 @@ MARKS = frozenset(".,;:!?)%$&*#\n")
 
 _WORD = re.compile(" *[^ ]+| +")
 
+# Words of up to so many characters below this code point are searched together, by length.
+TOGETHER_LENGTH = 32
+TOGETHER_CODES = 256
+
+
+class WordBatches:
+    """The forward Viterbi pass of ``PieceLattice`` over many words of one length at a time.
+
+    The pieces made only of known characters form a trie: ``after[node, character]`` is the next
+    node, 0 where no piece goes on. It covers words whose every character is a piece.
+    """
+
+    def __init__(self, pieces: dict[str, tuple[tuple[int, ...], float]]) -> None:
+        self.known = np.zeros(0x110000, bool)
+        self.known[[ord(piece) for piece in pieces if len(piece) == 1 and ord(piece) < TOGETHER_CODES]] = True
+        covered = {piece: hit for piece, hit in pieces.items() if all(self.known[ord(c)] for c in piece)}
+        nodes = {"": 1}
+        for piece in covered:
+            for n in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:n], len(nodes) + 1)
+        self.after = np.zeros((len(nodes) + 1, TOGETHER_CODES), np.int32)
+        self.piece, self.score = np.full(len(nodes) + 1, -1, np.int32), np.zeros(len(nodes) + 1)
+        for text, node in nodes.items():
+            if text:
+                self.after[nodes[text[:-1]], ord(text[-1])] = node
+            if text in covered:
+                (self.piece[node],), self.score[node] = covered[text]
+
+    def search(self, words: list[str]) -> Iterator[tuple[str, tuple[float, bytes, float]]]:
+        """The entries of ``words``, all of one length; words with other characters are left out."""
+        size = len(words[0])
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, size)
+        covered = self.known[codes].all(axis=1)
+        words, codes = list(itertools.compress(words, covered)), codes[covered].T
+        count = len(words)
+        first, second = np.full((2, size + 1, count), -np.inf)
+        first[0] = 0.0
+        start_of, piece_of = np.zeros((2, size + 1, count), np.int32)
+        for start in range(size):
+            at, node = np.arange(count), np.ones(count, np.int32)
+            for end in range(start + 1, size + 1):
+                node = self.after[node, codes[end - 1, at]]
+                at, node = at[node > 0], node[node > 0]
+                if not len(at):
+                    break
+                hit = self.piece[node] >= 0
+                to, found = at[hit], node[hit]
+                score, best = self.score[found], first[end, to]
+                total = first[start, to] + score
+                better = total > best
+                runner_up = np.where(better, best, np.maximum(second[end, to], total))
+                second[end, to] = np.maximum(runner_up, second[start, to] + score)
+                to, found = to[better], found[better]
+                first[end, to], start_of[end, to], piece_of[end, to] = total[better], start, self.piece[found]
+        ids, begin = np.zeros((count, size), "<i4"), np.full(count, size)
+        at, left = np.full(count, size), np.arange(count)
+        while len(left):
+            begin[left] -= 1
+            ids[left, begin[left]] = piece_of[at[left], left]
+            at[left] = start_of[at[left], left]
+            left = left[at[left] > 0]
+        data, row = ids.tobytes(), 4 * size
+        cuts = (4 * begin + row * np.arange(count)).tolist()
+        entries = zip(words, first[size].tolist(), cuts, (first[size] - second[size]).tolist(), strict=True)
+        for i, (word, score, cut, lost) in enumerate(entries, 1):
+            yield word, (score, data[cut : i * row], lost)
+
 
 class PieceLattice(dict):
     """Pieces of one model, and for each word: (best score, ids, score lost by the second best).
@@ -64,6 +131,7 @@ class PieceLattice(dict):
         self.prefixes: dict[str, tuple] = {piece[:n]: () for piece in pieces for n in range(2, len(piece))}
         self.inside = {piece[n : n + 2] for piece in pieces for n in range(len(piece) - 1)}
         self.prefixes |= {piece[:1]: self._spell(piece[0]) for piece in pieces} | pieces
+        self.batches = WordBatches(pieces)
 
     def _spell(self, character: str) -> tuple[tuple[int, ...], float]:
         spelled = character.encode("utf-8", "replace")
@@ -83,10 +151,28 @@ class PieceLattice(dict):
             steps.append(found)
         return steps
 
-    def __missing__(self, word: str) -> tuple[float, bytes, float]:
+    def _before_marks(self, word: str) -> int:
+        """Where the marks begin that end the word and stand apart: no piece holds one and the character before it."""
         end = len(word)
         while end > 1 and word[end - 1] in MARKS and word[end - 2 : end] not in self.inside:
-            end -= 1  # no piece holds the last two characters, so the mark's lattice stands apart
+            end -= 1
+        return end
+
+    def learn(self, texts: list[str]) -> None:
+        """Search the new words of many texts together and remember them."""
+        words = {word for text in texts for word in _WORD.findall(" " + text) if word not in self}
+        words = {word[: self._before_marks(word)] for word in words}
+        by_length: dict[int, list[str]] = {}
+        for word in words:
+            if len(word) <= TOGETHER_LENGTH and word not in self:
+                by_length.setdefault(len(word), []).append(word)
+        if len(self) + len(words) > REMEMBERED_WORDS:
+            self.clear()
+        for same_length in by_length.values():
+            self.update(self.batches.search(same_length))
+
+    def __missing__(self, word: str) -> tuple[float, bytes, float]:
+        end = self._before_marks(word)
         if end < len(word):
             scores, parts, lost = zip(self[word[:end]], *map(self.__getitem__, word[end:]), strict=True)
             return self._remember(word, (sum(scores), b"".join(parts), min(lost)))
@@ -203,6 +289,7 @@ def encode_texts(docs: DataFrame, model: bytes, best: int = BEST) -> DataFrame:
         for batch in batches:
             for at, texts in chunks(batch.column("text")):
                 plain = texts.to_pylist()
+                pieces.learn([text for text in plain if text])
                 found = [pieces.segmentations(text, best) for text in plain]
                 restored = [again == text for again, text in zip(pieces.decode([f[0][1] for f in found]), plain, strict=True)]
                 counts = [len(f) for f in found]
