@@ -2,7 +2,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripcast.operators.boosting import BoostedTreesModel, BoostedTreesTrainer, BoostParams, assemble, feature_cuts, training_curve
+from tripcast.operators.boosting import (
+    BoostedTreesModel,
+    BoostedTreesTrainer,
+    BoostParams,
+    Tree,
+    _leaf_by_bins,
+    _leaf_by_values,
+    _packed,
+    _unpacked,
+    assemble,
+    feature_cuts,
+    training_curve,
+)
 
 
 def _stump_rows(spark):
@@ -157,3 +169,23 @@ def test_trees_equal_a_plain_search_over_all_rows(spark, scratch):
             v = x[:, tree.feature[node]]
             left = at & np.where(np.isnan(v), tree.missing_left[node], v < tree.threshold[node])
             reached[tree.left[node]], reached[tree.right[node]] = left, at & ~left
+
+
+def test_packed_rows_of_uneven_length_are_read_back():
+    values, ends = np.array([5, 6, 7, 8], dtype=np.int32), np.array([0, 3, 3, 4])
+    packed = _packed(values, ends)
+    for part, expected in ((packed, (values, ends)), (packed.slice(1), (values[3:], [0, 0, 1]))):
+        found = _unpacked(part, np.int32)
+        assert found[0].tolist() == list(expected[0]) and found[1].tolist() == list(expected[1])
+
+
+def test_rows_walk_to_leaves_of_uneven_depth():
+    tree = Tree()
+    tree.feature[0], tree.split_bin[0], tree.threshold[0], tree.missing_left[0] = 1, 2, 3.0, False
+    tree.left[0], tree.right[0] = tree.add_children()
+    tree.feature[2], tree.split_bin[2], tree.threshold[2], tree.missing_left[2] = 0, 0, 1.0, True
+    tree.left[2], tree.right[2] = tree.add_children()
+    bins = np.array([[0, 2], [0, 3], [1, 3], [-1, -1], [1, -1]], dtype=np.int16)
+    values = np.where(bins < 0, np.nan, bins.astype(float))
+    assert _leaf_by_bins(tree.arrays(), bins).tolist() == [1, 3, 4, 3, 4]
+    assert _leaf_by_values(tree.arrays(), values).tolist() == [1, 3, 4, 3, 4]

@@ -138,34 +138,29 @@ class Tree:
 
 # numpy kernels (run inside Spark tasks) -----------------------------------
 
-def _leaf_by_bins(t: dict, bins: np.ndarray) -> np.ndarray:
-    n = bins.shape[0]
+def _leaves(t: dict, x: np.ndarray, goes_left) -> np.ndarray:
+    """Leaf of every row of ``x``; ``goes_left`` tells by the rows' values at their nodes, and the nodes."""
+    n, width = x.shape
     node = np.zeros(n, dtype=np.int64)
-    rows = np.arange(n)
-    while True:
-        f = t["feature"][node]
-        internal = f >= 0
-        if not internal.any():
-            return node
-        b = bins[rows, np.where(internal, f, 0)]
-        go_left = np.where(b == MISSING_BIN, t["missing_left"][node], b <= t["split_bin"][node])
-        nxt = np.where(go_left, t["left"][node], t["right"][node])
-        node = np.where(internal, nxt, node)
+    leaf = t["feature"] < 0
+    # A leaf's children are the leaf itself, so rows may take further steps there.
+    feature, itself = np.where(leaf, 0, t["feature"]), np.arange(len(leaf))
+    children = np.stack([np.where(leaf, itself, t["right"]), np.where(leaf, itself, t["left"])], axis=1).ravel()
+    flat, first = x.ravel(), np.arange(n) * width
+    while not leaf.take(node).all():
+        node = children.take(2 * node + goes_left(flat.take(first + feature.take(node)), node))
+    return node
+
+
+def _leaf_by_bins(t: dict, bins: np.ndarray) -> np.ndarray:
+    split, missing_left = t["split_bin"].astype(bins.dtype), t["missing_left"]
+    # A missing value's bin lies below all others.
+    return _leaves(t, bins, lambda b, node: (b <= split.take(node)) & ((b != MISSING_BIN) | missing_left.take(node)))
 
 
 def _leaf_by_values(t: dict, x: np.ndarray) -> np.ndarray:
-    n = x.shape[0]
-    node = np.zeros(n, dtype=np.int64)
-    rows = np.arange(n)
-    while True:
-        f = t["feature"][node]
-        internal = f >= 0
-        if not internal.any():
-            return node
-        v = x[rows, np.where(internal, f, 0)]
-        go_left = np.where(np.isnan(v), t["missing_left"][node], v < t["threshold"][node])
-        nxt = np.where(go_left, t["left"][node], t["right"][node])
-        node = np.where(internal, nxt, node)
+    threshold, missing_left = t["threshold"], t["missing_left"]
+    return _leaves(t, x, lambda v, node: (v < threshold.take(node)) | (np.isnan(v) & missing_left.take(node)))
 
 
 def _softmax(m: np.ndarray) -> np.ndarray:
@@ -210,6 +205,51 @@ def _list_matrix(col: pa.Array, width: int, dtype) -> np.ndarray:
     return values.astype(dtype, copy=False).reshape(-1, width)
 
 
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary value per row; ``ends`` says where each row's part of ``values`` ends, from 0."""
+    offsets = (ends * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _packed_rows(values: np.ndarray) -> pa.Array:
+    return _packed(values.ravel(), np.arange(len(values) + 1) * values.shape[1])
+
+
+def _unpacked(col: pa.Array, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and ends that ``_packed`` was given."""
+    _, offsets, data = col.cast(pa.binary()).buffers()
+    ends = np.frombuffer(offsets, np.int32)[col.offset:col.offset + len(col) + 1]
+    size = np.dtype(dtype).itemsize
+    return np.frombuffer(data, dtype, (ends[-1] - ends[0]) // size, ends[0]), (ends - ends[0]) // size
+
+
+class Cells:
+    """Places of all (feature, bin) pairs in one flat histogram; a feature's last one holds missing values."""
+
+    def __init__(self, n_bins: list[int]):
+        self.width, self.slots = len(n_bins), max(n_bins) + 1
+        self.used = np.arange(self.slots) < np.array(n_bins)[:, None]
+        self.used[:, -1] = True
+        self.places = np.cumsum(self.used).reshape(self.used.shape) - 1
+        self.starts, self.size = self.places[:, 0], int(self.used.sum())
+
+    def of(self, bins: np.ndarray) -> np.ndarray:
+        return self.places[np.arange(self.width), np.where(bins == MISSING_BIN, self.slots - 1, bins)]
+
+    def most_common(self, binned: DataFrame) -> np.ndarray:
+        """Each feature's cell that most of the binned rows are in."""
+        def count(batches):
+            counts = np.zeros(self.size, dtype=np.int64)
+            for batch in batches:
+                counts += np.bincount(self.of(_list_matrix(batch.column(0), self.width, np.int16)).ravel(), minlength=self.size)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(self.size), pa.int32()), pa.array(counts)], names=["cell", "n"])
+
+        counts = np.zeros(self.size, dtype=np.int64)
+        for cell, n in binned.select("bins").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n")).collect():
+            counts[cell] = n
+        return np.array([a + np.argmax(counts[a:b]) for a, b in zip(self.starts, [*self.starts[1:], self.size])])
+
+
 def _margins(trees: list[list[dict]], bins: np.ndarray, k: int) -> np.ndarray:
     m = np.zeros((bins.shape[0], k), dtype=np.float64)
     for round_trees in trees:
@@ -431,12 +471,14 @@ class BoostedTreesTrainer:
             trees.append([Tree.from_dict(d) for d in self._read_json(spark, f"round_{r + 1:04d}")])
         binned = spark.read.parquet(spec["binned"])
         state = None
+        cells = Cells(n_bins)
+        common = cells.most_common(binned) if len(trees) < p.num_rounds else None
         try:
             for r in range(len(trees), p.num_rounds):
                 before = state
                 anew = before is None or r % MARGIN_ROUNDS == 0
-                state = self._with_margins(binned if anew else before, trees if anew else trees[-1:], k, width).persist()
-                round_trees = self._grow_round(state, r, k, width, n_bins, cuts)
+                state = self._with_margins(binned if anew else before, trees if anew else trees[-1:], k, cells, common).persist()
+                round_trees = self._grow_round(state, r, k, cells, common, n_bins, cuts)
                 if before is not None:
                     before.unpersist()
                 trees.append(round_trees)
@@ -489,40 +531,48 @@ class BoostedTreesTrainer:
             for batch in batches:
                 if batch.num_rows == 0:
                     continue
-                x = _list_matrix(batch.column(2), width, np.float64)
-                b = np.empty(x.shape, dtype=np.int16)
-                for j in range(width):
-                    col = x[:, j]
-                    bj = np.searchsorted(cut_arrays[j], col, side="right").astype(np.int16)
-                    bj[np.isnan(col)] = MISSING_BIN
-                    b[:, j] = bj
+                x = np.ascontiguousarray(_list_matrix(batch.column(2), width, np.float64).T)
+                b = np.stack([np.searchsorted(cut, col, side="right").astype(np.int16) for cut, col in zip(cut_arrays, x)])
+                b[np.isnan(x)] = MISSING_BIN
+                b = np.ascontiguousarray(b.T)
                 bins = pa.FixedSizeListArray.from_arrays(pa.array(b.ravel(), pa.int16()), width).cast(pa.list_(pa.int16()))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), bins], names=["row_hash", "y", "bins"])
 
         spark = table.sparkSession
-        rows = src.count()
+        rows = table.where(F.col(label_col).isNotNull()).count()
         parts = self.partitions or max(1, min(spark.sparkContext.defaultParallelism, -(-rows // MIN_ROWS_PER_TASK)))
-        src.repartition(parts).mapInArrow(to_bins, out_schema).write.mode("errorifexists").parquet(path)
+        src.mapInArrow(to_bins, out_schema).repartition(parts).write.mode("errorifexists").parquet(path)
 
-    def _with_margins(self, rows: DataFrame, trees: list[list[Tree]], k: int, width: int) -> DataFrame:
-        """Binned rows with the margins of ``trees``, on top of margins that they may already have."""
+    def _with_margins(self, rows: DataFrame, trees: list[list[Tree]], k: int, cells: Cells, common: np.ndarray) -> DataFrame:
+        """Binned rows with the margins of ``trees``, on top of margins that they may already have.
+
+        Each row's bins, the cells that it is in other than the ``common`` ones, and its margins are packed
+        into one binary value each, which tasks read without a copy.
+        """
         added = [[t.arrays() for t in rt] for rt in trees]
-        names = ["row_hash", "y", "bins", "margin"]
-        schema = T.StructType([rows.schema[n] for n in names[:3]] + [T.StructField("margin", T.ArrayType(T.DoubleType(), False))])
+        width = cells.width
 
         def add_margins(batches):
             for batch in batches:
                 if batch.num_rows == 0:
                     continue
-                m = _margins(added, _list_matrix(batch.column(2), width, np.int16), k)
-                if batch.num_columns == 4:
-                    m += _list_matrix(batch.column(3), k, np.float64)
-                col = pa.FixedSizeListArray.from_arrays(pa.array(m.ravel()), k).cast(pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:3], col], names=names)
-
-        return rows.mapInArrow(add_margins, schema)
-
-    def _grow_round(self, state, r, k, width, n_bins, cuts) -> list[Tree]:
+                if batch.num_columns == 5:
+                    packed = batch.columns[2:4]
+                    bins = _unpacked(packed[0], np.int16)[0].reshape(-1, width)
+                    m = _unpacked(batch.column(4), np.float64)[0].reshape(-1, k) + _margins(added, bins, k)
+                else:
+                    bins = _list_matrix(batch.column(2), width, np.int16)
+                    cell = cells.of(bins)
+                    rare = cell != common
+                    ends = np.append(0, np.cumsum(rare.sum(axis=1)))
+                    packed = [_packed_rows(bins), _packed(cell[rare].astype(np.int32), ends)]
+                    m = _margins(added, bins, k)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], *packed, _packed_rows(m)],
+                                                 names=["row_hash", "y", "bins", "cells", "margin"])
+
+        return rows.mapInArrow(add_margins, "row_hash long, y int, bins binary, cells binary, margin binary")
+
+    def _grow_round(self, state, r, k, cells, common, n_bins, cuts) -> list[Tree]:
         p = self.params
         # Trees are numbered through all classes, once per parallel tree: tree c is of class c % k.
         n_trees = k * p.parallel_trees
@@ -535,7 +585,7 @@ class BoostedTreesTrainer:
         for depth in range(p.max_depth):
             if not active:
                 break
-            results, reduced = self._level(state, round_trees, siblings, kept, depth + 1 < p.max_depth, r, k, width, n_bins)
+            results, reduced = self._level(state, round_trees, siblings, kept, depth + 1 < p.max_depth, r, k, cells, common, n_bins)
             if kept is not None:
                 kept.unpersist()
             kept, siblings, next_active = reduced, {}, {}
@@ -572,19 +622,14 @@ class BoostedTreesTrainer:
             round_trees[c].value[node] = p.leaf_value(g, h)
         return round_trees
 
-    def _level(self, state, round_trees, siblings, kept, keep, r, k, width, n_bins) -> tuple[dict, DataFrame]:
+    def _level(self, state, round_trees, siblings, kept, keep, r, k, cells, common, n_bins) -> tuple[dict, DataFrame]:
         """Best splits of all nodes of a level by (tree, node), and the reduced histograms behind them.
 
         ``kept`` holds those of the level before, None at the roots. Histograms are grouped by
         their nodes' parent. Without ``keep`` the result holds none, as no level follows.
         """
         p = self.params
-        nb = max(n_bins) + 1  # last slot holds missing values
-        # Histograms hold only the slots that a feature has; ``cells`` gives their places.
-        slots = np.arange(nb) < np.array(n_bins)[:, None]
-        slots[:, -1] = True
-        cells = np.cumsum(slots).reshape(width, nb) - 1
-        starts, size = cells[:, 0], int(slots.sum())
+        width, nb, slots, starts, size = cells.width, cells.slots, cells.used, cells.starts, cells.size
         partial = [t.arrays() for t in round_trees]
         positions = {c: sorted(small for (cc, _), (small, _) in siblings.items() if cc == c) for c in range(len(round_trees))}
         group_of = {(c, small): parent for (c, parent), (small, _) in siblings.items()}
@@ -611,34 +656,33 @@ class BoostedTreesTrainer:
         def histograms(batches):
             acc = {c: np.zeros((2, len(nodes) * size)) for c, nodes in nodes_by_class.items() if nodes}
             totals = {c: np.zeros((2, len(nodes_by_class[c]))) for c in acc}
-            common = None
             for batch in batches:
                 if batch.num_rows == 0:
                     continue
                 row_hash = batch.column(0).to_numpy(zero_copy_only=False)
-                y = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-                bins = _list_matrix(batch.column(2), width, np.int16)
-                m = _list_matrix(batch.column(3), k, np.float64)
-                prob = _softmax(m)
-                onehot = np.zeros_like(prob)
-                onehot[np.arange(len(y)), y] = 1.0
-                grad = prob - onehot
-                hess = np.maximum(2.0 * prob * (1.0 - prob), _HESS_FLOOR)
-                cell = cells[np.arange(width), np.where(bins == MISSING_BIN, nb - 1, bins)]
-                if common is None:
-                    counts = np.bincount(cell.ravel(), minlength=size)
-                    common = np.array([a + np.argmax(counts[a:b]) for a, b in zip(starts, [*starts[1:], size])])
-                at_row, at_feature = np.nonzero(cell != common)
-                at_cell = cell[at_row, at_feature]
+                y = batch.column(1).to_numpy(zero_copy_only=False)
+                bins = _unpacked(batch.column(2), np.int16)[0].reshape(-1, width)
+                at_cell, ends = _unpacked(batch.column(3), np.int32)
+                at_row = np.repeat(np.arange(len(y)), np.diff(ends))
+                at_cell = at_cell.astype(np.int64)
+                prob = _softmax(_unpacked(batch.column(4), np.float64)[0].reshape(-1, k))
+                hess = np.ascontiguousarray(np.maximum(2.0 * prob * (1.0 - prob), _HESS_FLOOR).T)
+                prob[np.arange(len(y)), y] -= 1.0
+                grad = np.ascontiguousarray(prob.T)
                 for c, sums in acc.items():
-                    pos = pos_maps[c][_leaf_by_bins(partial[c], bins)]
+                    pos = pos_maps[c].take(_leaf_by_bins(partial[c], bins))
                     keep = (pos >= 0) & sample_mask(row_hash, r, c, seed, rate)
-                    taken = keep[at_row]
-                    rows = at_row[taken]
-                    key = pos[rows] * size + at_cell[taken]
-                    for i, values in enumerate((grad[:, c % k], hess[:, c % k])):
-                        sums[i] += np.bincount(key, weights=values[rows], minlength=sums.shape[1])
-                        totals[c][i] += np.bincount(pos[keep], weights=values[keep], minlength=totals[c].shape[1])
+                    rows, key = at_row, at_cell
+                    if 2 * np.count_nonzero(keep) < len(keep):
+                        taken = np.flatnonzero(keep.take(at_row))
+                        rows, key = at_row.take(taken), at_cell.take(taken)
+                    pos = np.where(keep, pos, 0)
+                    if len(nodes_by_class[c]) > 1:
+                        key = key + (pos * size).take(rows)
+                    for i, values in enumerate((grad[c % k], hess[c % k])):
+                        values = np.where(keep, values, 0.0)
+                        sums[i] += np.bincount(key, weights=values.take(rows), minlength=sums.shape[1])
+                        totals[c][i] += np.bincount(pos, weights=values, minlength=totals[c].shape[1])
             out_cls, out_node, out_block, g_parts, h_parts, offsets = [], [], [], [], [], [0]
             for c, sums in acc.items():
                 for i, n in enumerate(nodes_by_class[c]):
@@ -749,7 +793,9 @@ class BoostedTreesTrainer:
             "cls int, node int, found boolean, feature int, bin int, missing_left boolean, gain double, "
             "G double, H double, GL double, HL double, GR double, HR double, block int, sum_g array<double>, sum_h array<double>"
         )
-        parts = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Reduced histograms are small however many rows there are, so more tasks than cores would only add overhead.
+        spark = state.sparkSession
+        parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, spark.sparkContext.defaultParallelism))
         partial_sums = state.mapInArrow(histograms, hist_schema).withColumn("whole", F.lit(False))
         if kept is not None:
             partial_sums = partial_sums.union(kept.select("cls", "node", "block", "sum_g", "sum_h", F.lit(True)))
