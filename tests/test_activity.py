@@ -75,6 +75,13 @@ def test_exact_median_matches_brute_force_with_a_hot_key(spark, max_distinct):
         assert got[k] == _brute_median(vs), k
 
 
+def test_median_stores_only_rows_of_keys_with_very_many(spark, monkeypatch, scratch):
+    monkeypatch.setattr("tripcast.operators.activity.run_folder", lambda _, name: f"{scratch}/{name}")
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), *(("b", float(i % 7)) for i in range(9))], "k string, v double")
+    assert {r["k"]: r["median"] for r in exact_median(df, "k", "v", max_distinct=8).collect()} == {"a": 1.5, "b": 2.0}
+    assert {r["k"] for r in spark.read.parquet(f"{scratch}/value-counts").collect()} == {"b"}
+
+
 def test_shares_lie_in_unit_interval(spark, sf001):
     df = activity_jobs.action_group_shares(spark, sf001)
     for r in df.collect():

@@ -177,11 +177,13 @@ def exact_median(
     The work never holds more than ``max_distinct`` values of one key in one
     task, however many rows the key has:
 
-    1. Rows are pre-aggregated to (key, value, count); repeats collapse
-       map-side. This table is stored, and all later steps read it, so ``df``
-       is read once however many rounds follow.
-    2. Keys with at most ``max_distinct`` distinct values take the weighted
-       exact percentile, whose state is one entry per distinct value.
+    1. Keys with more than ``max_distinct`` rows are found by counting. They
+       are few by nature, so the rows of all others are told apart by a
+       broadcast join and dealt by key once, for the weighted exact
+       percentile, whose state is one entry per distinct value.
+    2. Rows of the other keys are pre-aggregated to (key, value, count);
+       repeats collapse map-side. This table is stored, and all later steps
+       read it. Keys left with at most ``max_distinct`` values go as in 1.
     3. Heavier keys look for the two middle ranks by splitting their current
        value range into ``buckets`` equal-width ranges, counting rows per
        range (a distributed aggregation), and keeping the range that holds
@@ -190,37 +192,32 @@ def exact_median(
     """
     raw = F.col(value).cast("double")
     v = F.when(F.isnan(raw), F.lit(None).cast("double")).otherwise(raw)
-    # Null (and NaN) values stay as one group per key, so a key whose values
-    # are all missing still gets a row, with a null median.
-    vals = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key, v.alias("_v"))
-        .agg((F.count(F.lit(1)) if weight is None else F.sum(F.col(weight)).cast("long")).alias("_c"))
-    )
+    times = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    # Null (and NaN) values stay, so a key whose values are all missing still gets a row, with a null median.
+    rows = df.where(F.col(key).isNotNull()).select(key, v.alias("_v"), times.alias("_c"))
+
+    def above_limit(table: DataFrame) -> DataFrame:
+        return table.groupBy(key).agg(F.count("_v").alias("_d")).where(F.col("_d") > max_distinct).select(key).checkpoint(eager=True)
+
+    def medians(light: DataFrame) -> DataFrame:
+        return light.repartition(key).groupBy(key).agg(F.percentile("_v", 0.5, F.col("_c")).alias(out))
+
+    long_keys = above_limit(rows)
+    if long_keys.isEmpty():
+        return medians(rows)
+    short = medians(rows.join(F.broadcast(long_keys), key, "left_anti"))
     path = run_folder(df.sparkSession, "value-counts")
-    vals.write.mode("errorifexists").parquet(path)
+    counted = rows.join(F.broadcast(long_keys), key, "left_semi").groupBy(key, "_v").agg(F.sum("_c").alias("_c"))
+    counted.write.mode("errorifexists").parquet(path)
     vals = df.sparkSession.read.parquet(path)
-    present = F.col("_v").isNotNull()
-    stats = (
-        vals.groupBy(key)
-        .agg(
-            F.coalesce(F.sum(F.when(present, F.col("_c"))), F.lit(0)).cast("long").alias("_n"),
-            F.count("_v").alias("_d"),
-            F.min("_v").alias("_lo"),
-            F.max("_v").alias("_hi"),
-        )
-        .checkpoint(eager=True)
-    )
-    light_keys = stats.where(F.col("_d") <= max_distinct).select(key)
-    light = (
-        vals.join(light_keys, key, "left_semi")
-        .groupBy(key)
-        .agg(F.percentile("_v", 0.5, F.col("_c")).alias(out))
-    )
-    heavy_stats = stats.where(F.col("_d") > max_distinct)
-    if heavy_stats.isEmpty():
+    heavy_keys = above_limit(vals)
+    light = short.unionByName(medians(vals.join(F.broadcast(heavy_keys), key, "left_anti")))
+    if heavy_keys.isEmpty():
         return light
-    heavy_vals = vals.where(present).join(heavy_stats.select(key), key, "left_semi")
+    heavy_vals = vals.where(F.col("_v").isNotNull()).join(F.broadcast(heavy_keys), key, "left_semi")
+    heavy_stats = heavy_vals.groupBy(key).agg(
+        F.sum("_c").cast("long").alias("_n"), F.count("_v").alias("_d"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    )
     targets = heavy_stats.select(
         key,
         F.explode(
