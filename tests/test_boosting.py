@@ -69,6 +69,19 @@ def test_planted_signal_beats_prior_and_loss_falls(spark, scratch):
     assert acc > prior + 0.1
 
 
+def test_adding_up_one_sibling_or_both_grows_the_same_trees(spark, scratch, monkeypatch):
+    df, features = _planted(spark), ["a", "b", "noise"]
+    params = BoostParams(max_depth=4, num_rounds=2, subsample=0.9, seed=2)
+    models = []
+    for limit in (0, 1_000_000):
+        monkeypatch.setattr("tripcast.operators.boosting.SUBTRACTED_ROWS", limit)
+        models.append(BoostedTreesTrainer(params, f"{scratch}/{limit}").fit(df, features, "y", "id", ["hi", "lo", "mid"]))
+    one, both = ([t for trees in m.trees for t in trees] for m in models)
+    # Where a node lacks no value, rounding decides which side missing ones would take.
+    assert [(t.feature, t.split_bin) for t in one] == [(t.feature, t.split_bin) for t in both]
+    assert [v for t in one for v in t.value] == pytest.approx([v for t in both for v in t.value], abs=1e-9)
+
+
 def test_save_load_and_resume_give_identical_scores(spark, scratch):
     df = _planted(spark, n=300, seed=9)
     feats = ["a", "b", "noise"]

@@ -11,14 +11,15 @@ Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System" (KDD 2016):
    computed anew from the binned table, which bounds the lineage. Per class: p = softmax(margin), g = p - y, h = 2p(1 - p).
 3. All K class trees of a round grow together, one level per Spark job:
    every partition sums g and h into histograms per (class, node, feature,
-   bin) with numpy (``mapInArrow``). Only values outside a feature's most
+   bin) with numpy. Rows are cached in blocks of arrays, as an RDD: a level's
+   job is short, so planning a query for each would take longer than the job. Only values outside a feature's most
    common bin are added up; that bin is what remains of the node's total,
    so sparse features cost little. The histograms are reduced per
    (class, node) on executors, which also choose the best split, so only
    one small row per (class, node) reaches the driver. Reduced histograms
-   are kept for a level: of two siblings only the one with the smaller
-   hessian sum is added up from rows, and the other is what its parent
-   holds beyond it.
+   of large tables are kept for a level: of two siblings only the one with
+   the smaller hessian sum is added up from rows, and the other is what its
+   parent holds beyond it.
 4. A split's gain is G_L^2/(H_L+lambda) + G_R^2/(H_R+lambda) -
    G^2/(H+lambda); missing values try both sides; both children need a
    hessian sum of at least ``min_child_weight``. Leaves are worth
@@ -35,11 +36,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+import pickle
 import uuid
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +56,8 @@ MISSING_BIN = -1
 FEATURE_BLOCK = 64
 # Fewest training rows worth one histogram task.
 MIN_ROWS_PER_TASK = 1_000
+# Rows per task from which adding up one of two siblings saves more time than keeping histograms for it takes.
+SUBTRACTED_ROWS = 40_000
 # Rounds whose margins build on one another before they are computed anew.
 MARGIN_ROUNDS = 10
 _HESS_FLOOR = 1e-16
@@ -211,10 +216,6 @@ def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _packed_rows(values: np.ndarray) -> pa.Array:
-    return _packed(values.ravel(), np.arange(len(values) + 1) * values.shape[1])
-
-
 def _unpacked(col: pa.Array, dtype) -> tuple[np.ndarray, np.ndarray]:
     """The values and ends that ``_packed`` was given."""
     _, offsets, data = col.cast(pa.binary()).buffers()
@@ -232,12 +233,14 @@ class Cells:
         self.used[:, -1] = True
         self.places = np.cumsum(self.used).reshape(self.used.shape) - 1
         self.starts, self.size = self.places[:, 0], int(self.used.sum())
+        # Smallest types that hold a bin, missing ones too, and a cell.
+        self.bin_type, self.cell_type = np.min_scalar_type(-self.slots), np.min_scalar_type(self.size)
 
     def of(self, bins: np.ndarray) -> np.ndarray:
         return self.places[np.arange(self.width), np.where(bins == MISSING_BIN, self.slots - 1, bins)]
 
-    def most_common(self, binned: DataFrame) -> np.ndarray:
-        """Each feature's cell that most of the binned rows are in."""
+    def most_common(self, binned: DataFrame) -> tuple[np.ndarray, int]:
+        """Each feature's cell that most of the binned rows are in, and the number of rows."""
         def count(batches):
             counts = np.zeros(self.size, dtype=np.int64)
             for batch in batches:
@@ -247,7 +250,8 @@ class Cells:
         counts = np.zeros(self.size, dtype=np.int64)
         for cell, n in binned.select("bins").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n")).collect():
             counts[cell] = n
-        return np.array([a + np.argmax(counts[a:b]) for a, b in zip(self.starts, [*self.starts[1:], self.size])])
+        common = np.array([a + np.argmax(counts[a:b]) for a, b in zip(self.starts, [*self.starts[1:], self.size])])
+        return common, int(counts.sum()) // self.width
 
 
 def _margins(trees: list[list[dict]], bins: np.ndarray, k: int) -> np.ndarray:
@@ -472,13 +476,15 @@ class BoostedTreesTrainer:
         binned = spark.read.parquet(spec["binned"])
         state = None
         cells = Cells(n_bins)
-        common = cells.most_common(binned) if len(trees) < p.num_rounds else None
+        common, rows = cells.most_common(binned) if len(trees) < p.num_rounds else (None, 0)
+        subtract = rows > SUBTRACTED_ROWS * spark.sparkContext.defaultParallelism
         try:
             for r in range(len(trees), p.num_rounds):
                 before = state
                 anew = before is None or r % MARGIN_ROUNDS == 0
-                state = self._with_margins(binned if anew else before, trees if anew else trees[-1:], k, cells, common).persist()
-                round_trees = self._grow_round(state, r, k, cells, common, n_bins, cuts)
+                state = self._blocks(binned, trees, k, cells, common) if anew else self._with_trees(before, trees[-1], k)
+                state.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+                round_trees = self._grow_round(state, r, k, cells, common, n_bins, cuts, subtract)
                 if before is not None:
                     before.unpersist()
                 trees.append(round_trees)
@@ -543,52 +549,51 @@ class BoostedTreesTrainer:
         parts = self.partitions or max(1, min(spark.sparkContext.defaultParallelism, -(-rows // MIN_ROWS_PER_TASK)))
         src.mapInArrow(to_bins, out_schema).repartition(parts).write.mode("errorifexists").parquet(path)
 
-    def _with_margins(self, rows: DataFrame, trees: list[list[Tree]], k: int, cells: Cells, common: np.ndarray) -> DataFrame:
-        """Binned rows with the margins of ``trees``, on top of margins that they may already have.
-
-        Each row's bins, the cells that it is in other than the ``common`` ones, and its margins are packed
-        into one binary value each, which tasks read without a copy.
-        """
+    def _blocks(self, binned: DataFrame, trees: list[list[Tree]], k: int, cells: Cells, common: np.ndarray) -> RDD:
+        """Binned rows in blocks of arrays: row hashes, labels, bins, cells other than the ``common`` ones, margins of ``trees``."""
         added = [[t.arrays() for t in rt] for rt in trees]
-        width = cells.width
 
-        def add_margins(batches):
+        def pack(batches):
             for batch in batches:
                 if batch.num_rows == 0:
                     continue
-                if batch.num_columns == 5:
-                    packed = batch.columns[2:4]
-                    bins = _unpacked(packed[0], np.int16)[0].reshape(-1, width)
-                    m = _unpacked(batch.column(4), np.float64)[0].reshape(-1, k) + _margins(added, bins, k)
-                else:
-                    bins = _list_matrix(batch.column(2), width, np.int16)
-                    cell = cells.of(bins)
-                    rare = cell != common
-                    ends = np.append(0, np.cumsum(rare.sum(axis=1)))
-                    packed = [_packed_rows(bins), _packed(cell[rare].astype(np.int32), ends)]
-                    m = _margins(added, bins, k)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], *packed, _packed_rows(m)],
-                                                 names=["row_hash", "y", "bins", "cells", "margin"])
-
-        return rows.mapInArrow(add_margins, "row_hash long, y int, bins binary, cells binary, margin binary")
-
-    def _grow_round(self, state, r, k, cells, common, n_bins, cuts) -> list[Tree]:
+                row_hash, y = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(2))
+                bins = _list_matrix(batch.column(2), cells.width, np.int16)
+                cell = cells.of(bins)
+                rare = cell != common
+                packed = _packed(cell[rare].astype(cells.cell_type), np.append(0, np.cumsum(rare.sum(axis=1))))
+                block = row_hash, y, bins.astype(cells.bin_type), packed, _margins(added, bins, k)
+                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block)], pa.binary())], names=["block"])
+
+        return binned.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row["block"]))
+
+    def _with_trees(self, state: RDD, round_trees: list[Tree], k: int) -> RDD:
+        """Blocks whose margins also count a further round's trees."""
+        added = [[t.arrays() for t in round_trees]]
+
+        def add(block):
+            *rows, margins = block
+            return *rows, margins + _margins(added, rows[2], k)
+
+        return state.map(add)
+
+    def _grow_round(self, state, r, k, cells, common, n_bins, cuts, subtract) -> list[Tree]:
         p = self.params
         # Trees are numbered through all classes, once per parallel tree: tree c is of class c % k.
         n_trees = k * p.parallel_trees
         round_trees = [Tree() for _ in range(n_trees)]
         # (tree, node) -> (G, H) for nodes awaiting a split decision.
         active = {(c, 0): None for c in range(n_trees)}
-        # (tree, parent) -> (child added up from rows, its sibling); the roots have no parent.
+        # (tree, parent) -> (child added up from rows, its sibling). Nodes that stand alone, such as the roots, are their own parent.
         siblings: dict = {(c, 0): (0, None) for c in range(n_trees)}
         kept = None
         for depth in range(p.max_depth):
             if not active:
                 break
-            results, reduced = self._level(state, round_trees, siblings, kept, depth + 1 < p.max_depth, r, k, cells, common, n_bins)
+            results, reduced = self._level(state, round_trees, siblings, kept, subtract and depth + 1 < p.max_depth, r, k, cells, common, n_bins)
             if kept is not None:
                 kept.unpersist()
-            kept, siblings, next_active = reduced, {}, {}
+            kept, siblings, next_active = reduced if subtract else None, {}, {}
             for (c, node), stats in active.items():
                 t = round_trees[c]
                 res = results.get((c, node))
@@ -608,7 +613,10 @@ class BoostedTreesTrainer:
                 t.gain[node] = res["gain"]
                 left, right = t.add_children()
                 t.left[node], t.right[node] = left, right
-                siblings[c, node] = (left, right) if res["HL"] <= res["HR"] else (right, left)
+                if subtract:
+                    siblings[c, node] = (left, right) if res["HL"] <= res["HR"] else (right, left)
+                else:
+                    siblings |= {(c, left): (left, None), (c, right): (right, None)}
                 for child, g, h in ((left, res["GL"], res["HL"]), (right, res["GR"], res["HR"])):
                     t.cover[child] = h
                     if depth + 1 >= p.max_depth:
@@ -622,7 +630,7 @@ class BoostedTreesTrainer:
             round_trees[c].value[node] = p.leaf_value(g, h)
         return round_trees
 
-    def _level(self, state, round_trees, siblings, kept, keep, r, k, cells, common, n_bins) -> tuple[dict, DataFrame]:
+    def _level(self, state, round_trees, siblings, kept, keep, r, k, cells, common, n_bins) -> tuple[dict, RDD]:
         """Best splits of all nodes of a level by (tree, node), and the reduced histograms behind them.
 
         ``kept`` holds those of the level before, None at the roots. Histograms are grouped by
@@ -639,51 +647,37 @@ class BoostedTreesTrainer:
             for i, n in enumerate(positions[c]):
                 m[n] = i
             pos_maps.append(m)
-        hist_schema = T.StructType(
-            [
-                T.StructField("cls", T.IntegerType()),
-                T.StructField("node", T.IntegerType()),
-                T.StructField("block", T.IntegerType()),
-                T.StructField("g", T.ArrayType(T.DoubleType(), False)),
-                T.StructField("h", T.ArrayType(T.DoubleType(), False)),
-            ]
-        )
         seed, rate, nodes_by_class = p.seed, p.subsample, positions
         blocks = [(f0, min(f0 + FEATURE_BLOCK, width)) for f0 in range(0, width, FEATURE_BLOCK)]
         edges = [int(starts[f0]) for f0, _ in blocks] + [size]
         columns = [column_mask(width, r, c, seed, p.colsample_bytree) for c in range(len(round_trees))]
 
-        def histograms(batches):
+        def histograms(state_blocks):
             acc = {c: np.zeros((2, len(nodes) * size)) for c, nodes in nodes_by_class.items() if nodes}
             totals = {c: np.zeros((2, len(nodes_by_class[c]))) for c in acc}
-            for batch in batches:
-                if batch.num_rows == 0:
-                    continue
-                row_hash = batch.column(0).to_numpy(zero_copy_only=False)
-                y = batch.column(1).to_numpy(zero_copy_only=False)
-                bins = _unpacked(batch.column(2), np.int16)[0].reshape(-1, width)
-                at_cell, ends = _unpacked(batch.column(3), np.int32)
-                at_row = np.repeat(np.arange(len(y)), np.diff(ends))
-                at_cell = at_cell.astype(np.int64)
-                prob = _softmax(_unpacked(batch.column(4), np.float64)[0].reshape(-1, k))
+            for row_hash, y, bins, packed, margins in state_blocks:
+                at_cell, ends = _unpacked(packed, cells.cell_type)
+                at_cell, counts = at_cell.astype(np.int64), np.diff(ends)
+                prob = _softmax(margins)
                 hess = np.ascontiguousarray(np.maximum(2.0 * prob * (1.0 - prob), _HESS_FLOOR).T)
                 prob[np.arange(len(y)), y] -= 1.0
                 grad = np.ascontiguousarray(prob.T)
                 for c, sums in acc.items():
                     pos = pos_maps[c].take(_leaf_by_bins(partial[c], bins))
                     keep = (pos >= 0) & sample_mask(row_hash, r, c, seed, rate)
-                    rows, key = at_row, at_cell
+                    g, h, n, key = grad[c % k], hess[c % k], counts, at_cell
                     if 2 * np.count_nonzero(keep) < len(keep):
-                        taken = np.flatnonzero(keep.take(at_row))
-                        rows, key = at_row.take(taken), at_cell.take(taken)
-                    pos = np.where(keep, pos, 0)
+                        rows = np.flatnonzero(keep)
+                        g, h, n, pos = g.take(rows), h.take(rows), n.take(rows), pos.take(rows)
+                        # Places of these rows' cells: each row's first one, then those after it.
+                        key = at_cell.take(np.repeat(ends.take(rows) - np.cumsum(n) + n, n) + np.arange(n.sum()))
+                    else:
+                        g, h, pos = np.where(keep, g, 0.0), np.where(keep, h, 0.0), np.where(keep, pos, 0)
                     if len(nodes_by_class[c]) > 1:
-                        key = key + (pos * size).take(rows)
-                    for i, values in enumerate((grad[c % k], hess[c % k])):
-                        values = np.where(keep, values, 0.0)
-                        sums[i] += np.bincount(key, weights=values.take(rows), minlength=sums.shape[1])
+                        key = key + np.repeat(pos * size, n)
+                    for i, values in enumerate((g, h)):
+                        sums[i] += np.bincount(key, weights=np.repeat(values, n), minlength=sums.shape[1])
                         totals[c][i] += np.bincount(pos, weights=values, minlength=totals[c].shape[1])
-            out_cls, out_node, out_block, g_parts, h_parts, offsets = [], [], [], [], [], [0]
             for c, sums in acc.items():
                 for i, n in enumerate(nodes_by_class[c]):
                     if not totals[c][1, i]:
@@ -692,24 +686,7 @@ class BoostedTreesTrainer:
                     own[:, common] = totals[c][:, i:i + 1] - np.add.reduceat(own, starts, axis=1)
                     np.maximum(own[1], 0.0, out=own[1])  # rounding
                     for b, (e0, e1) in enumerate(zip(edges[:-1], edges[1:])):
-                        out_cls.append(c)
-                        out_node.append(group_of[c, n])
-                        out_block.append(b)
-                        g_parts.append(own[0, e0:e1])
-                        h_parts.append(own[1, e0:e1])
-                        offsets.append(offsets[-1] + e1 - e0)
-            if out_cls:
-                offs = pa.array(offsets, pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(out_cls, pa.int32()),
-                        pa.array(out_node, pa.int32()),
-                        pa.array(out_block, pa.int32()),
-                        pa.ListArray.from_arrays(offs, pa.array(np.concatenate(g_parts))),
-                        pa.ListArray.from_arrays(offs, pa.array(np.concatenate(h_parts))),
-                    ],
-                    names=["cls", "node", "block", "g", "h"],
-                )
+                        yield (c, group_of[c, n], b), (False, own[:, e0:e1])
 
         lam, mcw, gamma = p.reg_lambda, p.min_child_weight, p.gamma
         valid_bins = np.zeros((width, nb - 1), dtype=bool)
@@ -743,66 +720,43 @@ class BoostedTreesTrainer:
                 out[9:13] = [float(GL[fi, bi]), float(HL[fi, bi]), float(GR[fi, bi]), float(HR[fi, bi])]
             return out
 
-        def best_splits(batches):
+        def best_splits(histograms):
             # Sum the partial histograms of every (class, parent, block) held by
             # this partition, then score the nodes of each group once.
             sums: dict = {}
             wholes: dict = {}
-            for batch in batches:
-                if batch.num_rows == 0:
-                    continue
-                keys = zip(*(batch.column(i).to_numpy(zero_copy_only=False).tolist() for i in range(3)))
-                g_col, h_col = batch.column(3), batch.column(4)
-                offs = g_col.offsets.to_numpy()
-                gv = g_col.values.to_numpy(zero_copy_only=False)
-                hv = h_col.values.to_numpy(zero_copy_only=False)
-                whole = batch.column(5).to_pylist()
-                for j, key in enumerate(keys):
-                    a, b = offs[j], offs[j + 1]
-                    cur = sums.get(key)
-                    if whole[j]:
-                        wholes[key] = (gv[a:b].copy(), hv[a:b].copy())
-                    elif cur is None:
-                        sums[key] = [gv[a:b].copy(), hv[a:b].copy()]
-                    else:
-                        cur[0] += gv[a:b]
-                        cur[1] += hv[a:b]
-            rows = []
+            for key, (is_whole, found) in histograms:
+                if is_whole:
+                    wholes[key] = found
+                elif key in sums:
+                    sums[key] += found
+                else:
+                    sums[key] = found.copy()
             for c, parent, b in {**sums, **wholes}:
                 if (c, parent) not in siblings:
                     continue  # not split
                 small, large = siblings[c, parent]
                 whole = wholes.get((c, parent, b))
-                g, h = sums[c, parent, b] if (c, parent, b) in sums else (np.zeros_like(whole[0]), np.zeros_like(whole[1]))
-                nodes = [(small, g, h)]
+                own = sums[c, parent, b] if (c, parent, b) in sums else np.zeros_like(whole)
+                nodes = [(small, own)]
                 if large is not None:
                     # What rounding leaves in an empty cell would decide between equal splits.
-                    left = whole[1] - h > 1e-9 * whole[1]
-                    nodes.append((large, np.where(left, whole[0] - g, 0.0), np.where(left, whole[1] - h, 0.0)))
-                rows += [[*score_block(c, n, b, ng, nh), b, *((ng, nh) if keep else ((), ()))] for n, ng, nh in nodes]
-            if rows:
-                cols = list(zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cols[i], t) for i, t in enumerate(split_types)], names=split_names
-                )
-
-        split_names = ["cls", "node", "found", "feature", "bin", "missing_left", "gain", "G", "H", "GL", "HL", "GR", "HR", "block", "sum_g", "sum_h"]
-        split_types = [pa.int32(), pa.int32(), pa.bool_(), pa.int32(), pa.int32(), pa.bool_()] + [pa.float64()] * 7
-        split_types += [pa.int32(), pa.list_(pa.float64()), pa.list_(pa.float64())]
-        split_schema = (
-            "cls int, node int, found boolean, feature int, bin int, missing_left boolean, gain double, "
-            "G double, H double, GL double, HL double, GR double, HR double, block int, sum_g array<double>, sum_h array<double>"
-        )
+                    left = whole[1] - own[1] > 1e-9 * whole[1]
+                    nodes.append((large, np.where(left, whole - own, 0.0)))
+                for n, found in nodes:
+                    yield (c, n, b), (score_block(c, n, b, *found), found if keep else None)
+
         # Reduced histograms are small however many rows there are, so more tasks than cores would only add overhead.
-        spark = state.sparkSession
-        parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, spark.sparkContext.defaultParallelism))
-        partial_sums = state.mapInArrow(histograms, hist_schema).withColumn("whole", F.lit(False))
+        sc = state.context
+        partial_sums = state.mapPartitions(histograms)
         if kept is not None:
-            partial_sums = partial_sums.union(kept.select("cls", "node", "block", "sum_g", "sum_h", F.lit(True)))
-        reduced = partial_sums.repartition(parts, "cls", "node", "block").mapInArrow(best_splits, split_schema)
+            partial_sums = partial_sums.union(kept.mapValues(lambda scored: (True, scored[1])))
+        # Keys are of whole numbers, whose hash is the same everywhere.
+        reduced = partial_sums.partitionBy(max(1, sc.defaultParallelism), hash).mapPartitions(best_splits)
         if keep:
-            reduced = reduced.persist()
-        rows = reduced.select(*split_names[:13]).collect()
+            reduced = reduced.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        names = ["cls", "node", "found", "feature", "bin", "missing_left", "gain", "G", "H", "GL", "HL", "GR", "HR"]
+        rows = [dict(zip(names, split)) for split in reduced.map(lambda scored: scored[1][0]).collect()]
         # One candidate per (class, node, feature block); keep the best, ties
         # to the lower feature index (blocks are in feature order).
         best: dict = {}
@@ -810,7 +764,7 @@ class BoostedTreesTrainer:
             key = (row["cls"], row["node"])
             cur = best.get(key)
             if cur is None or (row["found"] and (not cur["found"] or row["gain"] > cur["gain"])):
-                best[key] = row.asDict()
+                best[key] = row
         return best, reduced
 
 
