@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tripcast.operators import boosting
 from tripcast.operators.boosting import (
     BoostedTreesModel,
     BoostedTreesTrainer,
@@ -82,6 +83,30 @@ def test_adding_up_one_sibling_or_both_grows_the_same_trees(spark, scratch, monk
     assert [v for t in one for v in t.value] == pytest.approx([v for t in both for v in t.value], abs=1e-9)
 
 
+def test_rows_come_in_small_blocks_and_only_nodes_that_can_split_are_searched(spark, scratch, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 50)
+    blocks, searched = [], []
+    pack, level = BoostedTreesTrainer._blocks, BoostedTreesTrainer._level
+
+    def packed(*args):
+        state = pack(*args)
+        blocks.extend(state.map(lambda block: len(block[1])).collect())
+        return state
+
+    def levels(*args):
+        found = level(*args)
+        searched.extend(split["H"] for (_, node), split in found[0].items() if node)
+        return found
+
+    monkeypatch.setattr(BoostedTreesTrainer, "_blocks", packed)
+    monkeypatch.setattr(BoostedTreesTrainer, "_level", levels)
+    params = BoostParams(max_depth=5, min_child_weight=10.0, num_rounds=1)
+    model = BoostedTreesTrainer(params, f"{scratch}/small").fit(_planted(spark), ["a", "b", "noise"], "y", "id", ["hi", "lo", "mid"])
+    assert sum(blocks) == 600 and max(blocks) <= 50
+    assert searched and min(searched) >= 20 - 1e-6
+    assert min(h for t in model.trees[0] for h in t.cover) < 20
+
+
 def test_save_load_and_resume_give_identical_scores(spark, scratch):
     df = _planted(spark, n=300, seed=9)
     feats = ["a", "b", "noise"]
