@@ -2,6 +2,7 @@
 
 import json
 import math
+import threading
 from pathlib import Path
 
 import numpy as np
@@ -40,6 +41,32 @@ def test_each_month_trains_on_all_earlier_ones(spark, smallest):
     assert all(0 <= r[gain] <= 1 for r in rows for gain in ("ndcg_at_5", "prior_ndcg_at_5"))
 
 
+class Begun(Exception):
+    """Ends a job as soon as its models are being trained."""
+
+
+def _begins(monkeypatch, models: int) -> list[int]:
+    """Lets training end with ``Begun`` once so many models are at it; the list gets what each was told of the others."""
+    told, all_there = [], threading.Event()
+
+    def train(*args, at_once=1, **settings):
+        told.append(at_once)
+        if len(told) >= models:
+            all_there.set()
+        assert all_there.wait(60), "the other models wait for this one"
+        raise Begun
+
+    monkeypatch.setattr(jobs, "train", train)
+    return told
+
+
+def test_models_of_all_months_train_at_once(spark, smallest, monkeypatch):
+    told = _begins(monkeypatch, 7)
+    with pytest.raises(Begun):
+        jobs.monthly_backtest(spark, smallest, rounds=1)
+    assert min(told) >= 7
+
+
 def test_retraining_uses_public_labels_and_promotes_the_better_model(spark, smallest, scratch):
     current, retrained = jobs.retrain_with_revealed_labels(spark, smallest, scratch, rounds=1).collect()
     assert retrained["training_users"] > current["training_users"]
