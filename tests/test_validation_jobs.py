@@ -67,6 +67,13 @@ def test_models_of_all_months_train_at_once(spark, smallest, monkeypatch):
     assert min(told) >= 7
 
 
+def test_models_of_all_windows_share_the_cores(spark, smallest, monkeypatch):
+    told = _begins(monkeypatch, len(jobs.WINDOWS))
+    with pytest.raises(Begun):
+        jobs.training_window_search(spark, smallest, rounds=1)
+    assert set(told) == {len(jobs.WINDOWS)}
+
+
 def test_retraining_uses_public_labels_and_promotes_the_better_model(spark, smallest, scratch):
     current, retrained = jobs.retrain_with_revealed_labels(spark, smallest, scratch, rounds=1).collect()
     assert retrained["training_users"] > current["training_users"]
